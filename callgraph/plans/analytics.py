@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from callgraph.functions.scalars import (code_points, strip_white_space, utc_instant,
                                          word_count, words)
+from callgraph.functions.scalars import WHITE_SPACE_CLASS
 from callgraph.operators.dedup import asc, desc
+from callgraph.plans.graph import (PARTICIPANT_NODES_SQL, PARTICIPATED_IN_EDGES_SQL,
+                                   STATEMENT_NODES_SQL, WAS_GIVEN_AT_EDGES_SQL)
+from callgraph.plans.masters import COMPANY_MASTER_SQL, ECC_MASTER_SQL
+from callgraph.plans.transcripts import (EXTRACT_STATEMENTS_SQL, LATEST_COMPONENTS_SQL,
+                                         PARTICIPATION_PAIRS_SQL, UNIQUE_PARTICIPANTS_SQL)
 
 
 def statements_per_speaker_type(statements: DataFrame) -> DataFrame:
@@ -229,3 +235,165 @@ def load_counts(company: DataFrame, ecc: DataFrame, statements: DataFrame,
         out = one if out is None else out.unionByName(one)
     return out
 
+
+
+# Reference SQL over the source tables, for the tests.
+_WS = WHITE_SPACE_CLASS
+
+
+def _words_sql(text: str) -> str:
+    """SQL for the array of white-space separated words of ``text``."""
+    return f"list_filter(regexp_split_to_array(coalesce({text}, ''), '{_WS}+'), lambda x: x <> '')"
+
+
+STATEMENTS_PER_SPEAKER_TYPE_SQL = f"""
+SELECT speakertypename, count(*) AS statements, sum(coalesce(length(componenttext), 0)) AS chars,
+       count(DISTINCT companyid) AS companies
+FROM ({EXTRACT_STATEMENTS_SQL}) GROUP BY speakertypename
+"""
+
+ANALYST_COVERAGE_SQL = f"""
+SELECT c_transcriptpersonid, count(DISTINCT companyid) AS companies, count(DISTINCT keydevid) AS calls
+FROM ({PARTICIPATION_PAIRS_SQL}) WHERE speakertypename = 'Analysts' GROUP BY c_transcriptpersonid
+"""
+
+COMPANY_COANALYST_PAIRS_SQL = f"""
+WITH links AS (SELECT DISTINCT c_transcriptpersonid, companyid FROM ({PARTICIPATION_PAIRS_SQL})
+               WHERE speakertypename = 'Analysts')
+SELECT a.companyid AS company_a, b.companyid AS company_b, count(*) AS shared
+FROM links a JOIN links b ON a.c_transcriptpersonid = b.c_transcriptpersonid
+ AND a.companyid < b.companyid
+GROUP BY a.companyid, b.companyid
+"""
+
+SPEAKER_WORD_SHARE_SQL = f"""
+SELECT companyid, keydevid,
+  sum(CASE WHEN speakertypename = 'Executives' THEN n ELSE 0 END) AS exec_words,
+  sum(CASE WHEN speakertypename = 'Analysts' THEN n ELSE 0 END) AS analyst_words,
+  sum(CASE WHEN speakertypename IN ('Executives', 'Analysts') THEN 0 ELSE n END) AS other_words
+FROM (SELECT *, len({_words_sql("componenttext")}) AS n FROM ({EXTRACT_STATEMENTS_SQL}))
+GROUP BY companyid, keydevid
+"""
+
+COUNTRY_INDUSTRY_COUNTS_SQL = f"""
+SELECT country, industry, count(*) AS companies FROM ({COMPANY_MASTER_SQL}) GROUP BY country, industry
+"""
+
+TOP_SPEAKERS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, c_transcriptpersonid, statements FROM (
+  SELECT c_transcriptpersonid, statements,
+         row_number() OVER (ORDER BY statements DESC, c_transcriptpersonid ASC) AS rank
+  FROM (SELECT c_transcriptpersonid, count(DISTINCT c_transcriptcomponentid) AS statements
+        FROM ({EXTRACT_STATEMENTS_SQL}) WHERE c_transcriptpersonid IS NOT NULL
+        GROUP BY c_transcriptpersonid))
+WHERE rank <= 20
+"""
+
+TOP_TERMS_BY_YEAR_SQL = rf"""
+WITH years AS (
+  SELECT DISTINCT w.src AS c_transcriptcomponentid, e.year
+  FROM ({WAS_GIVEN_AT_EDGES_SQL}) w JOIN ({ECC_MASTER_SQL}) e ON e.keydevid = w.dst
+  WHERE e.year IS NOT NULL),
+docs AS (SELECT y.year, n.text FROM ({STATEMENT_NODES_SQL}) n
+         JOIN years y ON y.c_transcriptcomponentid = n.c_transcriptcomponentid),
+toks AS (SELECT year, regexp_replace(unnest({_words_sql("lower(text)")}),
+                                     '^\p{{P}}+|\p{{P}}+$', '', 'g') AS term FROM docs),
+counts AS (SELECT year, term, count(*) AS occurrences FROM toks WHERE term <> ''
+           GROUP BY year, term)
+SELECT year, CAST(rank AS INTEGER) AS rank, term, occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY occurrences DESC, term ASC) AS rank
+  FROM counts) WHERE rank <= 50
+"""
+
+CALL_PARTICIPANTS_SQL = f"""
+WITH edges AS ({PARTICIPATED_IN_EDGES_SQL}), nodes AS ({PARTICIPANT_NODES_SQL}),
+per AS (SELECT e.dst AS keydevid, list_sort(list(DISTINCT e.src)) AS participants,
+               count(DISTINCT CASE WHEN n.description = 'Analysts' THEN e.src END) AS analysts
+        FROM edges e LEFT JOIN nodes n ON n.c_transcriptpersonid = e.src GROUP BY e.dst)
+SELECT m.keydevid, coalesce(p.participants, []::BIGINT[]) AS participants,
+       coalesce(p.analysts, 0) AS analysts
+FROM ({ECC_MASTER_SQL}) m LEFT JOIN per p ON p.keydevid = m.keydevid
+"""
+
+COMPANY_CALL_SPAN_SQL = f"""
+SELECT companyid, count(*) AS calls, min(datetime_utc) AS first_call, max(datetime_utc) AS last_call
+FROM ({ECC_MASTER_SQL}) GROUP BY companyid
+"""
+
+CALLS_PER_COMPANY_QUARTER_SQL = f"""
+SELECT companyid, year, quarter, count(*) AS calls FROM ({ECC_MASTER_SQL})
+GROUP BY companyid, year, quarter
+"""
+
+BOILERPLATE_STATEMENTS_SQL = f"""
+WITH texts AS (
+  SELECT c_transcriptcomponentid,
+         regexp_replace(text, '^{_WS}+|{_WS}+$', '', 'g') AS text FROM ({STATEMENT_NODES_SQL})),
+rows AS (SELECT t.text, t.c_transcriptcomponentid, w.dst AS keydevid FROM texts t
+         JOIN ({WAS_GIVEN_AT_EDGES_SQL}) w ON w.src = t.c_transcriptcomponentid
+         WHERE t.text IS NOT NULL AND t.text <> '')
+SELECT text, count(DISTINCT keydevid) AS calls, count(DISTINCT c_transcriptcomponentid) AS statements
+FROM rows GROUP BY text HAVING count(DISTINCT keydevid) >= 10
+"""
+
+REVISION_CHANGES_SQL = f"""
+WITH l AS ({LATEST_COMPONENTS_SQL}),
+agg AS (SELECT companyid, keydevid, count(*) AS positions, max(transcriptid) AS latest_transcriptid
+        FROM l GROUP BY companyid, keydevid)
+SELECT a.companyid, a.keydevid, a.positions, a.latest_transcriptid,
+       (SELECT count(*) FROM l WHERE l.companyid = a.companyid
+          AND l.keydevid IS NOT DISTINCT FROM a.keydevid
+          AND l.transcriptid < a.latest_transcriptid) AS stale_positions
+FROM agg a
+"""
+
+PARTICIPANT_NAME_VARIANTS_SQL = """
+SELECT transcriptpersonid AS c_transcriptpersonid, count(DISTINCT transcriptpersonname) AS names,
+       list_sort(list(DISTINCT transcriptpersonname)) AS name_list
+FROM transcript_person
+WHERE transcriptpersonid IS NOT NULL AND transcriptpersonname IS NOT NULL
+GROUP BY transcriptpersonid HAVING count(DISTINCT transcriptpersonname) >= 2
+"""
+
+PARTICIPANT_ROLE_CHANGES_SQL = """
+SELECT transcriptpersonid AS c_transcriptpersonid, list_sort(list(DISTINCT speakertypename)) AS types
+FROM transcript_person
+WHERE transcriptpersonid IS NOT NULL AND speakertypename IS NOT NULL
+GROUP BY transcriptpersonid HAVING count(DISTINCT speakertypename) >= 2
+"""
+
+COMPANY_NAME_CHANGES_SQL = """
+WITH r AS (SELECT * FROM transcript_detail WHERE companyid IS NOT NULL AND companyname IS NOT NULL),
+firsts AS (SELECT companyid, companyname AS first_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY companyid
+    ORDER BY mostimportantdateutc ASC, transcriptid ASC, companyname ASC) AS rn
+  FROM r WHERE mostimportantdateutc IS NOT NULL) WHERE rn = 1),
+lasts AS (SELECT companyid, companyname AS last_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY companyid
+    ORDER BY mostimportantdateutc DESC, transcriptid DESC, companyname ASC) AS rn
+  FROM r WHERE mostimportantdateutc IS NOT NULL) WHERE rn = 1),
+names AS (SELECT companyid, count(DISTINCT companyname) AS names FROM r GROUP BY companyid
+          HAVING count(DISTINCT companyname) >= 2)
+SELECT n.companyid, n.names, f.first_name, l.last_name
+FROM names n LEFT JOIN firsts f ON f.companyid = n.companyid LEFT JOIN lasts l ON l.companyid = n.companyid
+"""
+
+TRANSCRIPT_DELIVERY_LAG_SQL = """
+WITH calls AS (
+  SELECT DISTINCT transcriptid, keydevid,
+    CAST(mostimportantdateutc AS TIMESTAMP) + CAST(mostimportanttimeutc AS INTERVAL) AS call_time
+  FROM transcript_detail
+  WHERE regexp_full_match(mostimportanttimeutc, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+    AND mostimportantdateutc IS NOT NULL)
+SELECT c.transcriptid, c.keydevid, c.call_time,
+       (epoch_us(t.transcriptcreationdateutc) - epoch_us(c.call_time)) / 3.6e9 AS lag_hours
+FROM calls c JOIN transcript t ON t.transcriptid = c.transcriptid
+"""
+
+LOAD_COUNTS_SQL = f"""
+SELECT 'companies' AS dataset, count(*) AS rows FROM ({COMPANY_MASTER_SQL})
+UNION ALL SELECT 'calls', count(*) FROM ({ECC_MASTER_SQL})
+UNION ALL SELECT 'statements', count(*) FROM ({EXTRACT_STATEMENTS_SQL})
+UNION ALL SELECT 'participations', count(*) FROM ({PARTICIPATION_PAIRS_SQL})
+UNION ALL SELECT 'participants', count(*) FROM ({UNIQUE_PARTICIPANTS_SQL})
+"""

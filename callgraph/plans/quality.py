@@ -61,3 +61,29 @@ def source_orphans(src: Sources) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL over the source tables, for the tests.
+SOURCE_VALIDATION_SQL = """
+SELECT 'transcript_detail' AS "table", (SELECT count(*) FROM transcript_detail) AS rows, (SELECT count(*) FROM transcript_detail) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transcript_detail)) AS repeated_rows
+UNION ALL SELECT 'company_symbol' AS "table", (SELECT count(*) FROM company_symbol) AS rows, (SELECT count(*) FROM company_symbol) - (SELECT count(*) FROM (SELECT DISTINCT * FROM company_symbol)) AS repeated_rows
+UNION ALL SELECT 'company_info' AS "table", (SELECT count(*) FROM company_info) AS rows, (SELECT count(*) FROM company_info) - (SELECT count(*) FROM (SELECT DISTINCT * FROM company_info)) AS repeated_rows
+UNION ALL SELECT 'country_geo' AS "table", (SELECT count(*) FROM country_geo) AS rows, (SELECT count(*) FROM country_geo) - (SELECT count(*) FROM (SELECT DISTINCT * FROM country_geo)) AS repeated_rows
+UNION ALL SELECT 'industry_tree' AS "table", (SELECT count(*) FROM industry_tree) AS rows, (SELECT count(*) FROM industry_tree) - (SELECT count(*) FROM (SELECT DISTINCT * FROM industry_tree)) AS repeated_rows
+UNION ALL SELECT 'industry_sic' AS "table", (SELECT count(*) FROM industry_sic) AS rows, (SELECT count(*) FROM industry_sic) - (SELECT count(*) FROM (SELECT DISTINCT * FROM industry_sic)) AS repeated_rows
+UNION ALL SELECT 'transcript' AS "table", (SELECT count(*) FROM transcript) AS rows, (SELECT count(*) FROM transcript) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transcript)) AS repeated_rows
+UNION ALL SELECT 'transcript_component' AS "table", (SELECT count(*) FROM transcript_component) AS rows, (SELECT count(*) FROM transcript_component) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transcript_component)) AS repeated_rows
+UNION ALL SELECT 'transcript_person' AS "table", (SELECT count(*) FROM transcript_person) AS rows, (SELECT count(*) FROM transcript_person) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transcript_person)) AS repeated_rows
+"""
+
+SOURCE_ORPHANS_SQL = """
+SELECT 'detail_transcript' AS "check", (SELECT count(*) FROM transcript_detail WHERE transcriptid IS NOT NULL AND transcriptid NOT IN (SELECT transcriptid FROM transcript WHERE transcriptid IS NOT NULL)) AS rows
+UNION ALL SELECT 'transcript_detail' AS "check", (SELECT count(*) FROM transcript WHERE transcriptid IS NOT NULL AND transcriptid NOT IN (SELECT transcriptid FROM transcript_detail WHERE transcriptid IS NOT NULL)) AS rows
+UNION ALL SELECT 'component_transcript' AS "check", (SELECT count(*) FROM transcript_component WHERE transcriptid IS NOT NULL AND transcriptid NOT IN (SELECT transcriptid FROM transcript WHERE transcriptid IS NOT NULL)) AS rows
+UNION ALL SELECT 'component_person' AS "check", (SELECT count(*) FROM transcript_component WHERE transcriptcomponentid IS NOT NULL AND transcriptcomponentid NOT IN (SELECT transcriptcomponentid FROM transcript_person WHERE transcriptcomponentid IS NOT NULL)) AS rows
+UNION ALL SELECT 'person_component' AS "check", (SELECT count(*) FROM transcript_person WHERE transcriptcomponentid IS NOT NULL AND transcriptcomponentid NOT IN (SELECT transcriptcomponentid FROM transcript_component WHERE transcriptcomponentid IS NOT NULL)) AS rows
+UNION ALL SELECT 'detail_company' AS "check", (SELECT count(*) FROM transcript_detail WHERE companyid IS NOT NULL AND companyid NOT IN (SELECT companyid FROM company_info WHERE companyid IS NOT NULL)) AS rows
+UNION ALL SELECT 'symbol_company' AS "check", (SELECT count(*) FROM company_symbol WHERE relatedcompanyid IS NOT NULL AND relatedcompanyid NOT IN (SELECT companyid FROM company_info WHERE companyid IS NOT NULL)) AS rows
+UNION ALL SELECT 'info_country' AS "check", (SELECT count(*) FROM company_info WHERE countryid IS NOT NULL AND countryid NOT IN (SELECT countryid FROM country_geo WHERE countryid IS NOT NULL)) AS rows
+UNION ALL SELECT 'tree_sic' AS "check", (SELECT count(*) FROM industry_tree WHERE subtypeid IS NOT NULL AND subtypeid NOT IN (SELECT subtypeid FROM industry_sic WHERE subtypeid IS NOT NULL)) AS rows
+"""
