@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from callgraph.plans import analytics as A
 from callgraph.plans import loads as LD
 from callgraph.plans import masters as M
+from callgraph.plans import network as N
+from callgraph.plans import textmining as T
 from callgraph.plans import quality as Q
 from callgraph.plans import transcripts as X
 from callgraph.plans import graph as G
 from callgraph.plans.build import Build
+from callgraph.streaming import jobs as S
 from callgraph.sources.graph_store import GraphStore
 from callgraph.sources.tables import Sources
 from callgraph.sources.workspace import fresh_dir, write_text
@@ -302,3 +305,56 @@ def boilerplate_statements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revision_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.revision_changes(_build(spark, source_dir).latest_keys)
+
+
+# Speaker network.
+def analyst_company_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return N.analyst_company_components(b.company, b.participation)
+
+
+def company_hop_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return N.company_hop_distance(b.company, b.ecc, b.participation)
+
+
+def participant_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.participant_pagerank(_build(spark, source_dir).participated_in_edges)
+
+
+# Text mining.
+def near_duplicate_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return T.near_duplicate_statements(b.statement_nodes, b.was_given_at_edges)
+
+
+def speaker_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.speaker_type_classifier(_build(spark, source_dir).statements)
+
+
+def statement_topic_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return T.statement_topic_clusters(b.statement_nodes, b.was_given_at_edges, b.ecc)
+
+
+# Streaming.
+def stream_call_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.stream_call_counts(spark, S.table_glob(source_dir, "transcript_detail"),
+                                fresh_dir(spark, "stream_call_counts"))
+
+
+def stream_latest_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.stream_latest_components(spark, source_dir,
+                                      S.table_glob(source_dir, "transcript_component"),
+                                      fresh_dir(spark, "stream_latest_components"))
+
+
+def stream_participant_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.stream_participant_upsert(spark, source_dir,
+                                       S.table_glob(source_dir, "transcript_person"),
+                                       fresh_dir(spark, "stream_participant_upsert"))
+
+
+def stream_ecc_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.stream_ecc_append(spark, source_dir, S.table_glob(source_dir, "transcript_detail"),
+                               fresh_dir(spark, "stream_ecc_append"))

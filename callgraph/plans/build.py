@@ -21,11 +21,18 @@ from callgraph.sources.tables import Sources
 
 
 class Build:
-    def __init__(self, src: Sources, company_ids: DataFrame | None = None):
+    def __init__(self, src: Sources, company_ids: DataFrame | None = None,
+                 company: DataFrame | None = None, ecc: DataFrame | None = None):
         """``company_ids`` (a ``companyid`` column) restricts the transcript
-        load to those master companies; the masters stay whole."""
+        load to those master companies; the masters stay whole. ``company``
+        and ``ecc`` supply master tables that were already built (for example
+        read back from storage) instead of deriving them again."""
         self.src = src
         self.company_ids = company_ids
+        if company is not None:
+            self.__dict__["company"] = company
+        if ecc is not None:
+            self.__dict__["ecc"] = ecc
 
     @cached_property
     def company(self) -> DataFrame:

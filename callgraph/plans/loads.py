@@ -188,12 +188,13 @@ def full_graph_build(src: Sources, run_dir: str, stop_after: str | None = None)
         if finish("company_master"):
             return _build_report(spark, run_dir, store)
     company = spark.read.schema(COMPANY_SCHEMA).parquet(f"{run_dir}/company_master")
-    build.__dict__["company"] = company
+    build = Build(src, company=company)
     if not done("ecc_master"):
         build.ecc.write.mode("overwrite").parquet(f"{run_dir}/ecc_master")
         if finish("ecc_master"):
             return _build_report(spark, run_dir, store)
-    build.__dict__["ecc"] = spark.read.schema(ECC_SCHEMA).parquet(f"{run_dir}/ecc_master")
+    build = Build(src, company=company,
+                  ecc=spark.read.schema(ECC_SCHEMA).parquet(f"{run_dir}/ecc_master"))
     if not done("base_graph"):
         load_base_graph(build, store)
         if finish("base_graph"):
@@ -221,14 +222,13 @@ def _build_report(spark: SparkSession, run_dir: str, store: GraphStore) -> DataF
         return reader(path).count() if exists(spark, path) else 0
 
     parquet, text = spark.read.parquet, spark.read.text
-    json = (lambda p: spark.read.text(p))
     out = [("company_master", rows(f"{run_dir}/company_master", parquet)),
            ("ecc_master", rows(f"{run_dir}/ecc_master", parquet))]
     out += [(n, store.count(n)) for n in G.BASE_NODE_SETS + G.BASE_EDGE_SETS]
     out += [(n, store.count(n)) for n in G.TRANSCRIPT_NODE_SETS + G.TRANSCRIPT_EDGE_SETS]
-    out += [("extract_statements", rows(f"{run_dir}/stage/statements", json)),
-            ("participation_pairs", rows(f"{run_dir}/stage/participation", json)),
-            ("unique_participants", rows(f"{run_dir}/stage/participants", json)),
+    out += [("extract_statements", rows(f"{run_dir}/stage/statements", text)),
+            ("participation_pairs", rows(f"{run_dir}/stage/participation", text)),
+            ("unique_participants", rows(f"{run_dir}/stage/participants", text)),
             ("failed", rows(f"{run_dir}/failed", text))]
     return spark.createDataFrame(out, "set STRING, rows BIGINT")
 

@@ -110,6 +110,11 @@ class Sources:
             raise AttributeError(name)
         return self.table(name)
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` for table ``name`` (for example the rows a stream has
+        delivered so far)."""
+        self._cache[name] = df
+
     def validate_sources(self) -> None:
         """Check all nine source tables before any work starts."""
         for name in SOURCE_SCHEMAS:
