@@ -89,3 +89,14 @@ def assert_same(df, con, sql):
     assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference: {g} != {w}"
+
+
+def make_sources(spark, folder, **tables):
+    """Write small hand-built tables (lists of tuples in declared column order)
+    to ``folder`` and return a Sources over it; tables not given are empty."""
+    from callgraph.sources.tables import ALL_SCHEMAS, Sources
+    for name, schema in ALL_SCHEMAS.items():
+        rows = tables.get(name, [])
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(
+            os.path.join(str(folder), f"{name}.parquet"))
+    return Sources(spark, str(folder))
