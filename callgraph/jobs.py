@@ -172,6 +172,13 @@ def strict_create_participants(spark: SparkSession, source_dir: str) -> DataFram
     return G.strict_create_participants(b.src.stored_participant, b.participant_nodes)
 
 
+def graph_consistency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key rules of the whole graph built from the sources: repeated or null
+    node keys, dangling and repeated edges, per set."""
+    b = _build(spark, source_dir)
+    return G.graph_consistency_report({n: b.graph_set(n) for n in G.NODE_SETS + G.EDGE_SETS})
+
+
 # Loads.
 def base_graph(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)

@@ -34,9 +34,19 @@ class Build:
         if ecc is not None:
             self.__dict__["ecc"] = ecc
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.__dict__.setdefault("_kept", []).append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop the persisted intermediate results of this load."""
+        for df in self.__dict__.pop("_kept", []):
+            df.unpersist()
+
     @cached_property
     def company(self) -> DataFrame:
-        return M.company_master(self.src).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(M.company_master(self.src))
 
     @cached_property
     def calls(self) -> DataFrame:
@@ -44,8 +54,7 @@ class Build:
 
     @cached_property
     def ecc(self) -> DataFrame:
-        return M.load_ecc_master(None, self.calls, self.company).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        return self._keep(M.load_ecc_master(None, self.calls, self.company))
 
     @cached_property
     def masters(self) -> M.Masters:
@@ -60,7 +69,8 @@ class Build:
 
     @cached_property
     def latest_keys(self) -> DataFrame:
-        return X.latest_component_keys(self.src, self.load_companies)
+        # Persisted: statements, speakers, nodes, edges and reports all start here.
+        return self._keep(X.latest_component_keys(self.src, self.load_companies))
 
     @cached_property
     def latest_components(self) -> DataFrame:
@@ -68,7 +78,7 @@ class Build:
 
     @cached_property
     def statement_keys(self) -> DataFrame:
-        return X.extract_statement_keys(self.latest_keys)
+        return self._keep(X.extract_statement_keys(self.latest_keys))
 
     @cached_property
     def statements(self) -> DataFrame:
@@ -123,7 +133,7 @@ class Build:
     def statement_nodes(self) -> DataFrame:
         keys = G.statement_nodes(
             self.statement_keys.withColumn("componenttext", F.lit(None).cast("string"))).drop("text")
-        texts = X.component_texts(self.src, keys)
+        texts = X.component_texts(self.src, self.statement_keys)
         return keys.join(texts, "c_transcriptcomponentid", "left").select(
             "c_transcriptcomponentid", F.col("componenttext").alias("text"), "name", "order")
 

@@ -178,3 +178,47 @@ SELECT i.c_transcriptpersonid, s.name AS stored_name, i.name AS incoming_name
 FROM ({PARTICIPANT_NODES_SQL}) i JOIN stored_participant s
   ON s.c_transcriptpersonid = i.c_transcriptpersonid
 """
+
+
+# Edge sets with the node sets holding their source and destination keys.
+EDGE_ENDPOINTS = {
+    "in_country_edges": (("company_nodes", "companyid"), ("country_nodes", "name")),
+    "in_industry_edges": (("company_nodes", "companyid"), ("industry_nodes", "name")),
+    "arranged_edges": (("company_nodes", "companyid"), ("ecc_nodes", "keydevid")),
+    "participated_in_edges": (("participant_nodes", "c_transcriptpersonid"), ("ecc_nodes", "keydevid")),
+    "was_given_at_edges": (("statement_nodes", "c_transcriptcomponentid"), ("ecc_nodes", "keydevid")),
+}
+
+
+def graph_consistency_report(sets: dict[str, DataFrame]) -> DataFrame:
+    """The graph's key rules as one report: per node set, node keys held by
+    more than one node ('repeated_key') and nodes with a null key
+    ('null_key'); per edge set, edges whose source or destination node is
+    missing ('missing_src', 'missing_dst') and repeated edges
+    ('repeated_edge'). Every (set, check) row appears, 0 when clean."""
+    parts = []
+
+    def count(df: DataFrame, name: str, check: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+            F.lit(name).alias("set"), F.lit(check).alias("check"), "rows")
+
+    for name in NODE_SETS:
+        key = NODE_KEYS[name]
+        nodes = sets[name]
+        keyed = nodes.filter(F.col(key[0]).isNotNull())
+        parts.append(count(keyed.groupBy(*key).count().filter(F.col("count") > 1), name,
+                           "repeated_key"))
+        parts.append(count(nodes.filter(F.col(key[0]).isNull()), name, "null_key"))
+    for name in EDGE_SETS:
+        (src_set, src_key), (dst_set, dst_key) = EDGE_ENDPOINTS[name]
+        edges = sets[name]
+        src_keys = sets[src_set].select(F.col(src_key).alias("src"))
+        dst_keys = sets[dst_set].select(F.col(dst_key).alias("dst"))
+        parts.append(count(edges.join(src_keys, "src", "left_anti"), name, "missing_src"))
+        parts.append(count(edges.join(dst_keys, "dst", "left_anti"), name, "missing_dst"))
+        parts.append(count(edges.groupBy("src", "dst").count().filter(F.col("count") > 1), name,
+                           "repeated_edge"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -15,13 +15,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgraph.functions.scalars import (iso_datetime_text, null_safe_differs, utc_instant,
                                          utc_quarter, utc_year)
 from callgraph.operators.dedup import asc, desc, keep_first
-from callgraph.operators.lookup import bounded_broadcast
 from callgraph.operators.merge import assign_surrogate_ids, insert_if_absent
 from callgraph.sources.tables import Sources
 
@@ -70,7 +70,7 @@ SELECT companyid, symbol, companyname FROM (
 def best_industry(src: Sources) -> DataFrame:
     """Per company: one industry row, preferring a subtype with both SIC code
     and description, then the lowest code and description."""
-    sic = bounded_broadcast(src.industry_sic)
+    sic = src.lookup("industry_sic")
     rows = src.industry_tree.join(sic, "subtypeid").select("companyid", "siccode", "sicdescription")
     complete = F.when(F.col("siccode").isNotNull() & F.col("sicdescription").isNotNull(), 1).otherwise(2)
     return keep_first(rows, ["companyid"], [asc(complete), asc("siccode"), asc("sicdescription")])
@@ -96,7 +96,7 @@ def eligible_companies(src: Sources, required: list[str] | None = None) -> DataF
     industry; a company missing any required value is dropped (its chosen
     rows are not replaced by other, complete ones)."""
     required = REQUIRED_COMPANY_VALUES if required is None else required
-    geo = bounded_broadcast(src.country_geo)
+    geo = src.lookup("country_geo")
     rows = (best_symbol(src)
             .join(src.company_info, "companyid")
             .join(geo, "countryid")
@@ -138,7 +138,9 @@ def load_company_master(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     valid = candidates.filter(F.col("companyid").isNotNull() & F.col("companyname").isNotNull())
     fresh = keep_first(valid, ["companyid"], [asc("companyname"), asc("symbol"), asc("country"),
                                               asc("industry")])
-    fresh = fresh.join(stored.select("companyid"), "companyid", "left_anti")
+    # Persisted: numbering runs two small actions over the new rows.
+    fresh = (fresh.join(stored.select("companyid"), "companyid", "left_anti")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     top = stored.agg(F.max("id")).first()[0] or 0
     numbered = assign_surrogate_ids(fresh, "companyid", after=int(top))
     return insert_if_absent(stored.select(*COMPANY_COLUMNS), numbered.select(*COMPANY_COLUMNS),
@@ -212,7 +214,8 @@ def load_ecc_master(stored: DataFrame | None, calls: DataFrame, company: DataFra
     if stored is None:
         spark = calls.sparkSession
         stored = spark.createDataFrame([], ECC_SCHEMA)
-    fresh = fresh.join(stored.select("keydevid"), "keydevid", "left_anti")
+    fresh = (fresh.join(stored.select("keydevid"), "keydevid", "left_anti")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     top = stored.agg(F.max("id")).first()[0] or 0
     numbered = assign_surrogate_ids(fresh, "keydevid", after=int(top))
     return insert_if_absent(stored.select(*ECC_COLUMNS), numbered.select(*ECC_COLUMNS), ["keydevid"])

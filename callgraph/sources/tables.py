@@ -110,6 +110,15 @@ class Sources:
             raise AttributeError(name)
         return self.table(name)
 
+    def lookup(self, name: str) -> DataFrame:
+        """A small lookup table, marked for broadcast once a capped row count
+        has shown it to be small (checked once per table)."""
+        key = f"{name}#lookup"
+        if key not in self._cache:
+            from callgraph.operators.lookup import bounded_broadcast
+            self._cache[key] = bounded_broadcast(self.table(name))
+        return self._cache[key]
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Use ``df`` for table ``name`` (for example the rows a stream has
         delivered so far)."""

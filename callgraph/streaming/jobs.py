@@ -181,6 +181,7 @@ def stream_participant_upsert(spark: SparkSession, source_dir: str, person_path:
         speakers = _latest_version(spark, f"{out_dir}/speakers", bid)
         _write_batch(G.participant_upsert(stored, G.participant_nodes(speakers)),
                      f"{out_dir}/nodes", bid)
+        fresh.release()
         batch.unpersist()
 
     _run(read_stream(spark, person_path, "transcript_person", max_files_per_trigger),

@@ -112,3 +112,20 @@ def test_export_batches_respect_the_limit(spark, tmp_path):
     df = spark.range(0, 4500).repartition(2)
     report = export_sets([("n", df)], str(tmp_path / "sink"), batch_rows=1000).collect()[0]
     assert report.rows == 4500 and report.max_rows <= 1000 and report.batches >= 5
+
+
+def test_graph_consistency_report_is_clean_and_catches_faults(spark):
+    from callgraph.plans import graph as G
+    b = Build(Sources(spark, source_dir("sf0.001")))
+    sets = {n: b.graph_set(n) for n in G.NODE_SETS + G.EDGE_SETS}
+    report = G.graph_consistency_report(sets).collect()
+    assert len(report) == 2 * len(G.NODE_SETS) + 3 * len(G.EDGE_SETS)
+    assert all(r.rows == 0 for r in report)
+    # Break the graph on purpose: repeat a company node and add an edge to a missing call.
+    node = sets["company_nodes"].limit(1)
+    sets["company_nodes"] = sets["company_nodes"].unionByName(node)
+    sets["arranged_edges"] = sets["arranged_edges"].unionByName(
+        node.select(F.col("companyid").alias("src"), F.lit(-1).cast("bigint").alias("dst")))
+    bad = {(r.set, r.check): r.rows for r in G.graph_consistency_report(sets).collect()}
+    assert bad[("company_nodes", "repeated_key")] == 1
+    assert bad[("arranged_edges", "missing_dst")] == 1
