@@ -34,8 +34,10 @@ class Build:
         if ecc is not None:
             self.__dict__["ecc"] = ecc
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    def _keep(self, df: DataFrame, level: StorageLevel = StorageLevel.DISK_ONLY) -> DataFrame:
+        """Persist a result several outputs read. Statement-level results go
+        to executor disk, so they never compete with execution memory."""
+        df = df.persist(level)
         self.__dict__.setdefault("_kept", []).append(df)
         return df
 
@@ -46,7 +48,7 @@ class Build:
 
     @cached_property
     def company(self) -> DataFrame:
-        return self._keep(M.company_master(self.src))
+        return self._keep(M.company_master(self.src), StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def calls(self) -> DataFrame:
@@ -54,7 +56,8 @@ class Build:
 
     @cached_property
     def ecc(self) -> DataFrame:
-        return self._keep(M.load_ecc_master(None, self.calls, self.company))
+        return self._keep(M.load_ecc_master(None, self.calls, self.company),
+                          StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def masters(self) -> M.Masters:
