@@ -237,7 +237,7 @@ def load_counts(company: DataFrame, ecc: DataFrame, statements: DataFrame,
 
 
 
-# Reference SQL over the source tables, for the tests.
+# Equivalent SQL over the source tables, for the tests.
 _WS = WHITE_SPACE_CLASS
 
 

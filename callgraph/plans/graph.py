@@ -128,7 +128,7 @@ def merge_key_only(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return incoming.distinct() if stored is None else merge_set(stored, incoming)
 
 
-# Reference SQL over the source tables, for the tests.
+# Equivalent SQL over the source tables, for the tests.
 
 COMPANY_NODES_SQL = f"SELECT companyid, companyname AS name, symbol FROM ({COMPANY_MASTER_SQL})"
 COUNTRY_NODES_SQL = (f"SELECT DISTINCT country AS name FROM ({COMPANY_MASTER_SQL}) "

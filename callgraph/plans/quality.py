@@ -63,7 +63,7 @@ def source_orphans(src: Sources) -> DataFrame:
     return out
 
 
-# Reference SQL over the source tables, for the tests.
+# Equivalent SQL over the source tables, for the tests.
 SOURCE_VALIDATION_SQL = """
 SELECT 'transcript_detail' AS "table", (SELECT count(*) FROM transcript_detail) AS rows, (SELECT count(*) FROM transcript_detail) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transcript_detail)) AS repeated_rows
 UNION ALL SELECT 'company_symbol' AS "table", (SELECT count(*) FROM company_symbol) AS rows, (SELECT count(*) FROM company_symbol) - (SELECT count(*) FROM (SELECT DISTINCT * FROM company_symbol)) AS repeated_rows

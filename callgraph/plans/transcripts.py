@@ -158,7 +158,7 @@ def ordered_statements(statement_keys: DataFrame) -> DataFrame:
                     (F.col("offset") + F.row_number().over(within)).cast("bigint").alias("position")))
 
 
-# Reference SQL over the source tables, for the tests.
+# Equivalent SQL over the source tables, for the tests.
 
 LATEST_COMPONENTS_SQL = f"""
 WITH company_master AS ({COMPANY_MASTER_SQL}),

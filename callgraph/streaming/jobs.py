@@ -232,7 +232,7 @@ def stream_ecc_append(spark: SparkSession, source_dir: str, detail_path: str, ou
     return spark.createDataFrame([], M.ECC_SCHEMA) if final is None else final.select(*ECC_COLUMNS)
 
 
-# Reference SQL over the source tables, for the tests: the stream's final state.
+# Equivalent SQL over the source tables, for the tests: the stream's final state.
 STREAM_CALL_COUNTS_SQL = """
 SELECT CAST(year(mostimportantdateutc) AS INTEGER) AS year,
        CAST(quarter(mostimportantdateutc) AS INTEGER) AS quarter,

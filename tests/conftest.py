@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session and helpers to compare a query
-with its reference SQL run in DuckDB over the same Parquet tables."""
+with its equivalent SQL run in DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -86,7 +86,7 @@ def duck_rows(con, sql):
 
 def assert_same(df, con, sql):
     got, want = spark_rows(df), duck_rows(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the SQL gives {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference: {g} != {w}"
 

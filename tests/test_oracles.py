@@ -81,12 +81,12 @@ ODD_CASES = ["best_symbol", "best_industry", "eligible_companies", "company_mast
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name):
+def test_matches_equivalent_sql(spark, name):
     folder = source_dir("sf0.001")
     assert_same(getattr(jobs, name)(spark, folder), duck(folder), CASES[name])
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_equivalent_sql_on_odd_rows(spark, name):
     folder = source_dir("odd")
     assert_same(getattr(jobs, name)(spark, folder), duck(folder), CASES[name])
