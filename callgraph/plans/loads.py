@@ -18,10 +18,10 @@ from callgraph.operators.merge import merge_set
 from callgraph.plans import graph as G
 from callgraph.plans import transcripts as X
 from callgraph.plans.build import Build
-from callgraph.plans.masters import COMPANY_COLUMNS, ECC_SCHEMA
+from callgraph.plans.masters import COMPANY_COLUMNS, COMPANY_MASTER_SQL, ECC_MASTER_SQL, ECC_SCHEMA
 from callgraph.sources.graph_store import GraphStore, export_sets
-from callgraph.sources.staging import (parse_failed_ids, read_jsonl, write_failed_ids,
-                                       write_jsonl)
+from callgraph.sources.staging import (DIGIT_FROM, DIGIT_TO, STRIP_CLASS, parse_failed_ids,
+                                       read_jsonl, write_failed_ids, write_jsonl)
 from callgraph.sources.tables import Sources
 from callgraph.sources.workspace import exists, read_text, write_text
 
@@ -243,3 +243,47 @@ def graph_export_batches(src: Sources, run_dir: str, batch_rows: int = 2000) ->
     if empty:
         raise RuntimeError(f"graph sets missing: {sorted(empty)}")
     return export_sets(sets, f"{run_dir}/export", batch_rows)
+
+
+# Equivalent SQL over the source tables, for the tests.
+def _set_counts_sql(sets: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS \"set\", (SELECT count(*) FROM ({sql})) AS rows" for name, sql in sets)
+
+
+_BASE_SETS = [("company_nodes", G.COMPANY_NODES_SQL), ("country_nodes", G.COUNTRY_NODES_SQL),
+              ("industry_nodes", G.INDUSTRY_NODES_SQL), ("ecc_nodes", G.ECC_NODES_SQL),
+              ("in_country_edges", G.IN_COUNTRY_EDGES_SQL),
+              ("in_industry_edges", G.IN_INDUSTRY_EDGES_SQL),
+              ("arranged_edges", G.ARRANGED_EDGES_SQL)]
+_TRANSCRIPT_SETS = [("participant_nodes", G.PARTICIPANT_UPSERT_SQL),
+                    ("statement_nodes", G.STATEMENT_NODES_SQL),
+                    ("participated_in_edges", G.PARTICIPATED_IN_EDGES_SQL),
+                    ("was_given_at_edges", G.WAS_GIVEN_AT_EDGES_SQL)]
+
+BASE_GRAPH_SQL = _set_counts_sql(_BASE_SETS)
+TRANSCRIPT_GRAPH_SQL = _set_counts_sql(_TRANSCRIPT_SETS)
+FULL_GRAPH_BUILD_SQL = _set_counts_sql(
+    [("company_master", COMPANY_MASTER_SQL), ("ecc_master", ECC_MASTER_SQL)] + _BASE_SETS
+    + _TRANSCRIPT_SETS
+    + [("extract_statements", X.EXTRACT_STATEMENTS_SQL),
+       ("participation_pairs", X.PARTICIPATION_PAIRS_SQL),
+       ("unique_participants", X.UNIQUE_PARTICIPANTS_SQL),
+       ("failed", f"SELECT * FROM ({X.COMPANY_LOAD_STATUS_SQL}) WHERE status = 'failed'")])
+
+PARSE_FAILED_IDS_SQL = f"""
+SELECT CAST(translate(stripped, '{DIGIT_FROM}', '{DIGIT_TO}') AS BIGINT) AS companyid
+FROM (SELECT regexp_replace(line, '^{STRIP_CLASS}+|{STRIP_CLASS}+$', '', 'g') AS stripped
+      FROM failed_company_log)
+WHERE regexp_full_match(stripped, '\\p{{Nd}}+')
+"""
+
+RETRY_FAILED_SQL = f"""
+SELECT * FROM ({X.EXTRACT_STATEMENTS_SQL})
+WHERE companyid IN (SELECT companyid FROM ({PARSE_FAILED_IDS_SQL}))
+"""
+
+RESUME_LOAD_SQL = f"""
+SELECT * FROM ({X.EXTRACT_STATEMENTS_SQL})
+WHERE companyid > (SELECT quantile_disc(companyid, 0.5) FROM ({COMPANY_MASTER_SQL}))
+"""

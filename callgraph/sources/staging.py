@@ -37,7 +37,7 @@ DIGIT_TO = "".join(str(unicodedata.decimal(c)) for c in _DECIMALS)
 
 # Characters stripped from both ends of a line: Unicode white space and the
 # ASCII information separators.
-_STRIP_CLASS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+STRIP_CLASS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                 r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 
 
@@ -46,7 +46,7 @@ def parse_failed_ids(lines: DataFrame, column: str = "line") -> DataFrame:
     a line counts only when it is non-empty and all Unicode decimal digits
     (full-width digits parse to their value). Signs, decimal points, words and
     blank lines are skipped; repeated lines give repeated rows."""
-    stripped = F.regexp_replace(F.col(column), f"^{_STRIP_CLASS}+|{_STRIP_CLASS}+$", "")
+    stripped = F.regexp_replace(F.col(column), f"^{STRIP_CLASS}+|{STRIP_CLASS}+$", "")
     ok = stripped.rlike(r"^\p{Nd}+$")
     value = F.translate(stripped, DIGIT_FROM, DIGIT_TO).try_cast("bigint")
     return lines.select(F.when(ok, value).alias("companyid")).filter(F.col("companyid").isNotNull())

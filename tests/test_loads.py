@@ -129,3 +129,15 @@ def test_graph_consistency_report_is_clean_and_catches_faults(spark):
     bad = {(r.set, r.check): r.rows for r in G.graph_consistency_report(sets).collect()}
     assert bad[("company_nodes", "repeated_key")] == 1
     assert bad[("arranged_edges", "missing_dst")] == 1
+
+
+def test_export_covers_every_set_exactly(spark, tmp_path):
+    from callgraph.plans import graph as G
+    from conftest import duck
+    src = Sources(spark, source_dir("sf0.001"))
+    report = {r.set: r for r in LD.graph_export_batches(src, str(tmp_path / "run")).collect()}
+    sizes = dict(duck(source_dir("sf0.001")).execute(LD.FULL_GRAPH_BUILD_SQL).fetchall())
+    assert list(report) == G.NODE_SETS + G.EDGE_SETS
+    for name, r in report.items():
+        assert r.rows == sizes[name]
+        assert r.max_rows <= 2000 and r.batches >= -(-r.rows // 2000)

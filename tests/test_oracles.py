@@ -8,6 +8,7 @@ import pytest
 from callgraph import jobs
 from callgraph.plans import analytics as A
 from callgraph.plans import graph as G
+from callgraph.plans import loads as LD
 from callgraph.plans import masters as M
 from callgraph.plans import quality as Q
 from callgraph.plans import transcripts as X
@@ -66,6 +67,12 @@ CASES = {
     "load_counts": A.LOAD_COUNTS_SQL,
     "source_validation": Q.SOURCE_VALIDATION_SQL,
     "source_orphans": Q.SOURCE_ORPHANS_SQL,
+    "base_graph": LD.BASE_GRAPH_SQL,
+    "transcript_graph": LD.TRANSCRIPT_GRAPH_SQL,
+    "full_graph_build": LD.FULL_GRAPH_BUILD_SQL,
+    "parse_failed_ids": LD.PARSE_FAILED_IDS_SQL,
+    "retry_failed": LD.RETRY_FAILED_SQL,
+    "resume_load": LD.RESUME_LOAD_SQL,
     "stream_call_counts": S.STREAM_CALL_COUNTS_SQL,
     "stream_latest_components": S.STREAM_LATEST_COMPONENTS_SQL,
     "stream_participant_upsert": S.STREAM_PARTICIPANT_UPSERT_SQL,
