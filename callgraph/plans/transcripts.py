@@ -65,13 +65,11 @@ def component_texts(src: Sources, keys: DataFrame) -> DataFrame:
     """Text of each component id that ``keys`` uses. Rows sharing a component
     id are copies, so one text per id is exact.
 
-    Components are first narrowed to the transcripts ``keys`` comes from (one
-    row per transcript, small enough for the planner to broadcast), so only
-    in-scope text is shuffled by component id.
+    The text column is shuffled exactly once, by component id: the semi-join
+    with the used ids, the de-duplication and the join back to ``keys`` all
+    share that partitioning.
     """
-    transcripts = keys.select("transcriptid").distinct()
     texts = (src.transcript_component
-             .join(transcripts, "transcriptid", "left_semi")
              .select(F.col("transcriptcomponentid").alias("c_transcriptcomponentid"),
                      "componenttext")
              .join(keys.select("c_transcriptcomponentid").distinct(), "c_transcriptcomponentid",
