@@ -9,6 +9,7 @@ followed by a restart gives the same result as an uninterrupted run.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,10 @@ def stage_statements(build: Build, stage_dir: str) -> Staged:
     write_jsonl(build.statements, f"{stage_dir}/statements")
     write_jsonl(build.participation, f"{stage_dir}/participation")
     write_jsonl(build.unique_participants, f"{stage_dir}/participants")
-    X.duplicate_component_count(build.latest_keys).write.mode("overwrite").parquet(
+    X.duplicate_component_count(build.latest_keys).write.mode("error").parquet(
         f"{stage_dir}/reports/duplicate_components")
     X.companies_without_data(build.load_companies, build.latest_keys).write.mode(
-        "overwrite").parquet(f"{stage_dir}/reports/companies_without_data")
+        "error").parquet(f"{stage_dir}/reports/companies_without_data")
     return read_staged(build.src.spark, stage_dir)
 
 
@@ -165,71 +166,85 @@ def full_graph_build(src: Sources, run_dir: str, stop_after: str | None = None)
     """Sources to master tables, base graph, staged statements, transcript
     graph and load status, in that order, restartable.
 
-    Each stage writes under ``run_dir`` and leaves ``<stage>.done``; a rerun
-    skips finished stages and reads their output from disk, which also cuts
-    the lineage between stages. ``stop_after`` ends the run after that stage
-    (used to check that a restart finishes the same way).
+    Each stage writes into a new attempt folder under ``run_dir`` and, once
+    done, records that folder in ``<stage>.done``. A rerun skips finished
+    stages and reads their output from the recorded folder, which also cuts
+    the lineage between stages; a stage stopped half-way is redone in a new
+    attempt folder, so nothing already written is replaced or deleted. Graph
+    sets merge idempotently, so redoing a graph stage adds nothing twice.
+    ``stop_after`` ends the run after that stage (used to check that a
+    restart finishes the same way).
     """
     spark = src.spark
     src.validate_sources()
     store = GraphStore(spark, f"{run_dir}/graph")
 
-    def done(stage: str) -> bool:
-        return exists(spark, f"{run_dir}/{stage}.done")
+    def done(stage: str) -> str | None:
+        return read_text(spark, f"{run_dir}/{stage}.done")
 
-    def finish(stage: str) -> bool:
-        write_text(spark, f"{run_dir}/{stage}.done", "ok")
+    def attempt(stage: str) -> str:
+        return f"{run_dir}/{stage}/attempt-{uuid.uuid4().hex}"
+
+    def finish(stage: str, path: str) -> bool:
+        write_text(spark, f"{run_dir}/{stage}.done", path)
         return stage == stop_after
 
+    def report() -> DataFrame:
+        return _build_report(spark, run_dir, store)
+
     build = Build(src)
     if not done("company_master"):
-        build.company.select(*COMPANY_COLUMNS).write.mode("overwrite").parquet(
-            f"{run_dir}/company_master")
-        if finish("company_master"):
-            return _build_report(spark, run_dir, store)
-    company = spark.read.schema(COMPANY_SCHEMA).parquet(f"{run_dir}/company_master")
+        path = attempt("company_master")
+        build.company.select(*COMPANY_COLUMNS).write.mode("error").parquet(path)
+        if finish("company_master", path):
+            return report()
+    company = spark.read.schema(COMPANY_SCHEMA).parquet(done("company_master"))
     build = Build(src, company=company)
     if not done("ecc_master"):
-        build.ecc.write.mode("overwrite").parquet(f"{run_dir}/ecc_master")
-        if finish("ecc_master"):
-            return _build_report(spark, run_dir, store)
+        path = attempt("ecc_master")
+        build.ecc.write.mode("error").parquet(path)
+        if finish("ecc_master", path):
+            return report()
     build = Build(src, company=company,
-                  ecc=spark.read.schema(ECC_SCHEMA).parquet(f"{run_dir}/ecc_master"))
+                  ecc=spark.read.schema(ECC_SCHEMA).parquet(done("ecc_master")))
     if not done("base_graph"):
         load_base_graph(build, store)
-        if finish("base_graph"):
-            return _build_report(spark, run_dir, store)
+        if finish("base_graph", store.root):
+            return report()
     if not done("extract_statements"):
-        stage_statements(build, f"{run_dir}/stage")
-        if finish("extract_statements"):
-            return _build_report(spark, run_dir, store)
-    staged = read_staged(spark, f"{run_dir}/stage")
+        path = attempt("extract_statements")
+        stage_statements(build, path)
+        if finish("extract_statements", path):
+            return report()
+    staged = read_staged(spark, done("extract_statements"))
     if not done("transcript_graph"):
         load_transcript_graph(staged, build.ecc, src.stored_participant, store)
-        if finish("transcript_graph"):
-            return _build_report(spark, run_dir, store)
+        if finish("transcript_graph", store.root):
+            return report()
     if not done("company_load_status"):
-        status = X.load_status(build.company, build.latest_keys)
-        status.write.mode("overwrite").parquet(f"{run_dir}/load_status")
-        write_failed_ids(spark.read.parquet(f"{run_dir}/load_status")
-                         .filter(F.col("status") == "failed"), f"{run_dir}/failed")
-        finish("company_load_status")
-    return _build_report(spark, run_dir, store)
+        path = attempt("company_load_status")
+        X.load_status(build.company, build.latest_keys).write.mode("error").parquet(
+            f"{path}/status")
+        write_failed_ids(spark.read.parquet(f"{path}/status")
+                         .filter(F.col("status") == "failed"), f"{path}/failed")
+        finish("company_load_status", path)
+    return report()
 
 
 def _build_report(spark: SparkSession, run_dir: str, store: GraphStore) -> DataFrame:
-    def rows(path: str, reader) -> int:
-        return reader(path).count() if exists(spark, path) else 0
+    def rows(stage: str, sub: str, reader) -> int:
+        path = read_text(spark, f"{run_dir}/{stage}.done")
+        return 0 if path is None else reader(f"{path}{sub}").count()
 
     parquet, text = spark.read.parquet, spark.read.text
-    out = [("company_master", rows(f"{run_dir}/company_master", parquet)),
-           ("ecc_master", rows(f"{run_dir}/ecc_master", parquet))]
+    out = [("company_master", rows("company_master", "", parquet)),
+           ("ecc_master", rows("ecc_master", "", parquet))]
     out += [(n, store.count(n)) for n in G.BASE_NODE_SETS + G.BASE_EDGE_SETS]
     out += [(n, store.count(n)) for n in G.TRANSCRIPT_NODE_SETS + G.TRANSCRIPT_EDGE_SETS]
-    out += [("extract_statements", rows(f"{run_dir}/stage/statements", text)),
-            ("participation_pairs", rows(f"{run_dir}/stage/participation", text)),
-            ("unique_participants", rows(f"{run_dir}/stage/participants", text)),
-            ("failed", rows(f"{run_dir}/failed", text))]
+    out += [("extract_statements", rows("extract_statements", "/statements", text)),
+            ("participation_pairs", rows("extract_statements", "/participation", text)),
+            ("unique_participants", rows("extract_statements", "/participants", text)),
+            ("failed", rows("company_load_status", "/failed", text))]
     return spark.createDataFrame(out, "set STRING, rows BIGINT")
 
 

@@ -64,15 +64,16 @@ def export_sets(sets: list[tuple[str, DataFrame]], sink_dir: str, batch_rows: in
 
     With ``send`` the rows of each partition go to ``send(set_name, batch)``
     on the executors, one call per batch (for a live graph store). Without
-    it, each batch becomes one file under ``sink_dir/<set>``. The report is
-    computed from what was written, so a lost or repeated row shows.
+    it, each batch becomes one file under ``sink_dir/<set>`` (a new folder).
+    The report is computed from what was written, so a lost or repeated row
+    shows.
     """
     spark = sets[0][1].sparkSession
     reports = []
     for name, df in sets:
         path = f"{sink_dir.rstrip('/')}/{name}"
         if send is None:
-            df.write.mode("overwrite").option("maxRecordsPerFile", batch_rows).parquet(path)
+            df.write.mode("error").option("maxRecordsPerFile", batch_rows).parquet(path)
             per_file = spark.read.parquet(path).groupBy(F.input_file_name().alias("f")).count()
         else:
             per_file = _send_batches(df, name, batch_rows, send, path)
@@ -98,5 +99,5 @@ def _send_batches(df: DataFrame, name: str, batch_rows: int, send, path: str) ->
             send(name, batch)
             yield (len(batch),)
     sizes = df.rdd.mapPartitions(run).toDF("count LONG")
-    sizes.write.mode("overwrite").parquet(path + "_batches")
+    sizes.write.mode("error").parquet(path + "_batches")
     return df.sparkSession.read.parquet(path + "_batches")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
-    """Write ``df`` as JSON Lines, replacing anything at ``path``."""
-    (df.write.mode("overwrite")
+    """Write ``df`` as JSON Lines to a new folder ``path`` (an existing one is
+    an error: the job never deletes data it did not write)."""
+    (df.write.mode("error")
      .option("ignoreNullFields", "false")
      .option("encoding", "UTF-8")
      .json(path))
@@ -53,9 +54,10 @@ def parse_failed_ids(lines: DataFrame, column: str = "line") -> DataFrame:
 
 
 def write_failed_ids(ids: DataFrame, path: str) -> None:
-    """Write each failed company id once, one per line, as plain decimal text."""
+    """Write each failed company id once, one per line, as plain decimal text,
+    to a new folder ``path``."""
     (ids.select(F.col("companyid").cast("string").alias("value")).distinct()
-     .write.mode("overwrite").text(path))
+     .write.mode("error").text(path))
 
 
 def read_failed_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -52,6 +52,9 @@ def _run(df: DataFrame, out_dir: str, mode: str, handler) -> None:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's output to its own folder. A batch replayed
+    after a restart replaces only the output this query wrote for the same
+    batch id, which keeps the sink exactly-once."""
     df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
         f"{path}/batch_id={batch_id}")
 
