@@ -83,3 +83,17 @@ def strip_white_space(c: str | Column) -> Column:
 
 def null_safe_differs(a: str | Column, b: str | Column) -> Column:
     return ~_c(a).eqNullSafe(_c(b))
+
+
+def nan_to_null(c: str | Column) -> Column:
+    """A floating-point value with NaN turned into SQL null."""
+    return F.when(~F.isnan(_c(c)), _c(c))
+
+
+def with_default_columns(df, defaults: dict[str, object]):
+    """Add each column of ``defaults`` that ``df`` lacks, as that literal value.
+    Columns already present are left alone, nulls included."""
+    for name, value in defaults.items():
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(value))
+    return df

@@ -121,6 +121,18 @@ def company_load_status(build: Build, failed_path: str) -> DataFrame:
     return status
 
 
+def company_lookup(company: DataFrame, companyid: int) -> DataFrame:
+    """One master company (companyid, companyname, country, industry)."""
+    return (company.filter(F.col("companyid") == F.lit(companyid))
+            .select("companyid", "companyname", "country", "industry"))
+
+
+def companies_after(company: DataFrame, companyid: int) -> DataFrame:
+    """Master companies with an id strictly above ``companyid``, in id order."""
+    return (company.filter(F.col("companyid") > F.lit(companyid))
+            .select("companyid", "companyname", "country", "industry").orderBy("companyid"))
+
+
 def retry_companies(src: Sources, failed_lines: DataFrame) -> DataFrame:
     """Master companies named in a failed-company list, each once; malformed
     lines and unknown ids produce nothing."""

@@ -222,3 +222,23 @@ def test_insert_if_absent_keeps_stored(spark):
     incoming = spark.createDataFrame([(1, "b"), (2, "c")], stored.schema)
     out = insert_if_absent(stored, incoming, ["k"])
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "c")]
+
+
+def test_nan_to_null_and_default_columns(spark):
+    from callgraph.functions.scalars import nan_to_null, with_default_columns
+    df = spark.createDataFrame([(1.5,), (float("nan"),), (None,)], "x DOUBLE")
+    assert [r[0] for r in df.select(nan_to_null("x")).collect()] == [1.5, None, None]
+    # Made-up column names and labels.
+    out = with_default_columns(spark.createDataFrame([(1, None)], "a INT, country STRING"),
+                               {"country": "Unknown country", "industry": "Unknown industry"})
+    assert [tuple(r) for r in out.collect()] == [(1, None, "Unknown industry")]
+
+
+def test_company_lookup_and_companies_after(spark):
+    from callgraph.plans.loads import companies_after, company_lookup
+    company = spark.createDataFrame([(1, 3, "C", "S", "X", "I"), (2, 1, "A", "S", "X", "I"),
+                                     (3, 2, "B", "S", "X", "I")],
+                                    "id BIGINT, companyid BIGINT, companyname STRING, symbol STRING, "
+                                    "country STRING, industry STRING")
+    assert [r.companyname for r in company_lookup(company, 2).collect()] == ["B"]
+    assert [r.companyid for r in companies_after(company, 1).collect()] == [2, 3]

@@ -141,3 +141,20 @@ def test_export_covers_every_set_exactly(spark, tmp_path):
     for name, r in report.items():
         assert r.rows == sizes[name]
         assert r.max_rows <= 2000 and r.batches >= -(-r.rows // 2000)
+
+
+def test_export_sends_batches_to_a_callback(spark, tmp_path):
+    from callgraph.sources.graph_store import export_sets
+    sink = str(tmp_path / "sent")
+    os.makedirs(sink)
+
+    def send(name, batch, sink=sink):
+        import uuid
+        with open(os.path.join(sink, f"{name}-{uuid.uuid4().hex}"), "w") as f:
+            f.write(str(len(batch)))
+
+    df = spark.range(0, 2500).repartition(3)
+    report = export_sets([("n", df)], str(tmp_path / "report"), batch_rows=400, send=send).collect()[0]
+    sizes = [int(open(os.path.join(sink, f)).read()) for f in os.listdir(sink)]
+    assert sum(sizes) == 2500 and max(sizes) <= 400
+    assert (report.rows, report.batches, report.max_rows) == (2500, len(sizes), max(sizes))
