@@ -134,6 +134,8 @@ def stream_latest_components(spark: SparkSession, source_dir: str, component_pat
         F.min(_position_winner()).alias("w"))
     _run(winners, out_dir, "update",
          lambda batch, bid: _write_batch(batch, f"{out_dir}/changes", bid))
+    scope.unpersist()
+    persons.unpersist()
     changes = _read_batches(spark, f"{out_dir}/changes")
     if changes is None:
         return spark.createDataFrame([], X.STATEMENT_SCHEMA)
@@ -189,6 +191,7 @@ def stream_participant_upsert(spark: SparkSession, source_dir: str, person_path:
 
     _run(read_stream(spark, person_path, "transcript_person", max_files_per_trigger),
          out_dir, "append", handle)
+    scope.unpersist()
     final = _latest_version(spark, f"{out_dir}/nodes")
     return stored if final is None else final
 
