@@ -109,9 +109,23 @@ def load_base_graph(build: Build, store: GraphStore) -> DataFrame:
     return set_counts(store, G.BASE_NODE_SETS + G.BASE_EDGE_SETS)
 
 
+def counts_report(spark: SparkSession, sets: list[tuple[str, DataFrame | None]]) -> DataFrame:
+    """(set, rows) per named dataset, 0 for a missing one, as one lazy union
+    of counts: a single action runs all of them, concurrently where the
+    planner can."""
+    out = None
+    for name, df in sets:
+        if df is None:
+            one = spark.createDataFrame([(name, 0)], "set STRING, rows BIGINT")
+        else:
+            one = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+                F.lit(name).alias("set"), "rows")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def set_counts(store: GraphStore, names: list[str]) -> DataFrame:
-    rows = [(n, store.count(n)) for n in names]
-    return store.spark.createDataFrame(rows, "set STRING, rows BIGINT")
+    return counts_report(store.spark, [(n, store.read(n)) for n in names])
 
 
 def company_load_status(build: Build, failed_path: str) -> DataFrame:
@@ -244,20 +258,20 @@ def full_graph_build(src: Sources, run_dir: str, stop_after: str | None = None)
 
 
 def _build_report(spark: SparkSession, run_dir: str, store: GraphStore) -> DataFrame:
-    def rows(stage: str, sub: str, reader) -> int:
+    def output(stage: str, sub: str, reader) -> DataFrame | None:
         path = read_text(spark, f"{run_dir}/{stage}.done")
-        return 0 if path is None else reader(f"{path}{sub}").count()
+        return None if path is None else reader(f"{path}{sub}")
 
     parquet, text = spark.read.parquet, spark.read.text
-    out = [("company_master", rows("company_master", "", parquet)),
-           ("ecc_master", rows("ecc_master", "", parquet))]
-    out += [(n, store.count(n)) for n in G.BASE_NODE_SETS + G.BASE_EDGE_SETS]
-    out += [(n, store.count(n)) for n in G.TRANSCRIPT_NODE_SETS + G.TRANSCRIPT_EDGE_SETS]
-    out += [("extract_statements", rows("extract_statements", "/statements", text)),
-            ("participation_pairs", rows("extract_statements", "/participation", text)),
-            ("unique_participants", rows("extract_statements", "/participants", text)),
-            ("failed", rows("company_load_status", "/failed", text))]
-    return spark.createDataFrame(out, "set STRING, rows BIGINT")
+    sets = [("company_master", output("company_master", "", parquet)),
+            ("ecc_master", output("ecc_master", "", parquet))]
+    sets += [(n, store.read(n)) for n in G.BASE_NODE_SETS + G.BASE_EDGE_SETS]
+    sets += [(n, store.read(n)) for n in G.TRANSCRIPT_NODE_SETS + G.TRANSCRIPT_EDGE_SETS]
+    sets += [("extract_statements", output("extract_statements", "/statements", text)),
+             ("participation_pairs", output("extract_statements", "/participation", text)),
+             ("unique_participants", output("extract_statements", "/participants", text)),
+             ("failed", output("company_load_status", "/failed", text))]
+    return counts_report(spark, sets)
 
 
 def graph_export_batches(src: Sources, run_dir: str, batch_rows: int = 2000) -> DataFrame:
