@@ -40,3 +40,11 @@ def test_statement_text_is_not_read_for_ranking(spark):
     b = Build(Sources(spark, source_dir("sf0.001")))
     text = plan_text(b.latest_keys)
     assert "componenttext" not in text
+
+
+def test_top_one_per_key_limits_before_the_shuffle(spark):
+    from callgraph.plans.build import Build
+    from callgraph.sources.tables import Sources
+    b = Build(Sources(spark, source_dir("sf0.001")))
+    text = plan_text(b.statement_keys)
+    assert "WindowGroupLimit" in text and "Partial" in text
