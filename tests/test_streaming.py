@@ -78,3 +78,23 @@ def test_call_master_over_many_batches(spark, tmp_path):
     assert spark_rows(got.select(*cols)) == spark_rows(want.select(*cols))
     ids = [r.id for r in got.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_call_master_restart_keeps_assigned_ids(spark, tmp_path):
+    land = tmp_path / "land"
+    files = split_table("transcript_detail", str(tmp_path / "all"), 4, reverse=True)
+    land.mkdir()
+    out = str(tmp_path / "out")
+    for f in files[:2]:
+        os.link(f, land / os.path.basename(f))
+    first = {r.keydevid: r.id for r in S.stream_ecc_append(
+        spark, source_dir(FOLDER), str(land), out, max_files_per_trigger=1).collect()}
+    for f in files[2:]:
+        os.link(f, land / os.path.basename(f))
+    final = S.stream_ecc_append(spark, source_dir(FOLDER), str(land), out, max_files_per_trigger=1)
+    want = Build(Sources(spark, source_dir(FOLDER))).ecc
+    cols = [c for c in M.ECC_COLUMNS if c != "id"]
+    assert spark_rows(final.select(*cols)) == spark_rows(want.select(*cols))
+    now = {r.keydevid: r.id for r in final.collect()}
+    assert len(set(now.values())) == len(now)
+    assert all(now[k] == i for k, i in first.items() if k in now)
