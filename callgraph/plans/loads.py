@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgraph.operators.merge import merge_set
+from callgraph.operators.merge import merge_set, upsert
 from callgraph.plans import graph as G
 from callgraph.plans import transcripts as X
 from callgraph.plans.build import Build
@@ -24,7 +24,7 @@ from callgraph.sources.graph_store import GraphStore, export_sets
 from callgraph.sources.staging import (DIGIT_FROM, DIGIT_TO, STRIP_CLASS, parse_failed_ids,
                                        read_jsonl, write_failed_ids, write_jsonl)
 from callgraph.sources.tables import Sources
-from callgraph.sources.workspace import exists, read_text, write_text
+from callgraph.sources.workspace import read_text, write_text
 
 COMPANY_SCHEMA = ("id BIGINT, companyid BIGINT, companyname STRING, symbol STRING, country STRING, "
                   "industry STRING")
@@ -86,14 +86,12 @@ def load_transcript_graph(staged: Staged, ecc: DataFrame, stored_participants: D
 
 
 def _statement_merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    from callgraph.operators.merge import upsert
     return upsert(stored, incoming, ["c_transcriptcomponentid"], ["text", "name", "order"])
 
 
 def load_base_graph(build: Build, store: GraphStore) -> DataFrame:
     """Company, country, industry and call nodes, then the three company
     edge sets, merged into ``store``; a rerun adds nothing."""
-    from callgraph.operators.merge import upsert
     keyed = {"company_nodes": ["name", "symbol"],
              "ecc_nodes": ["title", "time", "quarter", "year", "symbol"]}
     for name in G.BASE_NODE_SETS:

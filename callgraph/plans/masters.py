@@ -16,7 +16,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgraph.functions.scalars import (iso_datetime_text, null_safe_differs, utc_instant,
@@ -290,7 +290,7 @@ def constraint_violations(src: Sources, masters: Masters | None = None) -> DataF
 
     known = calls.join(company.select("companyid").distinct(), "companyid", "left_semi")
     shared = (known.filter(F.col("keydevid").isNotNull())
-              .withColumn("__lowest", F.min("companyid").over(_by_call()))
+              .withColumn("__lowest", F.min("companyid").over(Window.partitionBy("keydevid")))
               .filter(F.col("companyid") > F.col("__lowest")))
     repeated = company.groupBy("companyid").count().filter(F.col("count") > 1)
     parts = [
@@ -307,11 +307,6 @@ def constraint_violations(src: Sources, masters: Masters | None = None) -> DataF
     return out.distinct()
 
 
-def _by_call():
-    from pyspark.sql import Window
-    return Window.partitionBy("keydevid")
-
-
 CONSTRAINT_VIOLATIONS_SQL = f"""
 WITH company_master AS ({COMPANY_MASTER_SQL}), calls AS ({DISTINCT_CALLS_SQL}),
 known AS (SELECT * FROM calls WHERE companyid IN (SELECT companyid FROM company_master)

@@ -32,6 +32,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.driver.memory", "4g")
                # A zone far from UTC: results must not depend on it.
                .config("spark.sql.session.timeZone", "America/Los_Angeles")
                .getOrCreate())
@@ -41,6 +42,15 @@ def spark():
     yield session
 
 
+@pytest.fixture(autouse=True)
+def _release_cached_tables(request):
+    """Jobs persist shared intermediates; drop them after each test so a long
+    test session does not accumulate them."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
