@@ -35,8 +35,9 @@ class Build:
             self.__dict__["ecc"] = ecc
 
     def _keep(self, df: DataFrame, level: StorageLevel = StorageLevel.DISK_ONLY) -> DataFrame:
-        """Persist a result several outputs read. Statement-level results go
-        to executor disk, so they never compete with execution memory."""
+        """Persist a result several outputs read, on executor disk, so cached
+        results never compete with execution memory (joins, sorts and
+        aggregations keep all of it)."""
         df = df.persist(level)
         self.__dict__.setdefault("_kept", []).append(df)
         return df
@@ -48,7 +49,7 @@ class Build:
 
     @cached_property
     def company(self) -> DataFrame:
-        return self._keep(M.company_master(self.src), StorageLevel.MEMORY_AND_DISK)
+        return self._keep(M.company_master(self.src))
 
     @cached_property
     def calls(self) -> DataFrame:
@@ -56,8 +57,7 @@ class Build:
 
     @cached_property
     def ecc(self) -> DataFrame:
-        return self._keep(M.load_ecc_master(None, self.calls, self.company),
-                          StorageLevel.MEMORY_AND_DISK)
+        return self._keep(M.load_ecc_master(None, self.calls, self.company))
 
     @cached_property
     def masters(self) -> M.Masters:

@@ -140,7 +140,7 @@ def load_company_master(stored: DataFrame, candidates: DataFrame) -> DataFrame:
                                               asc("industry")])
     # Persisted: numbering runs two small actions over the new rows.
     fresh = (fresh.join(stored.select("companyid"), "companyid", "left_anti")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+             .persist(StorageLevel.DISK_ONLY))
     top = stored.agg(F.max("id")).first()[0] or 0
     numbered = assign_surrogate_ids(fresh, "companyid", after=int(top))
     return insert_if_absent(stored.select(*COMPANY_COLUMNS), numbered.select(*COMPANY_COLUMNS),
@@ -215,7 +215,7 @@ def load_ecc_master(stored: DataFrame | None, calls: DataFrame, company: DataFra
         spark = calls.sparkSession
         stored = spark.createDataFrame([], ECC_SCHEMA)
     fresh = (fresh.join(stored.select("keydevid"), "keydevid", "left_anti")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+             .persist(StorageLevel.DISK_ONLY))
     top = stored.agg(F.max("id")).first()[0] or 0
     numbered = assign_surrogate_ids(fresh, "keydevid", after=int(top))
     return insert_if_absent(stored.select(*ECC_COLUMNS), numbered.select(*ECC_COLUMNS), ["keydevid"])

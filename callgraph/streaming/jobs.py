@@ -121,10 +121,10 @@ def stream_latest_components(spark: SparkSession, source_dir: str, component_pat
     """
     src = Sources(spark, source_dir)
     build = Build(src)
-    scope = X.transcript_scope(src, build.company).persist(StorageLevel.MEMORY_AND_DISK)
+    scope = X.transcript_scope(src, build.company).persist(StorageLevel.DISK_ONLY)
     persons = src.transcript_person.select(
         F.col("transcriptcomponentid").alias("c_transcriptcomponentid"),
-        "transcriptpersonname", "speakertypename").persist(StorageLevel.MEMORY_AND_DISK)
+        "transcriptpersonname", "speakertypename").persist(StorageLevel.DISK_ONLY)
     comps = read_stream(spark, component_path, "transcript_component", max_files_per_trigger).select(
         "transcriptid", F.col("componentorder").alias("c_componentorder"),
         F.col("transcriptcomponentid").alias("c_transcriptcomponentid"),
@@ -162,12 +162,12 @@ def stream_participant_upsert(spark: SparkSession, source_dir: str, person_path:
     """
     static = Sources(spark, source_dir)
     company = Build(static).company
-    scope = X.transcript_scope(static, company).persist(StorageLevel.MEMORY_AND_DISK)
+    scope = X.transcript_scope(static, company).persist(StorageLevel.DISK_ONLY)
     comp_ids = static.transcript_component.select("transcriptcomponentid", "transcriptid")
     stored = static.stored_participant
 
     def handle(batch: DataFrame, bid: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.persist(StorageLevel.DISK_ONLY)
         _write_batch(batch, f"{out_dir}/persons", bid)
         seen = _read_batches(spark, f"{out_dir}/persons", bid).drop("batch_id")
         touched = (batch.select("transcriptcomponentid").distinct()
