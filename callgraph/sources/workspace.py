@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -70,3 +71,23 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file only if it does not exist yet; say whether this call
+    made it. Of several writers one succeeds, so the file can name the finished
+    attempt that counts."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        return False
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as error:
+        if fs.exists(p):
+            return False
+        raise error
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
