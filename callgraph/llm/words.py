@@ -17,14 +17,17 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 19
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint64)
+_LOWER = np.arange(1, 257, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
-_LOWER = _LOWER + np.uint64(1)
-_LOWER[_SPACE] = 0
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 #: One odd multiplier per place in an n-gram.
 _PLACES = np.array([pow(0xD6E8FEB86659FD93, i + 1, 1 << 64) for i in range(16)], dtype=np.uint64)
+#: For each byte, whether it ends words and what it adds to a word's hash.
+BY_SPACE = _SPACE, np.where(_SPACE, np.uint64(0), _LOWER)
+_OTHER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: The same with ASCII punctuation between words too.
+BY_PUNCTUATION = _OTHER, np.where(_OTHER, np.uint64(0), _LOWER)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -62,12 +65,14 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                alphabet: tuple[np.ndarray, np.ndarray] = BY_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of a block; the second array says where each text's
     words begin (one entry more than there are texts)."""
+    between, letters = alphabet
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    is_word = ~_SPACE[data]
+    is_word = ~between[data]
     begins = is_word.copy()
     begins[1:] &= ~is_word[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
@@ -77,7 +82,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
     power, inverse = _power_tables(len(data))
-    values = _LOWER[data]
+    values = letters[data]
     values *= power[:len(data)]
     return mix(np.add.reduceat(values, starts) * inverse[starts]), bounds
 
