@@ -12,12 +12,15 @@ group or brings one group into one task:
 3. In each tile, nodes outside the largest known group are compared with one
    member of that group. A group of n near copies thus costs n comparisons a
    round. Rounds go on while at least a tenth of the comparisons link.
-4. What is then still unconnected inside a tile is compared pair by pair, in
-   bands of similar set size.
-
-A comparison first bounds the overlap by the bitmaps: sets that differ in d
-bits differ in at least d shingles. Only pairs that pass fetch their texts for
-the exact intersection of the sorted hash arrays.
+4. Nodes whose tiles still hold several groups meet again in tiles of those that
+   share one of their rarest shingles. Sets that reach the threshold always share
+   one of their rarest fifth, while a passage that many texts quote is rare in
+   none of them. These tiles have at most ``TILE`` nodes a side. Inside one, each
+   node is held against the band of nodes whose set size allows a link.
+
+Comparisons bound the overlap by the bitmaps: sets that differ in d bits differ
+in at least d shingles. Only pairs that pass fetch their texts for the exact
+intersection of the sorted hash arrays.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgraph.llm.components import components
@@ -37,6 +40,8 @@ from callgraph.llm.words import mix, shingle_sets, text_blocks
 
 MISS = 1e-12
 BITMAP_BITS = 1024
+COMMON = 1 << 17
+TILE = 1000
 
 
 def _minimum_hashes(row: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -157,7 +162,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             labels = components(links)
         if 10 * n_found <= n_pairs:
             break
-    rest = saved(_rest_pairs(_with_component(tiles, labels), percent)
+    placed = _with_component(tiles, labels)
+    unsettled = placed.join(_largest_groups(placed, 0), "key", "left_semi").select("node").distinct()
+    rare = saved(_rarest_shingles(texts.join(unsettled, "node"), words, percent), "rare-shingles")
+    rest = saved(_possible_pairs(_with_component(rare, labels), nodes, percent)
                  .join(tested, ["a", "b"], "left_anti"), "pairs")
     found = _linked_pairs(rest, nodes, texts, words, percent)
     labels = components(saved(links.union(found), "links"))
@@ -168,6 +176,47 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
                     F.coalesce("component", "id").alias("component_id")))
 
 
+def _rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Of each set, the rarest shingles, as many as it may have beyond the overlap
+    that a link needs: ``node``, ``n_shingles``, ``key``.
+
+    The order is by frequency, then by hash. Frequencies come from counts inside
+    each batch of texts, which find whatever many texts share; the ``COMMON``
+    most frequent shingles are enough. They decide only the order, which must be
+    the same for all sets but may be any: no link depends on them.
+    """
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row for _, data, offsets in text_blocks(batch.column(0))
+                    for row in shingle_sets(data, offsets, words)]
+            shingles, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *rows]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[n > 1].view(np.int64)), pa.array(n[n > 1])],
+                                             ["shingle", "n"])
+
+    counted = (texts.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle")
+               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON).collect())
+    common = np.array([r["shingle"] for r in counted], np.int64).view(np.uint64)
+    often = np.array([r["n"] for r in counted], np.int64)[np.argsort(common)]
+    common = np.sort(common)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, sizes = [], []
+            for _, data, offsets in text_blocks(batch.column(1)):
+                for row in shingle_sets(data, offsets, words):
+                    sizes.append(len(row))
+                    enough = len(row) - -(-percent * len(row) // 100) + 1
+                    if len(common):
+                        at = np.minimum(np.searchsorted(common, row), len(common) - 1)
+                        row = row[np.argsort(np.where(common[at] == row, often[at], 0), kind="stable")]
+                    kept.append(row[:enough].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), _lists(kept)],
+                                             ["node", "n_shingles", "keys"])
+
+    return (texts.select("node", "text").mapInArrow(rarest, "node long, n_shingles long, keys array<long>")
+            .select("node", "n_shingles", F.explode("keys").alias("key")))
+
+
 def _links_of_repeated_ids(members: DataFrame) -> DataFrame:
     """An id with several texts belongs to several classes: link their nodes."""
     several = (members.groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("high"))
@@ -187,9 +236,11 @@ def _largest_groups(placed: DataFrame, turn: int) -> DataFrame:
     groups = (placed.groupBy("key", "component")
               .agg(F.count(F.lit(1)).alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("member")))
     return (groups.groupBy("key")
-            .agg(F.max(F.struct("n", -F.col("component"), "member")).alias("top"), F.count(F.lit(1)).alias("groups"))
+            .agg(F.max(F.struct("n", (-F.col("component")).alias("group"), "member")).alias("top"),
+                 F.count(F.lit(1)).alias("groups"), F.sum("n").alias("nodes"))
             .where("groups > 1")
-            .select("key", (-F.col("top.col2")).alias("largest"), "top.member"))
+            .select("key", (-F.col("top.group")).alias("largest"), "top.member", "nodes",
+                    (F.col("nodes") - F.col("top.n")).alias("outside")))
 
 
 def _star_pairs(placed: DataFrame, tested: DataFrame, turn: int) -> DataFrame:
@@ -204,18 +255,68 @@ def _star_pairs(placed: DataFrame, tested: DataFrame, turn: int) -> DataFrame:
             .select("best.a", "best.b").distinct())
 
 
-def _rest_pairs(placed: DataFrame, percent: int) -> DataFrame:
-    """All pairs of one tile whose components differ and whose sizes allow a
-    link. Nodes of the tile's largest component are not paired among themselves,
-    and only neighbouring bands of size meet."""
-    band = F.floor(F.log("n_shingles") / math.log(100 / percent))
-    outside = (placed.join(_largest_groups(placed, 0), "key").where("component <> largest")
-               .select("key", F.explode(F.array(band - 1, band, band + 1)).alias("band"),
-                       F.col("node").alias("x"), F.col("n_shingles").alias("n_x"), F.col("component").alias("in_x")))
-    return (outside.join(placed.withColumn("band", band), ["key", "band"])
-            .where("in_x <> component")
-            .where(100 * F.least("n_x", "n_shingles") >= percent * F.greatest("n_x", "n_shingles"))
-            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
+def _possible_pairs(placed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one tile whose components differ and whose sizes and bitmaps
+    allow a link. One side holds the nodes outside the tile's largest component,
+    the other all of them; a large tile is cut into blocks on both sides."""
+    rows = (placed.join(_largest_groups(placed, 0), "key").join(nodes.select("node", "bitmap"), "node")
+            .withColumn("draw", F.xxhash64("node")))
+    across, down = (F.ceil(F.col(c) / TILE) for c in ("nodes", "outside"))
+
+    def side(rows: DataFrame, own: Column, other: Column, left: bool) -> DataFrame:
+        return rows.select("key", F.pmod("draw", own).alias("own"), F.explode(F.sequence(F.lit(0), other - 1)).alias("other"),
+                           "node", "n_shingles", "component", "bitmap").select(
+            "key", F.col("own" if left else "other").alias("row"), F.col("other" if left else "own").alias("column"),
+            F.lit(left).alias("left"), "node", "n_shingles", "component", "bitmap")
+
+    tile = ["key", "row", "column"]
+    return (side(rows.where("component <> largest"), down, across, True).union(side(rows, across, down, False))
+            .repartition(*tile).sortWithinPartitions(*tile).mapInArrow(_bitmap_filter(percent), "a long, b long")
+            .distinct())
+
+
+def _bitmap_filter(percent: int):
+    def compare(rows: pa.Table) -> Iterator[np.ndarray]:
+        """Possible pairs of the tiles in ``rows``, which holds whole tiles."""
+        left, node, size, component = (rows.column(c).to_numpy() for c in ("left", "node", "n_shingles", "component"))
+        bits = rows.column("bitmap").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+        for a, b in zip(*_tile_bounds(rows)):
+            others = np.flatnonzero(~left[a:b]) + a
+            others = others[np.argsort(size[others], kind="stable")]
+            sizes = size[others]
+            for i in np.flatnonzero(left[a:b]) + a:
+                near = others[np.searchsorted(100 * sizes, percent * size[i]):
+                              np.searchsorted(percent * sizes, 100 * size[i], "right")]
+                near = near[component[near] != component[i]]
+                both = size[near] + size[i]
+                differing = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64)
+                near = node[near[(100 + percent) * (both - differing) >= 2 * percent * both]]
+                yield np.stack([np.minimum(near, node[i]), np.maximum(near, node[i])])
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest else rows
+            last = int(_tile_bounds(rows)[0][-1])
+            rest = rows.slice(last)
+            yield from _pair_batch(compare(rows.slice(0, last)) if last else [])
+        if rest:
+            yield from _pair_batch(compare(rest))
+
+    return possible
+
+
+def _tile_bounds(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """First rows of the tiles, and the rows after their last."""
+    tile = [rows.column(c).to_numpy() for c in ("key", "row", "column")]
+    starts = np.append(0, np.flatnonzero(np.any([c[1:] != c[:-1] for c in tile], axis=0)) + 1)
+    return starts, np.append(starts[1:], len(tile[0]))
+
+
+def _pair_batch(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
+    yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
