@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from callgraph.llm.tables import read_table
 from callgraph.llm.words import BY_PUNCTUATION, ngram_hashes, text_blocks, word_hashes
@@ -34,7 +35,7 @@ BLOCK_CHARS = 4_000_000
 @dataclass
 class Items:
     """Test items as word hashes, and where each of their n-grams occurs."""
-    ids: list
+    ids: pa.Array
     words: np.ndarray
     bounds: np.ndarray
     grams: np.ndarray  # distinct, sorted
@@ -43,7 +44,7 @@ class Items:
     gram_place: np.ndarray
 
     @classmethod
-    def of(cls, ids: list, texts: list[str]) -> Items:
+    def of(cls, ids: pa.Array, texts: list[str]) -> Items:
         parts, sizes = [np.zeros(0, np.uint64)], [0]
         for _, data, offsets in text_blocks(pa.array(texts, pa.string())):
             words, bounds = word_hashes(data, offsets, BY_PUNCTUATION)
@@ -175,7 +176,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         some = tests.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).orderBy("item", "text").collect()
-        items = Items.of([r["item"] for r in some], [r["text"] for r in some])
+        items = Items.of(pa.array([r["item"] for r in some], to_arrow_type(tests.schema["item"].dataType)),
+                         [r["text"] for r in some])
         if len(items.grams):
             found = found.union(rows.mapInArrow(_matcher(items.rarest(_counts(rows, items)), threshold), schema))
     return found.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "score", "near_word")
@@ -210,12 +212,12 @@ def _matcher(items: Items, threshold: float):
                 words, bounds = word_hashes(data, offsets, BY_PUNCTUATION)
                 places, grams = finder.find(words, bounds)
                 if len(places):
-                    hits += [(row + doc, items.ids[item], score, start) for (doc, item), (score, start)
+                    hits += [(row + doc, item, score, start) for (doc, item), (score, start)
                              in _align(items, words, bounds, places, grams).items() if score >= threshold]
             if hits:
                 at, found, scores, starts = zip(*hits)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(at)), pa.array(found), pa.array(scores), pa.array(starts)],
+                    [batch.column(0).take(pa.array(at)), items.ids.take(pa.array(found)), pa.array(scores), pa.array(starts)],
                     ["id", "item", "score", "near_word"])
 
     return match

@@ -16,7 +16,8 @@ def drop_boilerplate_lines(pages: DataFrame, host_column: str = "source", id_col
     Lines compare without surrounding white space; blank lines stay. Pages with
     the same text count once, on either side of the ratio: a much copied page
     doesn't turn its own lines into boilerplate. A null host is a host of its
-    own, a null text stays null, and repeated rows are treated alike. Only line
+    own, a null text stays null, and repeated rows are treated alike. A column
+    ``dropped_lines`` of ``pages`` is replaced. Only line
     hashes are grouped and joined; a host's pages never meet in one task.
     """
     host, page = F.xxhash64(host_column), F.xxhash64(text_column)
@@ -32,19 +33,19 @@ def drop_boilerplate_lines(pages: DataFrame, host_column: str = "source", id_col
     common = (each.select(*site, "line", "page").distinct().groupBy(*site, "line")
               .agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
               .join(sizes, site).where(F.col("pages") > ratio * F.col("site_pages")).select(*site, "line"))
-    marked = (each.join(common, [*site, "line"]).groupBy(*site, F.col("id").alias("marked_id"))
-              .agg(F.collect_set("line").alias("boilerplate"))
-              .select(F.col("no_host").alias("marked_no_host"), F.col("host").alias("marked_host"),
-                      "marked_id", "boilerplate"))
-    joined = pages.join(marked, F.col(id_column).eqNullSafe(F.col("marked_id")) & (host == F.col("marked_host"))
-                        & (F.col(host_column).isNull() == F.col("marked_no_host")), "left")
+    marked = (each.join(common, [*site, "line"]).groupBy(*site, F.col("id").alias("__id"))
+              .agg(F.collect_set("line").alias("__boilerplate"))
+              .select(F.col("no_host").alias("__no_host"), F.col("host").alias("__host"),
+                      "__id", "__boilerplate"))
+    joined = pages.join(marked, F.col(id_column).eqNullSafe(F.col("__id")) & (host == F.col("__host"))
+                        & (F.col(host_column).isNull() == F.col("__no_host")), "left")
     split = F.split(text_column, "\n")
-    kept = F.filter(split, lambda line: ~F.array_contains("boilerplate", F.xxhash64(F.trim(line)))
+    kept = F.filter(split, lambda line: ~F.array_contains("__boilerplate", F.xxhash64(F.trim(line)))
                     | (F.trim(line) == ""))
-    has = F.col("boilerplate").isNotNull()
+    has = F.col("__boilerplate").isNotNull()
     return joined.select(
         *[F.when(has, F.array_join(kept, "\n")).otherwise(F.col(text_column)).alias(c)
-          if c == text_column else pages[c] for c in pages.columns],
+          if c == text_column else pages[c] for c in pages.columns if c != "dropped_lines"],
         F.when(has, F.size(split) - F.size(kept)).otherwise(0).alias("dropped_lines"))
 
 

@@ -93,14 +93,16 @@ def mixed_documents(docs: DataFrame, weight: Column, text_column: str = "text",
                     id_column: str = "doc_id", **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its
     ``repetition`` (from 1). A document taken in part ends after the last word
-    taken. Rows that repeat an id are each taken as often as the most taken one."""
+    taken. Rows that repeat an id are each taken as often as the most taken one.
+    A column ``repetition`` of ``docs`` is replaced."""
     mix = (mix_sources(docs, weight, id_column=id_column, text_column=text_column, **options)
-           .where("taken > 0").groupBy(F.col(id_column).alias("mixed_id"))
-           .agg(F.max("size").alias("size"), F.max("taken").alias("taken")))
-    copies = (docs.join(mix, F.col(id_column).eqNullSafe(F.col("mixed_id")))
-              .withColumn("repetition", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size"))))))
-    left = F.col("taken") - (F.col("repetition") - 1) * F.col("size")
+           .where("taken > 0").groupBy(F.col(id_column).alias("__id"))
+           .agg(F.max("size").alias("__size"), F.max("taken").alias("__taken")))
+    copies = (docs.join(mix, F.col(id_column).eqNullSafe(F.col("__id")))
+              .withColumn("__turn", F.explode(F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size"))))))
+    left = F.col("__taken") - (F.col("__turn") - 1) * F.col("__size")
     words = F.regexp_extract_all(text_column, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     cut = F.array_join(F.slice(words, F.lit(1), left.cast("int")), "")
-    return copies.select(*[F.when(left < F.col("size"), cut).otherwise(F.col(c)).alias(c) if c == text_column
-                           else docs[c] for c in docs.columns], F.col("repetition").cast("int").alias("repetition"))
+    return copies.select(*[F.when(left < F.col("__size"), cut).otherwise(F.col(c)).alias(c) if c == text_column
+                           else docs[c] for c in docs.columns if c != "repetition"],
+                         F.col("__turn").cast("int").alias("repetition"))
