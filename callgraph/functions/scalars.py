@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # A time of day is usable only when it is exactly HH:mm:ss with a valid hour,
 # minute and second.
-TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _c(c: str | Column) -> Column:

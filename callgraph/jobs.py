@@ -9,8 +9,8 @@ library functions they call take explicit folders for production use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from callgraph.operators.merge import merge_set
 from callgraph.plans import analytics as A
 from callgraph.plans import loads as LD
 from callgraph.plans import masters as M
@@ -23,7 +23,7 @@ from callgraph.plans.build import Build
 from callgraph.streaming import jobs as S
 from callgraph.sources.graph_store import GraphStore
 from callgraph.sources.tables import Sources
-from callgraph.sources.workspace import fresh_dir, write_text
+from callgraph.sources.workspace import fresh_dir, saved, write_text
 
 
 def _build(spark: SparkSession, source_dir: str) -> Build:
@@ -44,7 +44,8 @@ def eligible_companies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def company_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir).company
+    """Build the company master and write it; returns the written table."""
+    return saved(_build(spark, source_dir).company, "company_master")
 
 
 def distinct_calls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,13 +53,17 @@ def distinct_calls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ecc_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir).ecc
+    """Build the call master and write it, with the reports of the calls it
+    skips and of the rows it rejects; returns the written call table."""
+    b = _build(spark, source_dir)
+    saved(M.calls_without_company(b.calls, b.company), "ecc_master-skipped")
+    saved(M.constraint_violations(b.src, b.masters), "ecc_master-violations")
+    return saved(b.ecc, "ecc_master")
 
 
 def calls_without_company(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
-    return (b.calls.join(b.company.select("companyid"), "companyid", "left_anti")
-            .select("companyid", "keydevid", "title"))
+    return M.calls_without_company(b.calls, b.company)
 
 
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +73,9 @@ def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
-    return M.cascade_delete(b.company, b.ecc, b.src.company_info)[1]
+    company, ecc = M.cascade_delete(b.company, b.ecc, b.src.company_info)
+    saved(company, "cascade_delete-company")
+    return saved(ecc, "cascade_delete-ecc")
 
 
 def stale_master_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,12 +171,19 @@ def was_given_at_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def participant_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
-    return G.participant_upsert(b.src.stored_participant, b.participant_nodes)
+    store = GraphStore(spark, fresh_dir(spark, "participant_upsert"))
+    store.write("participant_nodes", b.src.stored_participant)
+    return store.merge("participant_nodes", b.participant_nodes, G.participant_upsert)
 
 
 def strict_create_participants(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
-    return G.strict_create_participants(b.src.stored_participant, b.participant_nodes)
+    store = GraphStore(spark, fresh_dir(spark, "strict_create_participants"))
+    store.write("participant_nodes", b.src.stored_participant)
+    clashes = saved(G.strict_create_participants(store.read("participant_nodes"), b.participant_nodes), "clashes")
+    if clashes.isEmpty():
+        store.merge("participant_nodes", b.participant_nodes, merge_set)
+    return clashes
 
 
 def graph_consistency_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,7 +219,8 @@ def parse_failed_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def retry_failed(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return LD.retry_failed(src, src.failed_company_log, fresh_dir(spark, "retry_failed"))
+    run = fresh_dir(spark, "retry_failed")
+    return LD.retry_failed(src, src.failed_company_log, run, f"{run}/graph")
 
 
 def resume_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,10 +228,23 @@ def resume_load(spark: SparkSession, source_dir: str) -> DataFrame:
     load would have left half-way)."""
     src = Sources(spark, source_dir)
     run = fresh_dir(spark, "resume_load")
-    median = Build(src).company.agg(F.percentile_approx("companyid", 0.5, 1_000_000)).first()[0]
+    median = LD.middle_company(Build(src).company)
     if median is not None:
         write_text(spark, f"{run}/checkpoint", str(median))
-    return LD.resume_load(src, f"{run}/checkpoint", run)
+    return LD.resume_load(src, f"{run}/checkpoint", run, f"{run}/graph")
+
+
+def lasting_graph_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return LD.lasting_graph_load(Sources(spark, source_dir), fresh_dir(spark, "lasting_graph_load"))
+
+
+def load_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return LD.load_worklist(b.company, b.src.failed_company_log, LD.middle_company(b.company))
+
+
+def failed_list_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    return LD.failed_list_round_trip(_build(spark, source_dir), fresh_dir(spark, "failed_list") + "/failed")
 
 
 def full_graph_build(spark: SparkSession, source_dir: str) -> DataFrame:

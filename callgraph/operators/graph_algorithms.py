@@ -10,6 +10,8 @@ whole history. Convergence checks are single-number actions.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(vertices: DataFrame, links: DataFrame, vertex: str, via: str,
-                         max_rounds: int = 1000) -> DataFrame:
+def bipartite_components(vertices: DataFrame, links: DataFrame, vertex: str, via: str) -> DataFrame:
     """Connected components of ``vertices`` (column ``vertex``) joined through
     ``links`` (``via``, ``vertex``): two vertices are connected when they share
     a ``via`` value. Returns ``vertex`` and ``component``, the smallest vertex
@@ -34,7 +35,7 @@ def bipartite_components(vertices: DataFrame, links: DataFrame, vertex: str, via
     """
     links = _cut(links.select(via, vertex).distinct())
     labels = _cut(vertices.select(vertex).distinct().withColumn("component", F.col(vertex)))
-    for _ in range(max_rounds):
+    while True:
         via_min = (links.join(labels, vertex).groupBy(via)
                    .agg(F.min("component").alias("via_component")))
         offered = (links.join(via_min, via).groupBy(vertex)
@@ -53,12 +54,11 @@ def bipartite_components(vertices: DataFrame, links: DataFrame, vertex: str, via
                    .filter(F.col("component") != F.col("old")).limit(1).count())
         labels = nxt
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def bipartite_hops(vertices: DataFrame, links: DataFrame, vertex: str, via: str,
-                   source: DataFrame, max_rounds: int = 1000) -> DataFrame:
+                   source: DataFrame) -> DataFrame:
     """Breadth-first hop distance from ``source`` (one row, column ``vertex``)
     to every vertex reachable through shared ``via`` values. One hop is
     vertex -> via -> vertex. Unreachable vertices are absent."""
@@ -68,7 +68,7 @@ def bipartite_hops(vertices: DataFrame, links: DataFrame, vertex: str, via: str,
                    .withColumn("hops", F.lit(0)))
     frontier = reached.select(vertex)
     seen_via = None
-    for hop in range(1, max_rounds + 1):
+    for hop in itertools.count(1):
         vias = links.join(frontier, vertex, "left_semi").select(via).distinct()
         if seen_via is not None:
             vias = vias.join(seen_via, via, "left_anti")
@@ -85,8 +85,8 @@ def bipartite_hops(vertices: DataFrame, links: DataFrame, vertex: str, via: str,
     return reached.select(vertex, F.col("hops").cast("int"))
 
 
-def undirected_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                        max_rounds: int = 500, check_every: int = 5) -> DataFrame:
+def undirected_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+                        check_every: int = 5) -> DataFrame:
     """PageRank on an undirected graph given as distinct edges (``a``, ``b``)
     between vertex ids (any comparable column type); each edge links both
     ways. Returns ``vertex``, ``rank`` with ranks summing to 1.
@@ -103,18 +103,19 @@ def undirected_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e
     n = degree.count()
     base = (1.0 - damping) / n
     ranks = _cut(degree.select(F.col("src").alias("vertex"), F.lit(1.0 / n).alias("rank")))
-    for i in range(1, max_rounds + 1):
+    for i in itertools.count(1):
         contrib = (out.join(ranks.withColumnRenamed("vertex", "src"), "src")
                    .groupBy(F.col("dst").alias("vertex"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
         nxt = contrib.select("vertex", (F.lit(base) + F.lit(damping) * F.col("s")).alias("rank"))
-        if i % check_every == 0 or i == max_rounds:
-            nxt = _cut(nxt)
+        if i % check_every > 1:
+            ranks = nxt
+            continue
+        # Two rounds in a row are kept, so that comparing them repeats neither.
+        nxt = _cut(nxt)
+        if i % check_every == 1:
             change = (nxt.join(ranks.withColumnRenamed("rank", "old"), "vertex")
                       .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0])
-            ranks = nxt
-            if change is not None and change < tol:
-                break
-        else:
-            ranks = nxt
-    return ranks
+            if change is None or change < tol:
+                return nxt
+        ranks = nxt

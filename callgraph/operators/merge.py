@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgraph.operators.dedup import keep_first
@@ -61,31 +61,3 @@ def strict_create(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -
     if strict_create_conflicts(stored, incoming, keys).limit(1).count() > 0:
         raise ValueError("strict create refused: incoming keys already exist")
     return stored.unionByName(incoming.select(*stored.columns))
-
-
-def assign_surrogate_ids(df: DataFrame, key: str, after: int, name: str = "id",
-                         buckets: int | None = None) -> DataFrame:
-    """Number rows 1, 2, ... by ascending unique ``key`` and add ``after``.
-
-    No unpartitioned window: rows are cut into key ranges at approximate
-    quantiles, each range is counted (a tiny result), the running offsets are
-    computed from those counts, and rows are numbered within their range.
-    """
-    spark = df.sparkSession
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = sorted(set(int(b) for b in df.approxQuantile(key, probs, 0.001))) if probs else []
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + (F.col(key) > F.lit(b)).cast("int")
-    staged = df.withColumn("__bucket", bucket)
-    counts = dict(
-        (r["__bucket"], r["count"]) for r in staged.groupBy("__bucket").count().collect())
-    offsets, running = [], after
-    for i in range(len(bounds) + 1):
-        offsets.append(running)
-        running += counts.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("__bucket") + 1)
-    w = Window.partitionBy("__bucket").orderBy(F.col(key).asc())
-    return (staged.withColumn(name, offset + F.row_number().over(w))
-            .drop("__bucket"))

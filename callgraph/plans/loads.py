@@ -9,6 +9,7 @@ followed by a restart gives the same result as an uninterrupted run.
 
 from __future__ import annotations
 
+import functools
 import uuid
 from dataclasses import dataclass
 
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgraph.operators.merge import merge_set, upsert
+from callgraph.operators.numbering import with_position
 from callgraph.plans import graph as G
 from callgraph.plans import transcripts as X
 from callgraph.plans.build import Build
 from callgraph.plans.masters import COMPANY_COLUMNS, COMPANY_MASTER_SQL, ECC_MASTER_SQL, ECC_SCHEMA
 from callgraph.sources.graph_store import GraphStore, export_sets
 from callgraph.sources.staging import (DIGIT_FROM, DIGIT_TO, STRIP_CLASS, parse_failed_ids,
-                                       read_jsonl, write_failed_ids, write_jsonl)
+                                       read_failed_lines, read_jsonl, write_failed_ids, write_jsonl)
 from callgraph.sources.tables import Sources
 from callgraph.sources.workspace import read_text, write_text
 
@@ -145,37 +147,94 @@ def companies_after(company: DataFrame, companyid: int) -> DataFrame:
             .select("companyid", "companyname", "country", "industry").orderBy("companyid"))
 
 
+def middle_company(company: DataFrame) -> int | None:
+    """The id half-way through the master, where a stopped load would resume."""
+    return company.agg(F.percentile_approx("companyid", 0.5, 1_000_000)).first()[0]
+
+
+def load_worklist(company: DataFrame, failed_lines: DataFrame, after: int | None) -> DataFrame:
+    """The companies of the next load in order: pass ``retry`` for those in the
+    failed list, pass ``resume`` for those after the checkpoint (all without one)."""
+    columns = ["companyid", "companyname", "country", "industry"]
+    retry = company.join(parse_failed_ids(failed_lines), "companyid", "left_semi").select(*columns)
+    resume = company.select(*columns) if after is None else companies_after(company, after)
+    parts = [with_position(part, ["companyid"]).select(
+        F.lit(name).alias("pass"), (F.col("position") + 1).alias("position"), *columns)
+        for name, part in (("retry", retry), ("resume", resume))]
+    return parts[0].unionByName(parts[1])
+
+
+def failed_list_round_trip(build: Build, path: str) -> DataFrame:
+    """Write the failed list of the load status and read it back as company ids."""
+    company_load_status(build, path)
+    return parse_failed_ids(read_failed_lines(build.src.spark, path))
+
+
+def lasting_graph_load(src: Sources, run_dir: str) -> DataFrame:
+    """Load the transcript graph in three runs into one stored graph: companies
+    up to the middle one, those after it, then the failed list. Returns, per run
+    and set, the rows ``added``, those ``changed`` and the size after the run."""
+    company = Build(src).company
+    middle = middle_company(company) or 0
+    runs = [company.filter(F.col("companyid") <= middle), companies_after(company, middle),
+            retry_companies(src, src.failed_company_log)]
+    store = GraphStore(src.spark, f"{run_dir}/graph")
+    store.write("participant_nodes", src.stored_participant)
+    names, report = G.TRANSCRIPT_NODE_SETS + G.TRANSCRIPT_EDGE_SETS, []
+    for number, companies in enumerate(runs, 1):
+        before = {name: store.read(name) for name in names}
+        build = Build(src, company_ids=companies.select("companyid"))
+        load_transcript_graph(stage_statements(build, f"{run_dir}/stage-{number}"), build.ecc,
+                              src.stored_participant, store)
+        report += [changes_of_set(before[name], store.read(name), G.NODE_KEYS.get(name, ["src", "dst"]))
+                   .select(F.lit(number).alias("run"), F.lit(name).alias("set"), "added", "changed", "rows")
+                   for name in names]
+    return functools.reduce(DataFrame.unionByName, report)
+
+
+def changes_of_set(before: DataFrame | None, after: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: how many rows of a graph set are new, and how many kept ones
+    have another property than before."""
+    old = (before if before is not None else after.limit(0)).select(
+        *keys, F.struct(*after.columns).alias("old"))
+    new = after.select(*keys, F.struct(*after.columns).alias("new"))
+    count = lambda test: F.count_if(test).cast("bigint")
+    return new.join(old, keys, "left").agg(
+        count(F.col("old").isNull()).alias("added"),
+        count(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
+        F.count(F.lit(1)).alias("rows"))
+
+
 def retry_companies(src: Sources, failed_lines: DataFrame) -> DataFrame:
     """Master companies named in a failed-company list, each once; malformed
     lines and unknown ids produce nothing."""
     return parse_failed_ids(failed_lines).select("companyid").distinct()
 
 
-def retry_failed(src: Sources, failed_lines: DataFrame, run_dir: str) -> DataFrame:
-    """Reload statements and graph for the listed companies. Companies that
-    fail again go to a new failed list under ``run_dir``."""
+def retry_failed(src: Sources, failed_lines: DataFrame, run_dir: str, graph_dir: str) -> DataFrame:
+    """Reload statements for the listed companies and merge them into the graph
+    in ``graph_dir``. Companies that fail again go to a new failed list under
+    ``run_dir``."""
     build = Build(src, company_ids=retry_companies(src, failed_lines))
     staged = stage_statements(build, f"{run_dir}/stage")
     load_transcript_graph(staged, build.ecc, src.stored_participant,
-                          GraphStore(src.spark, f"{run_dir}/graph"))
+                          GraphStore(src.spark, graph_dir))
     company_load_status(build, f"{run_dir}/failed")
     return staged.statements
 
 
-def resume_load(src: Sources, checkpoint_path: str, run_dir: str) -> DataFrame:
+def resume_load(src: Sources, checkpoint_path: str, run_dir: str, graph_dir: str) -> DataFrame:
     """Load the master companies whose id is above the checkpoint (all when
-    there is none), then record the last completed company as the new
-    checkpoint."""
+    there is none) into the graph in ``graph_dir``, then record the last
+    completed company as the new checkpoint."""
     text = read_text(src.spark, checkpoint_path)
     after = int(text.strip()) if text and text.strip() else None
     build = Build(src)
-    ids = build.company.select("companyid")
-    if after is not None:
-        ids = ids.filter(F.col("companyid") > F.lit(after))
-    build = Build(src, company_ids=ids)
+    ids = build.company if after is None else companies_after(build.company, after)
+    build = Build(src, company_ids=ids.select("companyid"))
     staged = stage_statements(build, f"{run_dir}/stage")
     load_transcript_graph(staged, build.ecc, src.stored_participant,
-                          GraphStore(src.spark, f"{run_dir}/graph"))
+                          GraphStore(src.spark, graph_dir))
     last = build.load_companies.agg(F.max("companyid")).first()[0]
     if last is not None:
         write_text(src.spark, checkpoint_path, str(last))

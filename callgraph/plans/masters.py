@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from callgraph.functions.scalars import (iso_datetime_text, null_safe_differs, utc_instant,
                                          utc_quarter, utc_year)
 from callgraph.operators.dedup import asc, desc, keep_first
-from callgraph.operators.merge import assign_surrogate_ids, insert_if_absent
+from callgraph.operators.merge import insert_if_absent
+from callgraph.operators.numbering import assign_surrogate_ids
 from callgraph.sources.tables import Sources
 
 # Companies qualify through a call strictly after this date; calls and
@@ -259,11 +260,10 @@ FROM chosen WHERE rn = 1
 """
 
 
-def calls_without_company(src: Sources) -> DataFrame:
+def calls_without_company(calls: DataFrame, company: DataFrame) -> DataFrame:
     """Calls on or after the cutoff whose company is null or not in the
     company master; the call load skips them."""
-    company = company_master(src)
-    return (distinct_calls(src).join(company.select("companyid"), "companyid", "left_anti")
+    return (calls.join(company.select("companyid"), "companyid", "left_anti")
             .select("companyid", "keydevid", "title"))
 
 
@@ -336,11 +336,6 @@ def cascade_delete(company: DataFrame, ecc: DataFrame, company_info: DataFrame
             ecc.join(gone, "companyid", "left_anti").select(*ECC_COLUMNS))
 
 
-def cascade_delete_calls(src: Sources) -> DataFrame:
-    m = build_masters(src)
-    return cascade_delete(m.company, m.ecc, src.company_info)[1]
-
-
 CASCADE_DELETE_SQL = f"""
 WITH company_master AS ({COMPANY_MASTER_SQL}), ecc AS ({ECC_MASTER_SQL}),
 gone AS (SELECT companyid FROM company_master

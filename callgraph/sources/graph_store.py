@@ -1,20 +1,21 @@
 """A folder of graph node and edge sets, one Parquet dataset per set.
 
-Each write of a set goes to a new version folder (``v00001``, ...), because a
-merge reads the current version and overwriting the path a plan reads from
-would delete its own input. The current version is the highest one whose
-write finished (Spark leaves a ``_SUCCESS`` marker only then), so a write
-stopped half-way is never read.
+Each write of a set goes to a new attempt folder, because a merge reads the
+current version and overwriting the path a plan reads from would delete its own
+input. A finished attempt is published as the next version (``v00001``, ...), a
+small file that names it. A write stopped half-way is never read, and the run
+can start again in the same store.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgraph.sources.workspace import child_names, exists
+from callgraph.sources.workspace import child_names, publish, read_text
 
 
 class GraphStore:
@@ -23,26 +24,25 @@ class GraphStore:
         self.root = root.rstrip("/")
 
     def _versions(self, name: str) -> list[int]:
-        out = []
-        for child in child_names(self.spark, f"{self.root}/{name}"):
-            if child.startswith("v") and child[1:].isdigit() and exists(
-                    self.spark, f"{self.root}/{name}/{child}/_SUCCESS"):
-                out.append(int(child[1:]))
-        return sorted(out)
+        return sorted(int(child[1:]) for child in child_names(self.spark, f"{self.root}/{name}")
+                      if child.startswith("v") and child[1:].isdigit())
 
     def read(self, name: str) -> DataFrame | None:
         versions = self._versions(name)
         if not versions:
             return None
-        return self.spark.read.parquet(f"{self.root}/{name}/v{versions[-1]:05d}")
+        attempt = read_text(self.spark, f"{self.root}/{name}/v{versions[-1]:05d}")
+        return self.spark.read.parquet(f"{self.root}/{name}/{attempt}")
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it as read back."""
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
-        path = f"{self.root}/{name}/v{nxt:05d}"
-        df.write.mode("error").parquet(path)
-        return self.spark.read.parquet(path)
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        df.write.mode("error").parquet(f"{self.root}/{name}/{attempt}")
+        if not publish(self.spark, f"{self.root}/{name}/v{nxt:05d}", attempt):
+            raise RuntimeError(f"another run has written {name} to {self.root} at the same time")
+        return self.spark.read.parquet(f"{self.root}/{name}/{attempt}")
 
     def merge(self, name: str, incoming: DataFrame,
               policy: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:

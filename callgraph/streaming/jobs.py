@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgraph.operators.dedup import desc, keep_first
-from callgraph.operators.merge import assign_surrogate_ids
+from callgraph.operators.numbering import assign_surrogate_ids
 from callgraph.plans import graph as G
 from callgraph.plans import masters as M
 from callgraph.plans import transcripts as X
 from callgraph.plans.build import Build
 from callgraph.plans.masters import CUTOFF, ECC_COLUMNS
 from callgraph.sources.tables import SOURCE_SCHEMAS, Sources
-from callgraph.sources.workspace import exists
+from callgraph.sources.workspace import child_names, exists
 
 
 def table_glob(source_dir: str, name: str) -> str:
@@ -67,12 +67,11 @@ def _read_batches(spark: SparkSession, path: str, upto: int | None = None) -> Da
 
 
 def _latest_version(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
-    """Rows of the highest batch id written under ``path`` (at most ``upto``)."""
-    df = _read_batches(spark, path, upto)
-    if df is None:
-        return None
-    last = df.agg(F.max("batch_id")).first()[0]
-    return None if last is None else df.filter(F.col("batch_id") == last).drop("batch_id")
+    """The output of the last batch written under ``path`` (at most ``upto``),
+    also when it has no rows."""
+    batches = [int(name.partition("=")[2]) for name in child_names(spark, path) if name.startswith("batch_id=")]
+    done = [b for b in batches if (upto is None or b <= upto) and exists(spark, f"{path}/batch_id={b}/_SUCCESS")]
+    return spark.read.parquet(f"{path}/batch_id={max(done)}").drop("batch_id") if done else None
 
 
 # Distinct calls per calendar quarter.
@@ -203,8 +202,9 @@ def stream_ecc_append(spark: SparkSession, source_dir: str, detail_path: str, ou
     master and other tables are static.
 
     Each batch recomputes only the calls it touches from all records seen so
-    far: new calls get ids after the largest id in use, a call whose winning
-    record changes keeps its id, and a call with no valid record left leaves.
+    far: new calls get ids after the largest one ever given, a call keeps its id
+    when its winning record changes, and a call with no valid record left leaves.
+    If it comes back, it gets its old id again.
     """
     static = Sources(spark, source_dir)
     company = Build(static).company
@@ -222,11 +222,13 @@ def stream_ecc_append(spark: SparkSession, source_dir: str, detail_path: str, ou
         previous = _latest_version(spark, f"{out_dir}/ecc", bid - 1)
         if previous is None:
             previous = spark.createDataFrame([], M.ECC_SCHEMA)
-        kept_ids = previous.select("keydevid", "id")
-        with_ids = winners.join(kept_ids, "keydevid", "left")
-        top = previous.agg(F.max("id")).first()[0] or 0
+        given = _read_batches(spark, f"{out_dir}/ids", bid - 1)
+        given = (previous if given is None else given).select("keydevid", "id")
+        with_ids = winners.join(given, "keydevid", "left")
+        top = given.agg(F.max("id")).first()[0] or 0
         new = assign_surrogate_ids(with_ids.filter(F.col("id").isNull()).drop("id"), "keydevid",
                                    after=int(top))
+        _write_batch(new.select("keydevid", "id"), f"{out_dir}/ids", bid)
         replaced = with_ids.filter(F.col("id").isNotNull()).unionByName(new.select(*with_ids.columns))
         current = (previous.join(touched, "keydevid", "left_anti").select(*ECC_COLUMNS)
                    .unionByName(replaced.select(*ECC_COLUMNS)))

@@ -130,3 +130,14 @@ def test_approximate_queries_stay_within_bounds(spark):
             target = int(np.ceil(q * len(xs)))
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(xs))
+
+
+def test_every_statement_with_words_has_a_topic(spark):
+    # Made-up statements about two subjects, and some without words.
+    texts = ["margin revenue profit margin"] * 6 + ["rocket engine launch rocket"] * 5 + ["", None, "?"]
+    nodes = spark.createDataFrame([*enumerate(texts)], "c_transcriptcomponentid long, text string")
+    given = nodes.select(F.col("c_transcriptcomponentid").alias("src"), F.lit(1).cast("long").alias("dst"))
+    calls = spark.createDataFrame([(1, 9, 2020)], "keydevid long, companyid long, year int")
+    found = T.statement_topic_clusters(nodes, given, calls, topics=2).collect()
+    assert sum(r.statements for r in found) == 11
+    assert {t for r in found for t in r.top_terms} == {"margin", "revenue", "profit", "rocket", "engine", "launch"}

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from callgraph.functions.scalars import coerce_id
-from callgraph.operators.merge import assign_surrogate_ids, insert_if_absent, strict_create
+from callgraph.operators.merge import insert_if_absent, strict_create
+from callgraph.operators.numbering import assign_surrogate_ids
 from callgraph.plans import graph as G
 from callgraph.plans import masters as M
 from callgraph.plans import transcripts as X
@@ -72,7 +73,7 @@ def test_cutoff_is_strict_for_companies_and_inclusive_for_calls(spark, tmp_path)
     src = make_sources(spark, tmp_path, **tables)
     company = M.company_master(src)
     assert sorted(r.companyid for r in company.collect()) == [2]
-    missing = M.calls_without_company(src).collect()
+    missing = M.calls_without_company(M.distinct_calls(src), company).collect()
     assert [(r.companyid, r.keydevid) for r in missing] == [(1, 7)]
     ecc = M.load_ecc_master(None, M.distinct_calls(src), company)
     assert sorted(r.keydevid for r in ecc.collect()) == [8, 9]
@@ -212,9 +213,14 @@ def test_cascade_delete_removes_calls_and_is_idempotent(spark):
 
 def test_surrogate_ids_are_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("k")).repartition(7)
-    out = assign_surrogate_ids(df, "k", after=100, buckets=5)
-    rows = sorted((r.k, r.id) for r in out.collect())
-    assert [i for _, i in rows] == list(range(101, 5101))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    for n in (partitions, "2000"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            rows = sorted((r.k, r.id) for r in assign_surrogate_ids(df, "k", after=100).collect())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        assert [i for _, i in rows] == list(range(101, 5101))
 
 
 def test_insert_if_absent_keeps_stored(spark):

@@ -90,7 +90,7 @@ def test_resume_after_checkpoint_completes_a_full_load(spark, tmp_path):
     part1 = rows(first.statements)
     ckpt = str(tmp_path / "checkpoint")
     write_text(spark, ckpt, str(c))
-    part2 = rows(LD.resume_load(src, ckpt, str(tmp_path / "run")))
+    part2 = rows(LD.resume_load(src, ckpt, str(tmp_path / "run"), str(tmp_path / "graph")))
     assert sorted(part1 + part2, key=repr) == sorted(full, key=repr)
     assert spark.read.text(ckpt).collect()[0].value == str(ids[-1])
 
@@ -101,7 +101,7 @@ def test_retry_loads_listed_master_companies_once(spark, tmp_path):
     # Made-up failed list: a master company twice, one padded, an unknown id and junk.
     lines = spark.createDataFrame([(str(ids[0]),), (f" {ids[0]} ",), ("999999999",), ("abc",)],
                                   "line STRING")
-    got = LD.retry_failed(src, lines, str(tmp_path / "retry"))
+    got = LD.retry_failed(src, lines, str(tmp_path / "retry"), str(tmp_path / "graph"))
     assert {r.companyid for r in got.collect()} <= {ids[0]}
     want = rows(Build(src).statements.filter(F.col("companyid") == ids[0]))
     assert rows(got) == want
@@ -158,3 +158,24 @@ def test_export_sends_batches_to_a_callback(spark, tmp_path):
     sizes = [int(open(os.path.join(sink, f)).read()) for f in os.listdir(sink)]
     assert sum(sizes) == 2500 and max(sizes) <= 400
     assert (report.rows, report.batches, report.max_rows) == (2500, len(sizes), max(sizes))
+
+
+def test_a_stopped_write_leaves_the_store_usable(spark, tmp_path):
+    store = GraphStore(spark, str(tmp_path / "graph"))
+    first = spark.range(3)
+    store.write("nodes", first)
+    # What a write that stopped half-way leaves behind.
+    first.write.parquet(f"{store.root}/nodes/attempt-stopped")
+    store.merge("nodes", spark.range(2, 5), lambda old, new: old.union(new).distinct())
+    assert sorted(r.id for r in store.read("nodes").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_three_runs_into_one_graph(spark):
+    from callgraph import jobs
+    source = source_dir("sf0.001")
+    runs = {(r.run, r["set"]): r for r in jobs.lasting_graph_load(spark, source).collect()}
+    whole = {r["set"]: r.rows for r in jobs.transcript_graph(spark, source).collect()}
+    assert {name: runs[2, name].rows for name in whole} == whole
+    for name in whole:
+        assert runs[1, name].rows + runs[2, name].added == runs[2, name].rows
+        assert runs[3, name].added == 0
