@@ -1,43 +1,9 @@
-"""Small helpers shared by the corpus operators: intermediate tables and row positions."""
+"""Reading the tables of a corpus."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from callgraph.sources.workspace import fresh_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read
-    it back: later steps start from files that outlive any executor."""
-    spark = df.sparkSession
-    path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def with_position(rows: DataFrame, order: list, name: str = "position") -> DataFrame:
-    """Number the rows 0, 1, ... by ``order`` without moving them into one task.
-
-    Rows are dealt out by ranges and sorted inside each range; Spark's row ids
-    then hold the range and the place in it. One count per range (a table as
-    long as the number of partitions) turns places into positions.
-    """
-    ranged = saved(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .withColumn("__id", F.monotonically_increasing_id()), "positions")
-    ranged = (ranged.withColumn("__range", F.shiftright("__id", 33))
-              .withColumn("__place", F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))))
-    counts = sorted(ranged.groupBy("__range").count().collect())
-    starts, total = [], 0
-    for part, n in counts:
-        starts.append((part, total))
-        total += n
-    offsets = rows.sparkSession.createDataFrame(starts, "__range long, __start long")
-    return (ranged.join(F.broadcast(offsets), "__range")
-            .withColumn(name, F.col("__start") + F.col("__place"))
-            .drop("__id", "__range", "__place", "__start"))
