@@ -98,5 +98,5 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     later steps start from files that outlive any executor."""
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
