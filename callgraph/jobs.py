@@ -9,6 +9,7 @@ library functions they call take explicit folders for production use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callgraph.operators.merge import merge_set
 from callgraph.plans import analytics as A
@@ -22,7 +23,7 @@ from callgraph.plans import graph as G
 from callgraph.plans.build import Build
 from callgraph.streaming import jobs as S
 from callgraph.sources.graph_store import GraphStore
-from callgraph.sources.tables import Sources
+from callgraph.sources.tables import Sources, read_raw
 from callgraph.sources.workspace import fresh_dir, saved, write_text
 
 
@@ -284,7 +285,7 @@ def transcript_delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reports.
 def statements_per_speaker_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.statements_per_speaker_type(_build(spark, source_dir).statements)
+    return A.statements_per_speaker_type(_build(spark, source_dir).statement_sizes)
 
 
 def analyst_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,7 +297,7 @@ def company_coanalyst_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def speaker_word_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.speaker_word_share(_build(spark, source_dir).statements)
+    return A.speaker_word_share(_build(spark, source_dir).statement_sizes)
 
 
 def country_industry_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,12 +331,25 @@ def approx_distinct_speakers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_statement_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.approx_statement_length_quantiles(_build(spark, source_dir).statements)
+    return A.approx_statement_length_quantiles(_build(spark, source_dir).statement_sizes)
 
 
 def boilerplate_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
-    return A.boilerplate_statements(b.statement_nodes, b.was_given_at_edges)
+    return A.boilerplate_statements(b.src, b.statement_digests, b.was_given_at_edges)
+
+
+def analyst_to_executive_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return A.analyst_to_executive_moves(b.statement_keys, M.latest_call_rows(b.src))
+
+
+def question_answers(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    kinds = read_raw(spark, source_dir, "transcript_component").select(
+        F.col("transcriptcomponentid").alias("c_transcriptcomponentid"),
+        F.col("transcriptcomponenttypeid").alias("kind"))
+    return A.question_answers(b.src, b.latest_keys, b.ecc, kinds)
 
 
 def revision_changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,21 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callgraph.functions.scalars import (code_points, strip_white_space, utc_instant,
-                                         word_count, words)
+from callgraph.functions.scalars import strip_white_space, utc_instant, words
 from callgraph.functions.scalars import WHITE_SPACE_CLASS
 from callgraph.operators.dedup import asc, desc
 from callgraph.plans.graph import (PARTICIPANT_NODES_SQL, PARTICIPATED_IN_EDGES_SQL,
                                    STATEMENT_NODES_SQL, WAS_GIVEN_AT_EDGES_SQL)
 from callgraph.plans.masters import COMPANY_MASTER_SQL, ECC_MASTER_SQL
 from callgraph.plans.transcripts import (EXTRACT_STATEMENTS_SQL, LATEST_COMPONENTS_SQL,
-                                         PARTICIPATION_PAIRS_SQL, UNIQUE_PARTICIPANTS_SQL)
+                                         PARTICIPATION_PAIRS_SQL, UNIQUE_PARTICIPANTS_SQL,
+                                         with_values)
+from callgraph.sources.tables import Sources
 
 
-def statements_per_speaker_type(statements: DataFrame) -> DataFrame:
-    return statements.groupBy("speakertypename").agg(
+def statements_per_speaker_type(sizes: DataFrame) -> DataFrame:
+    return sizes.groupBy("speakertypename").agg(
         F.count(F.lit(1)).alias("statements"),
-        F.sum(code_points("componenttext")).cast("bigint").alias("chars"),
+        F.sum("chars").cast("bigint").alias("chars"),
         F.count_distinct("companyid").alias("companies"))
 
 
@@ -54,10 +55,10 @@ def company_coanalyst_pairs(participation: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("shared"))
 
 
-def speaker_word_share(statements: DataFrame) -> DataFrame:
-    n = word_count("componenttext")
+def speaker_word_share(sizes: DataFrame) -> DataFrame:
+    n = F.col("words")
     t = F.col("speakertypename")
-    return statements.groupBy("companyid", "keydevid").agg(
+    return sizes.groupBy("companyid", "keydevid").agg(
         F.sum(F.when(t == "Executives", n).otherwise(0)).cast("bigint").alias("exec_words"),
         F.sum(F.when(t == "Analysts", n).otherwise(0)).cast("bigint").alias("analyst_words"),
         F.sum(F.when(t.isin("Executives", "Analysts"), 0).otherwise(n)).cast("bigint")
@@ -139,29 +140,33 @@ def approx_distinct_speakers(statements: DataFrame, rsd: float = 0.01) -> DataFr
         F.approx_count_distinct("c_transcriptpersonid", rsd).cast("bigint").alias("speakers"))
 
 
-def approx_statement_length_quantiles(statements: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_statement_length_quantiles(sizes: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of text length per speaker
     type, from a mergeable quantile sketch (rank error 1/accuracy)."""
-    length = F.length("componenttext")
-    q = F.percentile_approx(length, [0.5, 0.9, 0.99], accuracy)
-    return (statements.filter(F.col("componenttext").isNotNull())
+    q = F.percentile_approx("chars", [0.5, 0.9, 0.99], accuracy)
+    return (sizes.filter(F.col("chars").isNotNull())
             .groupBy("speakertypename").agg(q.alias("q"))
             .select("speakertypename", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99")))
 
 
-def boilerplate_statements(statement_nodes: DataFrame, given_at: DataFrame,
+def boilerplate_statements(src: Sources, digests: DataFrame, given_at: DataFrame,
                            min_calls: int = 10) -> DataFrame:
-    """Texts (trimmed) repeated verbatim across at least ``min_calls`` calls."""
-    texts = (statement_nodes.select("c_transcriptcomponentid",
-                                    strip_white_space("text").alias("text"))
-             .filter(F.col("text").isNotNull() & (F.col("text") != "")))
-    rows = texts.join(given_at.select(F.col("src").alias("c_transcriptcomponentid"),
-                                      F.col("dst").alias("keydevid")), "c_transcriptcomponentid")
-    per = rows.groupBy("text").agg(
+    """Texts (trimmed) repeated verbatim across at least ``min_calls`` calls.
+
+    Statements are counted by the ``digest`` of their text; only the repeated
+    texts themselves are fetched, each from one of its statements.
+    """
+    rows = digests.filter(F.col("digest").isNotNull()).join(
+        given_at.select(F.col("src").alias("c_transcriptcomponentid"),
+                        F.col("dst").alias("keydevid")), "c_transcriptcomponentid")
+    per = (rows.groupBy("digest").agg(
         F.count_distinct("keydevid").alias("calls"),
-        F.count_distinct("c_transcriptcomponentid").alias("statements"))
-    return per.filter(F.col("calls") >= min_calls).select("text", "calls", "statements")
+        F.count_distinct("c_transcriptcomponentid").alias("statements"),
+        F.min("c_transcriptcomponentid").alias("c_transcriptcomponentid"))
+        .filter(F.col("calls") >= min_calls))
+    return with_values(src, per, text=strip_white_space("componenttext")).select(
+        "text", "calls", "statements")
 
 
 def revision_changes(latest_keys: DataFrame) -> DataFrame:
@@ -177,6 +182,61 @@ def revision_changes(latest_keys: DataFrame) -> DataFrame:
                       F.col("stale_positions").cast("bigint"))
 
 
+def analyst_to_executive_moves(statement_keys: DataFrame, call_rows: DataFrame) -> DataFrame:
+    """Speakers first seen as analysts and on a later date as executives, with
+    the first call of each role (on one date, that of the lowest company id)."""
+    dated = (statement_keys
+             .filter(F.col("c_transcriptpersonid").isNotNull()
+                     & F.col("speakertypename").isin("Analysts", "Executives"))
+             .select("companyid", "keydevid", "c_transcriptpersonid", "speakertypename")
+             .join(call_rows.select("companyid", "keydevid",
+                                    F.col("mostimportantdateutc").alias("date")),
+                   ["companyid", "keydevid"]))
+
+    def first(role: str) -> F.Column:
+        return F.min(F.when(F.col("speakertypename") == role, F.struct("date", "companyid")))
+
+    return (dated.groupBy("c_transcriptpersonid")
+            .agg(first("Analysts").alias("analyst"), first("Executives").alias("executive"))
+            .filter(F.col("analyst.date") < F.col("executive.date"))
+            .select("c_transcriptpersonid", F.col("analyst.companyid").alias("analyst_companyid"),
+                    F.col("analyst.date").alias("analyst_date"),
+                    F.col("executive.companyid").alias("executive_companyid"),
+                    F.col("executive.date").alias("executive_date")))
+
+
+QUESTION, ANSWER = 2, 3
+
+
+def question_answers(src: Sources, latest_keys: DataFrame, ecc: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Every question of a loaded call with the answers given before the next
+    one. ``kinds`` holds the type of each component (``c_transcriptcomponentid``,
+    ``kind``).
+
+    Questions and answers find each other by ids and positions, in a window no
+    longer than one call; only their own texts are fetched.
+    """
+    keys = latest_keys.join(ecc.select("companyid", "keydevid"), ["companyid", "keydevid"], "left_semi")
+    kind = F.col("kind")
+    spoken = keys.join(kinds.filter(kind.isin(QUESTION, ANSWER)).distinct(), "c_transcriptcomponentid")
+    so_far = (Window.partitionBy("keydevid").orderBy("c_componentorder")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    asked = F.when(kind == QUESTION, F.col("c_transcriptcomponentid"))
+    turns = (spoken.withColumn("question_id", F.last(asked, ignorenulls=True).over(so_far))
+             .filter(F.col("question_id").isNotNull()))
+    answers = F.array_sort(F.collect_list(F.when(kind == ANSWER, F.struct(
+        "c_componentorder", F.col("c_transcriptcomponentid").alias("id"), F.col("componenttext").alias("text")))))
+    texts = F.array_compact("answers.text")
+    return (with_values(src, turns, componenttext=F.col("componenttext"))
+            .groupBy("keydevid", "question_id")
+            .agg(F.max(F.when(kind == QUESTION, F.col("c_transcriptpersonid"))).alias("asker"),
+                 F.max(F.when(kind == QUESTION, F.col("componenttext"))).alias("question"),
+                 answers.alias("answers"))
+            .select("keydevid", "question_id", "asker", "question",
+                    F.col("answers.id").alias("answer_ids"),
+                    F.when(F.size(texts) > 0, F.array_join(texts, "\n")).alias("answer")))
+
+
 def participant_name_variants(persons: DataFrame) -> DataFrame:
     rows = persons.filter(F.col("transcriptpersonid").isNotNull()
                           & F.col("transcriptpersonname").isNotNull())

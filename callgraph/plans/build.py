@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callgraph.functions.scalars import code_points, strip_white_space, word_count
 from callgraph.plans import graph as G
 from callgraph.plans import masters as M
 from callgraph.plans import transcripts as X
@@ -87,6 +88,19 @@ class Build:
     def statements(self) -> DataFrame:
         return X.with_text(self.src, self.statement_keys)
 
+    @cached_property
+    def statement_sizes(self) -> DataFrame:
+        """Statement rows with the length and word count of their text in its place."""
+        return X.with_values(self.src, self.statement_keys, chars=code_points("componenttext"),
+                             words=word_count("componenttext"))
+
+    @cached_property
+    def statement_digests(self) -> DataFrame:
+        """A strong hash of each statement's trimmed text; none for a blank one."""
+        text = strip_white_space("componenttext")
+        return X.component_values(self.src, self.statement_keys,
+                                  digest=F.when(text != "", F.sha2(text, 256)))
+
     @cached_property
     def participation_rows(self) -> DataFrame:
         return X.participation_rows(self.statement_keys)

@@ -165,16 +165,21 @@ FROM fresh f, top
 """
 
 
+def latest_call_rows(src: Sources) -> DataFrame:
+    """The source row of the latest transcript of each (company, call) dated on
+    or after the cutoff."""
+    rows = src.transcript_detail.filter(F.col("mostimportantdateutc") >= F.lit(CUTOFF))
+    return keep_first(rows, ["companyid", "keydevid"],
+                      [desc("transcriptid"), asc("headline"), asc("mostimportantdateutc"),
+                       asc("mostimportanttimeutc")])
+
+
 def distinct_calls(src: Sources) -> DataFrame:
     """One row per (company, call) dated on or after the cutoff, from the
     latest transcript, with ISO text time, UTC instant, year and quarter."""
-    rows = src.transcript_detail.filter(F.col("mostimportantdateutc") >= F.lit(CUTOFF))
-    first = keep_first(rows, ["companyid", "keydevid"],
-                       [desc("transcriptid"), asc("headline"), asc("mostimportantdateutc"),
-                        asc("mostimportanttimeutc")])
     date, time = F.col("mostimportantdateutc"), F.col("mostimportanttimeutc")
     instant = utc_instant(date, time)
-    return first.select(
+    return latest_call_rows(src).select(
         "companyid", "keydevid", "transcriptid", F.col("headline").alias("title"),
         iso_datetime_text(date, time).alias("datetime_text"),
         instant.alias("datetime_utc"),

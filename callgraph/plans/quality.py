@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from callgraph.sources.tables import SOURCE_SCHEMAS, Sources, check_schema, read_raw
 
@@ -13,7 +14,8 @@ def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per source table: rows and exact repeated rows over all of its columns.
 
     Every table's schema is checked first; a missing column or a wrong type
-    fails before any output.
+    fails before any output. Rows are compared with their long texts replaced
+    by strong hashes, so the texts are not shuffled.
     """
     raws = {}
     for name, declared in SOURCE_SCHEMAS.items():
@@ -22,7 +24,9 @@ def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
         raws[name] = raw
     out = None
     for name, raw in raws.items():
-        per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+        short = [F.when(F.length(f.name) > 64, F.sha2(f.name, 256)).otherwise(F.col(f.name)).alias(f.name)
+                 if f.dataType == StringType() else F.col(f.name) for f in raw.schema]
+        per_row = raw.select(short).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
         one = per_row.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
             F.lit(name).alias("table"), F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
             (F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_rows")).cast("bigint")

@@ -9,7 +9,7 @@ network once instead of once per join and ranking step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgraph.operators.dedup import asc, desc, keep_first
@@ -61,26 +61,36 @@ def latest_component_keys(src: Sources, company: DataFrame) -> DataFrame:
                        asc("transcriptpersonname"), asc("speakertypename")])
 
 
-def component_texts(src: Sources, keys: DataFrame) -> DataFrame:
-    """Text of each component id that ``keys`` uses. Rows sharing a component
-    id are copies, so one text per id is exact.
+def component_values(src: Sources, keys: DataFrame, **values: Column) -> DataFrame:
+    """Named ``values`` of each component id that ``keys`` uses. Rows sharing a
+    component id are copies, so one row per id is exact.
 
-    The text column is shuffled exactly once, by component id: the semi-join
-    with the used ids, the de-duplication and the join back to ``keys`` all
-    share that partitioning.
+    Values are computed where the table is read, so a length or a hash is
+    shuffled in place of the text. That happens exactly once, by component id:
+    the semi-join with the used ids, the de-duplication and the join back to
+    ``keys`` all share that partitioning.
     """
-    texts = (src.transcript_component
-             .select(F.col("transcriptcomponentid").alias("c_transcriptcomponentid"),
-                     "componenttext")
-             .join(keys.select("c_transcriptcomponentid").distinct(), "c_transcriptcomponentid",
-                   "left_semi"))
-    return texts.dropDuplicates(["c_transcriptcomponentid"])
+    rows = (src.transcript_component
+            .select(F.col("transcriptcomponentid").alias("c_transcriptcomponentid"),
+                    *[value.alias(name) for name, value in values.items()])
+            .join(keys.select("c_transcriptcomponentid").distinct(), "c_transcriptcomponentid",
+                  "left_semi"))
+    return rows.dropDuplicates(["c_transcriptcomponentid"])
+
+
+def with_values(src: Sources, keys: DataFrame, **values: Column) -> DataFrame:
+    """Attach ``component_values`` to statement rows."""
+    return keys.join(component_values(src, keys, **values), "c_transcriptcomponentid", "left")
+
+
+def component_texts(src: Sources, keys: DataFrame) -> DataFrame:
+    """Text of each component id that ``keys`` uses."""
+    return component_values(src, keys, componenttext=F.col("componenttext"))
 
 
 def with_text(src: Sources, keys: DataFrame) -> DataFrame:
     """Attach ``componenttext`` to statement rows by component id."""
-    return keys.join(component_texts(src, keys), "c_transcriptcomponentid", "left").select(
-        *STATEMENT_COLUMNS)
+    return with_values(src, keys, componenttext=F.col("componenttext")).select(*STATEMENT_COLUMNS)
 
 
 def extract_statement_keys(latest_keys: DataFrame) -> DataFrame:

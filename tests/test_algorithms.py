@@ -124,7 +124,7 @@ def test_approximate_queries_stay_within_bounds(spark):
     for r in st.filter(F.col("componenttext").isNotNull()).select(
             "speakertypename", F.length("componenttext").alias("n")).collect():
         lengths[r.speakertypename].append(r.n)
-    for r in A.approx_statement_length_quantiles(st).collect():
+    for r in A.approx_statement_length_quantiles(b.statement_sizes).collect():
         xs = sorted(lengths[r.speakertypename])
         for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
             target = int(np.ceil(q * len(xs)))

@@ -42,6 +42,15 @@ def test_statement_text_is_not_read_for_ranking(spark):
     assert "componenttext" not in text
 
 
+@pytest.mark.parametrize("name", ["statements_per_speaker_type", "speaker_word_share",
+                                  "approx_statement_length_quantiles"])
+def test_lengths_are_shuffled_in_place_of_texts(spark, name):
+    df = getattr(jobs, name)(spark, source_dir("sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert joins and not any("componenttext" in line for line in joins)
+
+
 def test_top_one_per_key_limits_before_the_shuffle(spark):
     from callgraph.plans.build import Build
     from callgraph.sources.tables import Sources
