@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     pre-aggregated inside each task, so a hub's links never meet in one place.
     Rounds go on until no label changes.
     """
-    both = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    both = saved(links.select("a", "b").union(links.select("b", "a")), "links")
     labels = saved(both.groupBy(F.col("a").alias("node"))
                    .agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
     while True:

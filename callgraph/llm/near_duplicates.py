@@ -100,9 +100,8 @@ def _overlap_filter(words: int, percent: int):
     return linked
 
 
-def _linked_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
-                  percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets reach the threshold."""
+def _within_bounds(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sizes and bitmaps allow a link."""
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                             F.col("bitmap").alias(f"bits_{name}"))
@@ -110,14 +109,18 @@ def _linked_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: i
     differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, n: total + n)
     sizes = F.col("n_a") + F.col("n_b")
-    possible = (pairs.join(side("a"), "a").join(side("b"), "b")
-                .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                .where((100 + percent) * (sizes - differing) >= 2 * percent * sizes)
-                .select("a", "b").distinct())
-    return (possible.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            .where((100 + percent) * (sizes - differing) >= 2 * percent * sizes)
+            .select("a", "b").distinct())
+
+
+def _linked_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets reach the threshold."""
+    return (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_overlap_filter(words, percent), "a long, b long").distinct())
+            .mapInArrow(_overlap_filter(words, percent), "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -137,27 +140,26 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
                                  "print_b long, bitmap array<long>, keys array<long>"), "shingle-sets")
     filled = sets.where("n_shingles > 0 and id is not null")
     equal = ["print_a", "print_b", "n_shingles"]
-    classes = filled.groupBy(*equal).agg(F.min("id").alias("node"))
-    members = saved(filled.select("id", *equal).join(classes, equal).select("id", "node").distinct(), "members")
-    keyed = (filled.join(members.where("id = node").select("node"), F.col("id") == F.col("node"))
-             .select("node", "n_shingles", F.explode("keys").alias("key")))
+    classes = saved(filled.groupBy(*equal).agg(F.min("id").alias("node"), F.first("bitmap").alias("bitmap"),
+                                               F.first("keys").alias("keys")), "classes")
+    members = saved(filled.select("id", *equal).join(classes.select("node", *equal), equal).select("id", "node"),
+                    "members")
+    keyed = classes.select("node", "n_shingles", F.explode("keys").alias("key"))
     shared = (keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low < high").select("key"))
-    tiles = saved(keyed.join(shared, "key").distinct(), "tiles")
+    tiles = saved(keyed.join(shared, "key"), "tiles")
     involved = tiles.select("node").distinct()
-    nodes = saved(filled.join(involved, F.col("id") == F.col("node"))
-                  .select("node", "n_shingles", "bitmap"), "nodes")
-    texts = saved(docs.join(involved, F.col("id") == F.col("node")).select("node", "text"), "texts")
+    nodes = saved(classes.join(involved, "node", "left_semi").select("node", "n_shingles", "bitmap"), "nodes")
+    texts = saved(docs.withColumnRenamed("id", "node").join(involved, "node", "left_semi"), "texts")
 
     links = _links_of_repeated_ids(members)
-    labels = components(links)
-    tested = links
+    labels, tested = None, None
     for turn in itertools.count():
         placed = _with_component(tiles, labels)
         pairs = saved(_star_pairs(placed, tested, turn), "pairs")
-        found = saved(_linked_pairs(pairs, nodes, texts, words, percent), "found")
+        found = saved(_linked_pairs(_within_bounds(pairs, nodes, percent), texts, words, percent), "found")
         n_pairs, n_found = pairs.count(), found.count()
-        tested = tested.union(pairs)
+        tested = tested.union(pairs) if tested else pairs
         if n_found:
             links = links.union(found)
             labels = components(links)
@@ -168,7 +170,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     rare = saved(_rarest_shingles(texts.join(unsettled, "node"), words, percent), "rare-shingles")
     rest = saved(_possible_pairs(_with_component(rare, labels), nodes, percent)
                  .join(tested, ["a", "b"], "left_anti"), "pairs")
-    found = _linked_pairs(rest, nodes, texts, words, percent)
+    found = _linked_pairs(rest, texts, words, percent)
     labels = components(saved(links.union(found), "links"))
     groups = (members.join(labels, "node", "left").groupBy("id")
               .agg(F.min(F.coalesce("component", "node")).alias("component")))
@@ -226,7 +228,10 @@ def _links_of_repeated_ids(members: DataFrame) -> DataFrame:
                  .distinct(), "links")
 
 
-def _with_component(tiles: DataFrame, labels: DataFrame) -> DataFrame:
+def _with_component(tiles: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``tiles`` with the component of each node: itself where it has no label."""
+    if labels is None:
+        return tiles.select("key", "node", "n_shingles", F.col("node").alias("component"))
     return (tiles.join(labels, "node", "left")
             .select("key", "node", "n_shingles", F.coalesce("component", "node").alias("component")))
 
@@ -244,14 +249,15 @@ def _largest_groups(placed: DataFrame, turn: int) -> DataFrame:
                     (F.col("nodes") - F.col("top.n")).alias("outside")))
 
 
-def _star_pairs(placed: DataFrame, tested: DataFrame, turn: int) -> DataFrame:
+def _star_pairs(placed: DataFrame, tested: DataFrame | None, turn: int) -> DataFrame:
     """Pair each node outside its tiles' largest components with the one member
     of those that it shares most tiles with and has not yet been compared to."""
     offers = (placed.join(_largest_groups(placed, turn), "key").where("component <> largest")
               .groupBy("node", "member").agg(F.count(F.lit(1)).alias("shared"))
               .select("node", "member", "shared", F.least("node", "member").alias("a"),
-                      F.greatest("node", "member").alias("b"))
-              .join(tested, ["a", "b"], "left_anti"))
+                      F.greatest("node", "member").alias("b")))
+    if tested:
+        offers = offers.join(tested, ["a", "b"], "left_anti")
     return (offers.groupBy("node").agg(F.max(F.struct("shared", "a", "b")).alias("best"))
             .select("best.a", "best.b").distinct())
 
