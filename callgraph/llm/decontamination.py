@@ -1,11 +1,11 @@
 """Benchmark decontamination: find test items, also edited ones, in documents.
 
-Both sides are compared as words without case and ASCII punctuation. A test
-item's seeds are the rarer half of its three-word runs, counted over the whole
-corpus. A
-document that holds a seed is aligned with the item around that place by
-Smith-Waterman (match 1, mismatch -1, gap -1); the score is the share of the
-item that the best alignment reaches.
+Both sides are compared as words without case and ASCII punctuation. Every
+three-word run of a test item is a seed: those that survive in an edited copy
+can be common ones. A document that holds a seed is aligned with the item around
+that place by Smith-Waterman (match 1, mismatch -1, gap -1); the score is the
+share of the item that the best alignment reaches. Places with too few of the
+item's words to reach the threshold are not aligned.
 
 Documents are only scanned, never shuffled. The test items travel to them in
 blocks of a bounded size, so a larger benchmark takes more scans, not more
@@ -30,6 +30,8 @@ from callgraph.llm.words import BY_PUNCTUATION, ngram_hashes, text_blocks, word_
 SEED_WORDS = 3
 #: Characters of test items sent to the tasks at once.
 BLOCK_CHARS = 4_000_000
+#: Places to align that a task holds at once.
+PLACES = 1_000_000
 
 
 @dataclass
@@ -58,23 +60,6 @@ class Items:
         return cls(ids, words, bounds, distinct, np.append(firsts, len(grams)), item[order],
                    (place - bounds[item])[order])
 
-    def keep(self, wanted: np.ndarray) -> Items:
-        """Only the n-grams of which some occurrence is ``wanted``; others of its occurrences go."""
-        left = np.add.reduceat(wanted.astype(np.int64), self.firsts[:-1]) if len(wanted) else np.zeros(0, np.int64)
-        return Items(self.ids, self.words, self.bounds, self.grams[left > 0],
-                     np.append(0, np.cumsum(left[left > 0])), self.gram_item[wanted], self.gram_place[wanted])
-
-    def rarest(self, counts: np.ndarray) -> Items:
-        """Of each item's n-grams that occur in the corpus, keep the rarer half."""
-        count = np.repeat(counts, np.diff(self.firsts))
-        order = np.lexsort((self.gram_place, count, self.gram_item))
-        order = order[count[order] > 0]
-        size = np.bincount(self.gram_item[order], minlength=len(self.ids))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
-        wanted = np.zeros(len(count), dtype=bool)
-        wanted[order] = rank < np.repeat((size + 1) // 2, size)
-        return self.keep(wanted)
-
 
 def _inside(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First words of the n-grams that stay inside one text, and their texts."""
@@ -118,19 +103,34 @@ def alignment_scores(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return best
 
 
-def _align(items: Items, words: np.ndarray, bounds: np.ndarray, places: np.ndarray,
-           grams: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
-    """Best score, and the first word of its window, for each text and item of a block with a shared seed."""
+def shared_words(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """At least as many as the words of each row of ``items`` that the same row
+    of ``windows`` holds, so never less than their alignment score."""
+    slots = 1 << (8 * windows.shape[1]).bit_length()
+    row, last = np.arange(len(items))[:, None], np.uint64(slots - 1)
+    held = np.zeros((len(items), slots), dtype=bool)
+    held[row, windows & last] = True
+    return held[row, items & last].sum(axis=1)
+
+
+def _tries(items: Items, bounds: np.ndarray, places: np.ndarray, grams: np.ndarray) -> Iterator[np.ndarray]:
+    """Distinct (item length, text, item, cell of the text) to align, about ``PLACES`` seeds at a time."""
     sizes = items.firsts[grams + 1] - items.firsts[grams]
-    entry = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(items.firsts[grams], sizes)
-    places = np.repeat(places, sizes)
-    item = items.gram_item[entry]
-    length = np.diff(items.bounds)[item]
-    slack = length // 4 + 4
-    text = np.searchsorted(bounds, places, "right") - 1
-    cell = (places - items.gram_place[entry] - bounds[text]) // slack
-    found: dict[tuple[int, int], tuple[float, int]] = {}
-    tries = np.unique(np.stack([length, text, item, cell], axis=1), axis=0)
+    part = np.cumsum(sizes) // PLACES
+    for some in np.split(np.arange(len(places)), np.flatnonzero(np.diff(part)) + 1):
+        size, place, gram = sizes[some], places[some], grams[some]
+        entry = (np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                 + np.repeat(items.firsts[gram], size))
+        place, item = np.repeat(place, size), items.gram_item[entry]
+        length = np.diff(items.bounds)[item]
+        text = np.searchsorted(bounds, place, "right") - 1
+        cell = (place - items.gram_place[entry] - bounds[text]) // (length // 4 + 4)
+        yield np.unique(np.stack([length, text, item, cell], axis=1), axis=0)
+
+
+def _align(items: Items, words: np.ndarray, bounds: np.ndarray, tries: np.ndarray,
+           threshold: float) -> Iterator[tuple[tuple[int, int], float, int]]:
+    """(text, item), score and first word of the window of each try that reaches ``threshold``."""
     at = 0
     while at < len(tries):
         longest = int(tries[min(at + 255, len(tries) - 1), 0])
@@ -146,11 +146,11 @@ def _align(items: Items, words: np.ndarray, bounds: np.ndarray, places: np.ndarr
         place = items.bounds[some[:, 2], None] + np.arange(longest)
         texts = np.where(place >= items.bounds[some[:, 2] + 1, None], np.uint64(1),
                          items.words[np.clip(place, 0, len(items.words) - 1)])
-        scores = alignment_scores(texts, windows) / some[:, 0]
-        for (_, doc, it, _), score, start in zip(some.tolist(), scores.tolist(), first.tolist()):
-            if score > found.get((doc, it), (0.0, 0))[0]:
-                found[doc, it] = score, max(0, start - int(bounds[doc]))
-    return found
+        likely = np.flatnonzero(shared_words(texts, windows) / some[:, 0] >= threshold)
+        scores = alignment_scores(texts[likely], windows[likely]) / some[likely, 0]
+        for (_, doc, item, _), score, start in zip(some[likely].tolist(), scores.tolist(), first[likely].tolist()):
+            if score >= threshold:
+                yield (doc, item), score, max(0, start - int(bounds[doc]))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, id_column: str = "doc_id",
@@ -179,30 +179,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
         items = Items.of(pa.array([r["item"] for r in some], to_arrow_type(tests.schema["item"].dataType)),
                          [r["text"] for r in some])
         if len(items.grams):
-            found = found.union(rows.mapInArrow(_matcher(items.rarest(_counts(rows, items)), threshold), schema))
+            found = found.union(rows.mapInArrow(_matcher(items, threshold), schema))
     return found.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "score", "near_word")
 
 
-def _counts(rows: DataFrame, items: Items) -> np.ndarray:
-    """How often each of the items' n-grams occurs in the whole corpus."""
-    grams = items.grams
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder, total = Finder(grams), np.zeros(len(grams), np.int64)
-        for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0)):
-                _, which = finder.find(*word_hashes(data, offsets, BY_PUNCTUATION))
-                total += np.bincount(which, minlength=len(grams))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
-
-    counts = np.zeros(len(grams), np.int64)
-    for gram, n in (rows.select("text").mapInArrow(count, "gram long, n long")
-                    .groupBy("gram").agg(F.sum("n")).collect()):
-        counts[gram] = n
-    return counts
-
-
 def _matcher(items: Items, threshold: float):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Finder(items.grams)
@@ -211,9 +191,12 @@ def _matcher(items: Items, threshold: float):
             for row, data, offsets in text_blocks(batch.column(1)):
                 words, bounds = word_hashes(data, offsets, BY_PUNCTUATION)
                 places, grams = finder.find(words, bounds)
-                if len(places):
-                    hits += [(row + doc, item, score, start) for (doc, item), (score, start)
-                             in _align(items, words, bounds, places, grams).items() if score >= threshold]
+                best: dict[tuple[int, int], tuple[float, int]] = {}
+                for tries in _tries(items, bounds, places, grams):
+                    for pair, score, start in _align(items, words, bounds, tries, threshold):
+                        if score > best.get(pair, (0.0, 0))[0]:
+                            best[pair] = score, start
+                hits += [(row + doc, item, score, start) for (doc, item), (score, start) in best.items()]
             if hits:
                 at, found, scores, starts = zip(*hits)
                 yield pa.RecordBatch.from_arrays(

@@ -116,6 +116,14 @@ def test_edited_benchmark_items_are_found(spark):
     assert benchmark_matches(spark.createDataFrame(docs, "doc_id int, text string"), empty).collect() == []
 
 
+def test_a_heavily_edited_item_is_found_beside_a_verbatim_copy(spark):
+    item = made_up(random.Random(8), 40)
+    edited = " ".join("edit" if i % 5 == 4 else w for i, w in enumerate(item.split()))
+    docs = spark.createDataFrame([(1, item), (2, edited), (3, edited), (4, edited)], "doc_id int, text string")
+    found = benchmark_matches(docs, spark.createDataFrame([(0, item)], "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.score) for r in found) == [(1, 1.0), (2, 0.625), (3, 0.625), (4, 0.625)]
+
+
 def test_fingerprints_of_edited_texts(spark):
     rng = random.Random(9)
     texts = [None, "", "a", "ÄÖ\n\nß", *("\n".join(made_up(rng, 20) for _ in range(9)) for _ in range(60)), "x " * 30000]
