@@ -9,9 +9,12 @@ from callgraph.llm.tables import read_table
 
 
 def drop_boilerplate_lines(pages: DataFrame, host_column: str = "source", id_column: str = "doc_id",
-                           text_column: str = "text", ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+                           text_column: str = "text", ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """``pages`` without the lines that more than ``ratio`` of their host's
     pages contain, and at least ``min_pages`` of them; adds ``dropped_lines``.
+    The ratio is low because a menu or notice often belongs to one section of a
+    site, and a section can be a hundredth of a large site; on a small site
+    ``min_pages`` keeps what a few pages share by chance.
 
     Lines compare without surrounding white space; blank lines stay. Pages with
     the same text count once, on either side of the ratio: a much copied page

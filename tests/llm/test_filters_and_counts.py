@@ -59,6 +59,17 @@ def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     assert line_dedup.drop_boilerplate_lines(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_boilerplate_of_a_section_goes_too(spark):
+    every = {"site menu": 1, "half": 2, "section menu": 11, "small section": 20, "notice": 50, "quotation": 200}
+    rows = [(i, "\n".join([f"own line {i}", *(line for line, n in every.items() if i % n == 0)]), "en", "large", 0)
+            for i in range(2000)]
+    rows += [(5000 + i, f"own line {i}" + "\nquotation" * (i < 4), "en", "small", 0) for i in range(20)]
+    found = line_dedup.drop_boilerplate_lines(spark.createDataFrame(rows, DOCS))
+    left = {r.text for r in found.select("source", F.explode(F.split("text", "\n")).alias("text")).collect()}
+    assert {line for line in left if not line.startswith("own line")} == {"quotation"}
+    assert found.agg(F.sum("dropped_lines")).first()[0] == sum(-(-2000 // n) for n in every.values() if n <= 50)
+
+
 def test_token_counts_follow_changes(spark):
     tokenizers, store = [token_counts.vocabulary()], fresh_dir(spark, "token-counts-test")
     def change(*rows):
