@@ -8,7 +8,9 @@ so that a full licence text isn't also reported as the shorter notice inside it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgraph.llm.tables import read_table
@@ -16,6 +18,7 @@ from callgraph.llm.tables import read_table
 #: Known sentences by identifier, as licences and their usual notices state them.
 SENTENCES = {
     "apache-2": "Licensed under the Apache License, Version 2.0",
+    "apache-2-header": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-2-comply": "you may not use this file except in compliance with the License",
     "apache-2-copy": "You may obtain a copy of the License at",
     "mit": "Released under the MIT License",
@@ -43,6 +46,7 @@ SENTENCES = {
 
 #: (licence, its sentences in order); the first rule that fits wins.
 RULES = [
+    ("Apache-2.0", ["apache-2-header", "apache-2-comply", "apache-2-copy"]), ("Apache-2.0", ["apache-2-header"]),
     ("Apache-2.0", ["apache-2", "apache-2-comply", "apache-2-copy"]), ("MIT", ["mit-grant", "mit-notice"]),
     ("BSD-3-Clause", ["bsd-use", "bsd-endorse"]), ("BSD-2-Clause", ["bsd-use"]),
     ("GPL-3.0-or-later", ["gpl-free"]), ("GPL-3.0-only", ["gpl-3"]), ("Apache-2.0", ["apache-2"]), ("MIT", ["mit"]),
@@ -51,9 +55,22 @@ RULES = [
 ]
 
 
-def _sentence(text: Column) -> Column:
-    """Letters and digits only, lower-cased."""
-    return F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+#: Stands for a full stop, colon or semicolon that ends a sentence.
+_END = "\x01"
+_ENDS, _OTHER = r"[.:;](?=\s|$)", f"[^A-Za-z0-9\n{_END}]+"
+
+
+def _plain(sentence: str) -> str:
+    """A known sentence as texts are compared: letters, digits and the ends of sentences inside it."""
+    return re.sub(_OTHER, "", re.sub(_ENDS, _END, " ".join(sentence.split()))).lower().strip(_END)
+
+
+def _pattern(known: list[str]) -> str:
+    """Finds known sentences, each from the start of a line or sentence to the
+    end of one; a line break may stand between any two of its characters."""
+    longest_first = sorted(known, key=len, reverse=True)
+    wrapped = ["\n?+".join(f"{_END}?+" if c == _END else c for c in sentence) for sentence in longest_first]
+    return f"(?<![^\n{_END}])(?:{'|'.join(wrapped)})(?![^\n{_END}])"
 
 
 def scan_licenses(docs: DataFrame, text_column: str = "text", sentences: dict[str, str] = SENTENCES,
@@ -62,25 +79,18 @@ def scan_licenses(docs: DataFrame, text_column: str = "text", sentences: dict[st
     and ``licenses`` (distinct, in the order of the rules).
 
     A sentence ends at a line break, or at a full stop, colon or semicolon before
-    white space; one that runs over a line break is known once lines are joined,
-    so wrapped licence texts are read both ways. A null or empty text has none.
+    white space. One that is wrapped over several lines counts as well, but not
+    over a blank line. A null or empty text has none.
     Sentences and rules are configuration and travel in the plan; columns of
     ``docs`` with the names of the new ones are replaced.
     """
     docs = docs.drop("license_sentences", "licenses", "__found", "__rest")
-    known = {"".join(c for c in text.lower() if c.isascii() and c.isalnum()): name for name, text in sentences.items()}
-    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    lengths = sorted({len(text) for text in known})
-
-    def identifiers(text: Column, breaks: str) -> Column:
-        near = F.filter(F.split(text, breaks), lambda s: F.length(s).between(lengths[0], 2 * lengths[-1]))
-        return F.array_compact(F.transform(near, lambda s: F.try_element_at(names, _sentence(s))))
-
-    ends = r"[.:;](?=\s|$)"
-    by_line = identifiers(F.col(text_column), ends + r"|\n")
-    joined = identifiers(F.regexp_replace(text_column, r"[^\S\n]*\n(?!\s*\n)[^\S\n]*", " "), ends + r"|\n")
-    may_wrap = F.col(text_column).rlike("(?i)permission|redistribut|compliance|creative|software")
-    found = F.when(may_wrap & (F.size(joined) > F.size(by_line)), joined).otherwise(by_line)
+    known = {_plain(text): name for name, text in sentences.items()}
+    by_letters = {text.replace(_END, ""): name for text, name in known.items()}
+    names = F.create_map(*[F.lit(x) for pair in by_letters.items() for x in pair])
+    plain = F.lower(F.regexp_replace(F.regexp_replace(text_column, _ENDS, _END), _OTHER, ""))
+    found = F.transform(F.regexp_extract_all(plain, F.lit(_pattern([*known])), F.lit(0)),
+                        lambda s: F.element_at(names, F.translate(s, "\n" + _END, "")))
     out = docs.withColumn("__found", F.coalesce(found, F.array().cast("array<string>")))
     out = out.withColumn("__rest", F.concat(F.lit("  "), F.array_join("__found", "  "), F.lit("  ")))
     licenses, rest = [], F.col("__rest")

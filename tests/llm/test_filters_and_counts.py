@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +95,34 @@ def test_licences_by_sentences_in_order(spark):
     assert found == [["MIT"], ["MIT"], ["BSD-2-Clause"], [], [], [], ["LicenseRef-all-rights-reserved"]]
 
 
+def test_every_licence_rule_on_its_notice_wrapped_or_not(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+           "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+           "option) any later version.")
+    apache = ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+              "compliance with the License. You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/")
+    notices = [("GPL-3.0-or-later", gpl), ("Apache-2.0", apache)]
+    notices += [(name, ". ".join(licenses.SENTENCES[s] for s in order) + ".") for name, order in licenses.RULES]
+    rows = []
+    for name, text in notices:
+        first, *rest = text.split("\n\n")
+        rows.append((text, [name]))
+        for width in (24, 70):
+            wrapped = "\n\n".join(["\n".join("# " + line for line in textwrap.wrap(first, width)), *rest])
+            rows += [(wrapped, [name]), (f"Copyright of a sample\n{wrapped}\nmore text", [name])]
+    rows += [("This work is licensed under the GNU General\nPublic License, version 3", ["GPL-3.0-only"]),
+             ("All rights\n\nreserved", []), ("All. Rights. Reserved.", [])]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id int, text string")
+    found = [r.licenses for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
+    assert [(t, f) for (t, _), f in zip(rows, found)] == rows
+
+
+def test_wrapped_and_single_lines_keep_their_order(spark):
+    text = "Released under the MIT License\nAll rights\nreserved\nLicensed under CC BY-NC 4.0\nand more"
+    row = licenses.scan_licenses(spark.createDataFrame([(text,)], "text string")).first()
+    assert row.license_sentences == ["mit", "reserved", "cc-by-nc"]
+
+
 def test_quality_on_the_hold_out(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     found = quality.quality_of_documents(spark, folder)
