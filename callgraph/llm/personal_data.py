@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,12 +32,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MAY_HOLD = re.compile(r"[0-9@\[(]")
+_DIGITS = re.compile(r"[0-9]+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 CANDIDATES = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?[\[(] ?at ?[\])] ?[\w-]{1,63}(?: ?(?:[\[(] ?dot ?[\])]|\.) ?[\w-]{1,63}){1,4}", re.ASCII | re.IGNORECASE),
-    "phone": re.compile(r"(?<![\w+.-])\(?[0-9]{2,5}\)?[ ./-][0-9]{2,4}[ .-][0-9]{2,5}(?![\w-])", re.ASCII),
-    "secret": re.compile(r"(?<![\w/+-])(?=[A-Za-z_/+-]*[0-9])[\w/+-]{20,200}+={0,2}(?![\w/+-])", re.ASCII),
+    "phone": re.compile(r"(?<![\w+.-])\(?[0-9]++(?:(?:\)? ?[./-] ?|\)? |\))[0-9]++)+(?![\w-])", re.ASCII),
+    "secret": re.compile(r"(?<![\w/+-])(?=[A-Za-z_/+-]*[0-9])[\w/+-]{20,}+={0,2}(?![\w/+-])", re.ASCII),
 }
 HINTS = {"email": "mail contact write reach address", "phone": "phone call tel fax mobile telefon",
          "secret": "token key secret password bearer auth"}
@@ -72,6 +74,25 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def candidates(text: str) -> Iterator[tuple[str, int, int]]:
+    """(kind, start, end) of all that may be personal data. Of digits in groups,
+    each run of two or more groups with the six to fifteen digits of a phone number."""
+    for kind, pattern in CANDIDATES.items():
+        for m in pattern.finditer(text):
+            if kind != "phone":
+                yield kind, m.start(), m.end()
+                continue
+            groups = [g.span() for g in _DIGITS.finditer(text, m.start(), m.end())]
+            for i, (start, end) in enumerate(groups):
+                digits = end - start
+                for a, b in groups[i + 1:i + 15]:
+                    digits += b - a
+                    if digits > 15:
+                        break
+                    if digits >= 6:
+                        yield kind, start if i else m.start(), b
+
+
 def features(kind: str, text: str, start: int, end: int) -> list[float]:
     """Format and context of one candidate."""
     found, before = text[start:end], text[max(0, start - 24):start]
@@ -81,7 +102,7 @@ def features(kind: str, text: str, start: int, end: int) -> list[float]:
     return [float(KINDS.index(kind)), len(found), digits, digits / len(found), len(set(found)) / min(len(found), 64),
             switches / len(found), sum(c.isupper() for c in found) / (letters + 1), found.count("-") + found.count("/"),
             float(bool(words & set(HINTS[kind].split()))), float(before[-1:] in "\"'" and bool(before)),
-            float("=" in before[-4:] or ":" in before[-4:]), float(found.startswith("("))]
+            float("=" in before[-4:] or ":" in before[-4:]), float(found.startswith("(")), float(found.lstrip("(").startswith("0"))]
 
 
 class BoostedTrees:
@@ -135,15 +156,20 @@ def invented_examples(n: int, seed: int) -> list[tuple[str, str, int]]:
             found = (f"{word()}.{word()} [at] {word()} [dot] {rng.choice(['com', 'org', 'net'])}" if label else
                      f"{word()} (at) {word()}. {word().title()}")
         elif kind == "phone":
-            found = (rng.choice(["({}) {}-{}", "{} {} {}", "{}-{}-{}"]).format(digits(3), digits(3), digits(4)) if label
-                     else rng.choice([f"20{digits(2)}-{digits(2)}-{digits(2)}", f"{digits(2)}.{digits(2)}.{digits(4)}",
-                                      f"{digits(3)} {digits(3)} {digits(3)}", f"{digits(2)}/{digits(2)} {digits(4)}"]))
+            found = (rng.choice([
+                rng.choice(["({}) {}-{}", "{} {} {}", "{}-{}-{}"]).format(digits(3), digits(3), digits(4)),
+                rng.choice(["0{} {}", "0{}/{}", "(0{}) {}"]).format(digits(rng.randint(2, 4)), digits(rng.randint(6, 8))),
+                f"{digits(3)}-{digits(4)}", "0" + rng.choice(" .").join([digits(1), *(digits(2) for _ in range(4))])])
+                     if label else rng.choice([f"20{digits(2)}-{digits(2)}-{digits(2)}", f"{digits(2)}.{digits(2)}.{digits(4)}",
+                                      f"{digits(3)} {digits(3)} {digits(3)}", f"{digits(2)}/{digits(2)} {digits(4)}",
+                                      f"19{digits(2)}-20{digits(2)}", f"{digits(3)} {digits(3)}"]))
         else:
             code = "".join(rng.choices(rng.choice(["0123456789abcdef", "ABCDEFGHabcdefghkmnpqrstuvwxyz0123456789"]),
-                                       k=rng.choice([24, 32, 40, 48, 64])))
+                                       k=rng.choice([24, 32, 40, 48, 64, 201, 256, 512, 1000])))
             found = code if label else rng.choice(
                 ["-".join(word() for _ in range(7)) + digits(1), "/".join(word() for _ in range(7)) + digits(2),
-                 digits(rng.randint(20, 40)), "_".join([word() for _ in range(8)] + [digits(4)]), "0" * 25])
+                 digits(rng.randint(20, 40)), "_".join([word() for _ in range(8)] + [digits(4)]), "0" * 25,
+                 "/".join(word() for _ in range(rng.randint(30, 150))) + digits(2), digits(rng.randint(200, 1000))])
         joint = rng.choice([' = "', ": ", " "]) if kind == "secret" and label else rng.choice([": ", " ", " "])
         out.append((kind, f"{word()} {hint}{joint}{found}{joint[-1:] if joint.endswith(chr(34)) else ''} {word()}", label))
     return out
@@ -166,22 +192,31 @@ class CandidateModel:
 
     @staticmethod
     def _table(examples):
-        found = [(features(kind, text, m.start(), m.end()), label, kind) for kind, text, label in examples
-                 if (m := CANDIDATES[kind].search(text))]
+        found = []
+        for kind, text, label in examples:
+            spans = sorted(((a, b) for k, a, b in candidates(text) if k == kind), key=lambda s: s[0] - s[1])
+            # A part of a phone number is no example of either sort; a part of a date is one of no number.
+            found += [(features(kind, text, a, b), label, kind) for a, b in (spans[:1] if label else spans)]
         rows, labels, kinds = zip(*found)
         return np.array(rows), np.array(labels), np.array(kinds)
 
     def spans(self, text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-        """Accepted candidates that overlap neither a certain span nor a likelier candidate."""
-        found = [(kind, m.start(), m.end()) for kind, pattern in CANDIDATES.items() for m in pattern.finditer(text)]
+        """Accepted candidates that overlap neither a certain span nor one another:
+        those that cover most of the text, and of equal covers the likeliest."""
+        found = [*candidates(text)]
         if not found:
             return []
         chance = self.trees.chance(np.array([features(kind, text, a, b) for kind, a, b in found]))
-        taken, own = sorted((a, b) for a, _, b in certain), []
-        for c, (kind, a, b) in sorted(zip(chance.tolist(), found), reverse=True):
-            if c >= self.least[kind] and not any(x < b and a < y for x, y in taken):
-                taken.append((a, b))
-                own.append((a, KINDS.index(kind), b))
+        accepted = sorted((b, a, KINDS.index(kind), c) for c, (kind, a, b) in zip(chance.tolist(), found)
+                          if c >= self.least[kind] and not any(x < b and a < y for x, _, y in certain))
+        ends, best = [b for b, *_ in accepted], [(0, 0.0, None)]
+        for b, a, kind, c in accepted:
+            covered, likely, before = best[bisect_right(ends, a)]
+            best.append(max(best[-1], (covered + b - a, likely + c, ((a, kind, b), before)), key=lambda x: x[:2]))
+        own, chain = [], best[-1][2]
+        while chain:
+            own.append(chain[0])
+            chain = chain[1]
         return own
 
 

@@ -176,6 +176,19 @@ def test_boosted_candidates_add_to_certain_spans(spark):
     assert personal_data.redacted(text, rows[1].spans) == 'Mail [email], token = "[secret]" from [ip]'
 
 
+def test_long_keys_and_phone_numbers_of_any_grouping():
+    # Made-up phone numbers and keys.
+    model, rng = personal_data.CandidateModel(), random.Random(4)
+    key = "".join(rng.choices("ABCDEFGHabcdefghkmnpqrstuvwxyz0123456789", k=700))
+    for kind, found in [("phone", "01 23 45 67 89"), ("phone", "030 123456"), ("phone", "555-1234"), ("phone", "(212) 555-0123"),
+                        ("secret", key[:200]), ("secret", key[:201]), ("secret", key)]:
+        text = f"my {'phone' if kind == 'phone' else 'token'}: {found} today"
+        start = text.index(found)
+        assert (kind, start, start + len(found)) in personal_data.candidates(text)
+        assert model.spans(text, []) == [(start, personal_data.KINDS.index(kind), start + len(found))], found
+    assert sorted(model.spans("call 212 555 1234 310 555 9876 now", [])) == [(5, 3, 17), (18, 3, 30)]
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("HTTP://WWW.Example.ORG/es/A?q#f", "www.example.org", "/es/A", "example.org/es/", "block"),
     ("https://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
