@@ -7,16 +7,19 @@ where roots differ, the branches that differ say which paragraphs changed.
 
 To say also how alike two texts are when an edit touches every paragraph, a
 fingerprint carries a sample of phrases: short runs of words cut where the words
-themselves say so, of which the ``SAMPLE`` smallest hashes are kept.
+themselves say so, of which the ``SAMPLE`` smallest hashes are kept. A text
+of few phrases carries a sample of its single words too. Repeated phrases and
+words count each time.
 
-As text a fingerprint reads ``root:paragraphs:phrases`` in hexadecimal; eight
-digits a paragraph and phrase, ``/`` between sections.
+As text a fingerprint reads ``root:paragraphs:phrases:words`` in hexadecimal;
+eight digits a paragraph, phrase and word, ``/`` between sections.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +33,8 @@ from callgraph.llm.words import mix, text_blocks, word_hashes
 from callgraph.sources.workspace import saved
 
 SAMPLE = 64
+#: A text of fewer phrases is compared by its words.
+FEW_PHRASES = 16
 _BLANK = re.compile(r"\n(?:[^\S\n]*\n)+")
 
 
@@ -48,27 +53,51 @@ def _branches(text: str) -> tuple[str, str]:
     return _hash(b"".join(sections)).hex(), "/".join(shown)
 
 
+_EMPTY = _hash(b"")[:4].hex()
+
+
+def _sample(hashes: np.ndarray) -> str:
+    """The smallest hashes, after numbering equal ones so that each counts."""
+    hashes = np.sort(hashes)
+    place = np.arange(len(hashes))
+    first = np.maximum.accumulate(np.where(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)], place, 0))
+    numbered = mix(hashes + (place - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return np.unique((numbered >> np.uint64(32)).astype(">u4"))[:SAMPLE].tobytes().hex()
+
+
 def fingerprints(texts: list[str]) -> list[str]:
     out = []
     for row, data, offsets in text_blocks(pa.array(texts, pa.string())):
         words, bounds = word_hashes(data, offsets)
         for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-            ends = np.flatnonzero((words[a:b] & np.uint64(3)) == 0) + 1
-            starts = np.append(0, ends[ends < b - a])
-            phrases = mix(np.add.reduceat(words[a:b], starts)) if b > a else words[:0]
-            sample = np.unique((phrases >> np.uint64(32)).astype(">u4"))[:SAMPLE].tobytes().hex()
-            out.append(":".join([*_branches(texts[row + i]), sample]))
+            own = words[a:b]
+            # A phrase also ends between equal words, or one word repeated would be a single phrase.
+            starts = np.append(0, np.flatnonzero(((own[:-1] & np.uint64(3)) == 0) | (own[:-1] == own[1:])) + 1)
+            phrases = np.add.reduceat(own, starts) if b > a else own
+            out.append(":".join([*_branches(texts[row + i]), _sample(phrases),
+                                 _sample(own) if len(phrases) < FEW_PHRASES else ""]))
     return out
 
 
 def likeness(one: str, other: str) -> float:
-    """Estimated share of phrases that two texts have in common, from 0 to 1."""
+    """Share of two texts that is in common, from 0 to 1: of their paragraphs, or
+    as estimated of their phrases (of their words if both have few phrases),
+    whichever is larger."""
     if one == other:
         return 1.0
-    a, b = ({f[i:i + 8] for i in range(0, len(f), 8)} for f in (one.rpartition(":")[2], other.rpartition(":")[2]))
+    (_, *mine), (_, *theirs) = one.split(":"), other.split(":")
+    branches, phrases, words = ([_pieces(x), _pieces(y)] for x, y in zip(mine, theirs))
+    a, b = (Counter(p for p in side if p != _EMPTY) for side in branches)
+    equal = 2 * (a & b).total() / max(1, a.total() + b.total())
+    a, b = map(set, words if all(words) else phrases)
     least = sorted(a | b)[:SAMPLE]
     both = sum(x in a and x in b for x in least)
-    return 2 * both / (len(least) + both) if least else 0.0
+    return max(equal, 2 * both / (len(least) + both) if least else 0.0)
+
+
+def _pieces(hashes: str) -> list[str]:
+    hashes = hashes.replace("/", "")
+    return [hashes[i:i + 8] for i in range(0, len(hashes), 8)]
 
 
 def changed_paragraphs(one: str, other: str) -> list[tuple[int, int]]:

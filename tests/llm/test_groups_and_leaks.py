@@ -139,6 +139,19 @@ def test_fingerprints_of_edited_texts(spark):
     assert all(r.near_edited > 0.5 > r.near_next for r in found[4:-2])
 
 
+def test_likeness_of_texts_with_few_phrases():
+    rng = random.Random(11)
+    for n in range(4, 60, 4):
+        words = made_up(rng, n).split()
+        one, other = fingerprints([" ".join(words), " ".join(words[:n * 3 // 4] + made_up(rng, n // 4).split())])
+        assert 0.5 < likeness(one, other) < 0.95
+    for word in "abcdefgh":
+        one, other = fingerprints([f"{word} " * 4000, f"{word} " * 3000 + made_up(rng, 1000)])
+        assert 0.5 < likeness(one, other) < 0.95
+    one, other = fingerprints(["\n".join("abcd"), "\n".join("abcx")])
+    assert likeness(one, other) == 0.75
+
+
 def test_one_document_and_none(spark):
     one = compare_with_edits(spark.createDataFrame([(1, "abcd")], "doc_id long, text string")).collect()
     assert [r.edited_sha256 for r in one] == [hashlib.sha256(b"abca").hexdigest()]
