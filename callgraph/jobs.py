@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgraph.operators.merge import merge_set
 from callgraph.plans import analytics as A
+from callgraph.plans import dialogue as D
 from callgraph.plans import loads as LD
 from callgraph.plans import masters as M
 from callgraph.plans import network as N
 from callgraph.plans import textmining as T
 from callgraph.plans import quality as Q
 from callgraph.plans import transcripts as X
+from callgraph.plans import upkeep as U
+from callgraph.plans import wording as W
 from callgraph.plans import graph as G
 from callgraph.plans.build import Build
 from callgraph.streaming import jobs as S
@@ -173,18 +175,14 @@ def was_given_at_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 def participant_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
     store = GraphStore(spark, fresh_dir(spark, "participant_upsert"))
-    store.write("participant_nodes", b.src.stored_participant)
-    return store.merge("participant_nodes", b.participant_nodes, G.participant_upsert)
+    LD.start_graph(store, b.src.stored_participant)
+    LD.append_sets(store, {"participant_nodes": b.participant_nodes})
+    return store.read("participant_nodes")
 
 
 def strict_create_participants(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir)
-    store = GraphStore(spark, fresh_dir(spark, "strict_create_participants"))
-    store.write("participant_nodes", b.src.stored_participant)
-    clashes = saved(G.strict_create_participants(store.read("participant_nodes"), b.participant_nodes), "clashes")
-    if clashes.isEmpty():
-        store.merge("participant_nodes", b.participant_nodes, merge_set)
-    return clashes
+    return LD.strict_create_participants(_build(spark, source_dir),
+                                         GraphStore(spark, fresh_dir(spark, "strict_create_participants")))
 
 
 def graph_consistency_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,9 +201,9 @@ def base_graph(spark: SparkSession, source_dir: str) -> DataFrame:
 def transcript_graph(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
     run = fresh_dir(spark, "transcript_graph")
-    staged = LD.stage_statements(b, f"{run}/stage")
-    return LD.load_transcript_graph(staged, b.ecc, b.src.stored_participant,
-                                    GraphStore(spark, f"{run}/graph"))
+    store = GraphStore(spark, f"{run}/graph")
+    LD.load_companies(b, store, run)
+    return LD.set_counts(store, G.TRANSCRIPT_NODE_SETS + G.TRANSCRIPT_EDGE_SETS)
 
 
 def company_load_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -239,6 +237,33 @@ def lasting_graph_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return LD.lasting_graph_load(Sources(spark, source_dir), fresh_dir(spark, "lasting_graph_load"))
 
 
+def two_pass_first_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = fresh_dir(spark, "two_pass_first_load")
+    return U.two_pass_first_load(_build(spark, source_dir), GraphStore(spark, f"{run}/graph"), f"{run}/failed")
+
+
+def graph_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return U.graph_refresh(Sources(spark, source_dir), GraphStore(spark, fresh_dir(spark, "graph_refresh")))
+
+
+def load_rollback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Undo the second of the three runs of ``lasting_graph_load``."""
+    run = fresh_dir(spark, "load_rollback")
+    LD.lasting_graph_load(Sources(spark, source_dir), run)
+    return U.load_rollback(GraphStore(spark, f"{run}/graph"), LD.LASTING_RUNS[1])
+
+
+def graph_company_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    return U.graph_company_removal(_build(spark, source_dir), GraphStore(spark, fresh_dir(spark, "company_removal")))
+
+
+def company_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The company with the most calls."""
+    b = _build(spark, source_dir)
+    company = N.most_active_company(b.company, b.ecc).first()
+    return LD.company_lookup(b.src, b.company, company[0] if company else -1)
+
+
 def load_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
     return LD.load_worklist(b.company, b.src.failed_company_log, LD.middle_company(b.company))
@@ -352,6 +377,31 @@ def question_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.question_answers(b.src, b.latest_keys, b.ecc, kinds)
 
 
+def conversation_graph(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.conversation_graph(_build(spark, source_dir), GraphStore(spark, fresh_dir(spark, "conversation_graph")))
+
+
+def statement_chunk_graph(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.statement_chunk_graph(_build(spark, source_dir), GraphStore(spark, fresh_dir(spark, "statement_chunk_graph")))
+
+
+def call_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.call_transcripts(_build(spark, source_dir))
+
+
+def statements_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.statements_as_of(_build(spark, source_dir))
+
+
+def call_language_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return W.call_language_change(b.statement_nodes, b.was_given_at_edges, b.ecc)
+
+
+def statement_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.statement_search(W.word_index(_build(spark, source_dir).statement_nodes))
+
+
 def revision_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.revision_changes(_build(spark, source_dir).latest_keys)
 

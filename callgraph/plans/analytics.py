@@ -16,7 +16,7 @@ from callgraph.operators.dedup import asc, desc
 from callgraph.plans.graph import (PARTICIPANT_NODES_SQL, PARTICIPATED_IN_EDGES_SQL,
                                    STATEMENT_NODES_SQL, WAS_GIVEN_AT_EDGES_SQL)
 from callgraph.plans.masters import COMPANY_MASTER_SQL, ECC_MASTER_SQL
-from callgraph.plans.transcripts import (EXTRACT_STATEMENTS_SQL, LATEST_COMPONENTS_SQL,
+from callgraph.plans.transcripts import (EXTRACT_STATEMENTS_SQL,
                                          PARTICIPATION_PAIRS_SQL, UNIQUE_PARTICIPANTS_SQL,
                                          with_values)
 from callgraph.sources.tables import Sources
@@ -397,7 +397,7 @@ FROM rows GROUP BY text HAVING count(DISTINCT keydevid) >= 10
 """
 
 REVISION_CHANGES_SQL = f"""
-WITH l AS ({LATEST_COMPONENTS_SQL}),
+WITH l AS (SELECT * FROM latest_components),
 agg AS (SELECT companyid, keydevid, count(*) AS positions, max(transcriptid) AS latest_transcriptid
         FROM l GROUP BY companyid, keydevid)
 SELECT a.companyid, a.keydevid, a.positions, a.latest_transcriptid,

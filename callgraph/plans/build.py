@@ -147,11 +147,15 @@ class Build:
         return G.participant_nodes(self.unique_participants)
 
     @cached_property
-    def statement_nodes(self) -> DataFrame:
-        keys = G.statement_nodes(
+    def statement_places(self) -> DataFrame:
+        """Statement nodes without their texts."""
+        return G.statement_nodes(
             self.statement_keys.withColumn("componenttext", F.lit(None).cast("string"))).drop("text")
+
+    @cached_property
+    def statement_nodes(self) -> DataFrame:
         texts = X.component_texts(self.src, self.statement_keys)
-        return keys.join(texts, "c_transcriptcomponentid", "left").select(
+        return self.statement_places.join(texts, "c_transcriptcomponentid", "left").select(
             "c_transcriptcomponentid", F.col("componenttext").alias("text"), "name", "order")
 
     @cached_property

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgraph.operators.dedup import desc, keep_first
-from callgraph.operators.merge import merge_set, strict_create_conflicts, upsert
+from callgraph.operators.merge import strict_create_conflicts, upsert
 from callgraph.plans.masters import COMPANY_MASTER_SQL, ECC_MASTER_SQL
 from callgraph.plans.transcripts import (EXTRACT_STATEMENTS_SQL, PARTICIPATION_PAIRS_SQL,
                                          UNIQUE_PARTICIPANTS_SQL)
@@ -32,6 +32,11 @@ NODE_KEYS = {"company_nodes": ["companyid"], "country_nodes": ["name"], "industr
              "statement_nodes": ["c_transcriptcomponentid"]}
 
 
+def set_keys(name: str) -> list[str]:
+    """The key columns of a node or edge set."""
+    return NODE_KEYS.get(name, ["src", "dst"])
+
+
 def company_nodes(company: DataFrame) -> DataFrame:
     return company.select("companyid", F.col("companyname").alias("name"), "symbol")
 
@@ -124,10 +129,6 @@ def strict_create_participants(stored: DataFrame, incoming: DataFrame) -> DataFr
         F.col("i.name").alias("incoming_name"))
 
 
-def merge_key_only(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    return incoming.distinct() if stored is None else merge_set(stored, incoming)
-
-
 # Equivalent SQL over the source tables, for the tests.
 
 COMPANY_NODES_SQL = f"SELECT companyid, companyname AS name, symbol FROM ({COMPANY_MASTER_SQL})"

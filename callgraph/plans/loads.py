@@ -11,22 +11,23 @@ from __future__ import annotations
 
 import functools
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgraph.operators.merge import merge_set, upsert
 from callgraph.operators.numbering import with_position
 from callgraph.plans import graph as G
 from callgraph.plans import transcripts as X
 from callgraph.plans.build import Build
-from callgraph.plans.masters import COMPANY_COLUMNS, COMPANY_MASTER_SQL, ECC_MASTER_SQL, ECC_SCHEMA
+from callgraph.plans.masters import COMPANY_COLUMNS, COMPANY_MASTER_SQL, CUTOFF, ECC_MASTER_SQL, ECC_SCHEMA
 from callgraph.sources.graph_store import GraphStore, export_sets
 from callgraph.sources.staging import (DIGIT_FROM, DIGIT_TO, STRIP_CLASS, parse_failed_ids,
                                        read_failed_lines, read_jsonl, write_failed_ids, write_jsonl)
 from callgraph.sources.tables import Sources
-from callgraph.sources.workspace import read_text, write_text
+from callgraph.sources.workspace import exists, read_text, saved, write_text
 
 COMPANY_SCHEMA = ("id BIGINT, companyid BIGINT, companyname STRING, symbol STRING, country STRING, "
                   "industry STRING")
@@ -66,47 +67,108 @@ def jsonl_round_trip(statements: DataFrame, path: str) -> DataFrame:
     return read_jsonl(statements.sparkSession, path, X.STATEMENT_SCHEMA)
 
 
+#: The run that an empty graph's first speaker nodes belong to.
+STORED = "stored"
+
+
 def load_transcript_graph(staged: Staged, ecc: DataFrame, stored_participants: DataFrame,
-                          store: GraphStore) -> DataFrame:
+                          store: GraphStore, run: str = "") -> DataFrame:
     """Load speaker and statement nodes, then participation and
     statement-to-call edges, from staged datasets into ``store``.
 
-    Speaker nodes merge into the stored ones (incoming values win, nulls
-    included); statement nodes and edges merge key-only. Nodes are written
-    before edges, and loading the same staged data twice equals loading it
-    once. Returns each set's size after the load.
+    Only the staged rows are written. They take the place of stored rows with
+    the same key (nulls included), all else stays. Nodes are written before
+    edges, and loading the same staged data twice equals loading it once.
+    Returns each set's size after the load.
     """
-    if store.read("participant_nodes") is None:
-        store.write("participant_nodes", stored_participants)
-    incoming_participants = G.participant_nodes(staged.participants)
-    store.merge("participant_nodes", incoming_participants, G.participant_upsert)
-    store.merge("statement_nodes", G.statement_nodes(staged.statements), _statement_merge)
-    store.merge("participated_in_edges", G.participated_in_edges(staged.participation, ecc),
-                merge_set)
-    store.merge("was_given_at_edges", G.was_given_at_edges(staged.statements, ecc), merge_set)
+    start_graph(store, stored_participants)
+    append_sets(store, {
+        "participant_nodes": G.participant_nodes(staged.participants),
+        "statement_nodes": G.statement_nodes(staged.statements),
+        "participated_in_edges": G.participated_in_edges(staged.participation, ecc),
+        "was_given_at_edges": G.was_given_at_edges(staged.statements, ecc)}, run)
     return set_counts(store, G.TRANSCRIPT_NODE_SETS + G.TRANSCRIPT_EDGE_SETS)
 
 
-def _statement_merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return upsert(stored, incoming, ["c_transcriptcomponentid"], ["text", "name", "order"])
+def start_graph(store: GraphStore, stored_participants: DataFrame) -> None:
+    """Put the speaker nodes of earlier loads into a graph that has none."""
+    if not store.versions("participant_nodes"):
+        store.append("participant_nodes", stored_participants, G.set_keys("participant_nodes"), STORED)
+
+
+def append_sets(store: GraphStore, sets: dict[str, DataFrame], run: str = "", new_keys: bool = False) -> None:
+    """Append node and edge sets in the given order, which puts nodes first."""
+    for name, rows in sets.items():
+        store.append(name, rows, G.set_keys(name), run, new_keys=new_keys)
+
+
+def strict_create_participants(build: Build, store: GraphStore) -> DataFrame:
+    """First load of speakers: if any is stored already, nothing is written.
+    Otherwise nodes and edges are appended without a merge. Returns the clashes."""
+    start_graph(store, build.src.stored_participant)
+    clashes = saved(G.strict_create_participants(store.read("participant_nodes"), build.participant_nodes), "clashes")
+    if clashes.isEmpty():
+        append_sets(store, {name: build.graph_set(name) for name in ("participant_nodes", "participated_in_edges")},
+                    new_keys=True)
+    return clashes
 
 
 def load_base_graph(build: Build, store: GraphStore) -> DataFrame:
     """Company, country, industry and call nodes, then the three company
     edge sets, merged into ``store``; a rerun adds nothing."""
-    keyed = {"company_nodes": ["name", "symbol"],
-             "ecc_nodes": ["title", "time", "quarter", "year", "symbol"]}
-    for name in G.BASE_NODE_SETS:
-        key = G.NODE_KEYS[name]
-        if name in keyed:
-            def policy(s, i, key=key, cols=keyed[name]):
-                return upsert(s, i, key, cols)
-        else:
-            policy = merge_set
-        store.merge(name, build.graph_set(name), policy)
-    for name in G.BASE_EDGE_SETS:
-        store.merge(name, build.graph_set(name), merge_set)
-    return set_counts(store, G.BASE_NODE_SETS + G.BASE_EDGE_SETS)
+    names = G.BASE_NODE_SETS + G.BASE_EDGE_SETS
+    append_sets(store, {name: build.graph_set(name) for name in names})
+    return set_counts(store, names)
+
+
+def load_in_parts(companies: DataFrame, load: Callable[[DataFrame], None], most: int = 20) -> list[tuple[int, str]]:
+    """Load ``companies`` together; where that fails, load halves apart, until the
+    companies at fault stand alone. Returns those with their errors; all others
+    are loaded. More than ``most`` failures are a fault of the target, not of
+    companies, and raise the last error. ``load`` must bear repetition."""
+    failed: list[tuple[int, str]] = []
+
+    def attempt(part: DataFrame) -> None:
+        try:
+            load(part)
+        except AnalysisException:
+            raise  # the plan is wrong, whatever the companies
+        except Exception as error:
+            low, high, middle = part.agg(F.min("companyid"), F.max("companyid"),
+                                         F.percentile_approx("companyid", 0.5, 1_000_000)).first()
+            if low == high:
+                failed.append((low, str(error)))
+            if low is None or len(failed) > most:
+                raise
+            if low < high:
+                middle = min(middle, high - 1)
+                attempt(part.filter(F.col("companyid") <= middle))
+                attempt(part.filter(F.col("companyid") > middle))
+
+    attempt(companies)
+    return failed
+
+
+def load_companies(build: Build, store: GraphStore, run_dir: str, run: str = "") -> DataFrame:
+    """Stage the statements of the build's companies and load them into
+    ``store``. A company that cannot be written does not stop the others; the
+    failed list under ``run_dir`` names it and all companies with invalid
+    statements. Returns the staged statements of the loaded companies."""
+    spark, staged_parts = build.src.spark, []
+    everything = build.load_companies.select("companyid")
+
+    def load(part: DataFrame) -> None:
+        own = build if part is everything else Build(build.src, company_ids=part, company=build.company, ecc=build.ecc)
+        staged = stage_statements(own, f"{run_dir}/stage/attempt-{uuid.uuid4().hex}")
+        load_transcript_graph(staged, own.ecc, own.src.stored_participant, store, run)
+        staged_parts.append(staged.statements)
+
+    refused = load_in_parts(everything, load)
+    status = X.load_status(build.load_companies, build.latest_keys).filter(F.col("status") == "failed")
+    refused = spark.createDataFrame([(companyid,) for companyid, _ in refused], "companyid BIGINT")
+    write_failed_ids(status.select("companyid").unionByName(refused), f"{run_dir}/failed/attempt-{uuid.uuid4().hex}")
+    empty = spark.createDataFrame([], X.STATEMENT_SCHEMA)
+    return functools.reduce(DataFrame.unionByName, staged_parts or [empty])
 
 
 def counts_report(spark: SparkSession, sets: list[tuple[str, DataFrame | None]]) -> DataFrame:
@@ -135,10 +197,15 @@ def company_load_status(build: Build, failed_path: str) -> DataFrame:
     return status
 
 
-def company_lookup(company: DataFrame, companyid: int) -> DataFrame:
-    """One master company (companyid, companyname, country, industry)."""
-    return (company.filter(F.col("companyid") == F.lit(companyid))
-            .select("companyid", "companyname", "country", "industry"))
+def company_lookup(src: Sources, company: DataFrame, companyid: int) -> DataFrame:
+    """One master company with each of its transcripts since the cutoff, or with
+    none; an unknown id gives no row. Both tables are filtered while they are read."""
+    found = (company.filter(F.col("companyid") == F.lit(companyid))
+             .select("companyid", "companyname", "country", "industry"))
+    calls = (src.transcript_detail
+             .filter((F.col("companyid") == F.lit(companyid)) & (F.col("mostimportantdateutc") >= F.lit(CUTOFF)))
+             .select("companyid", "keydevid", "transcriptid").distinct())
+    return found.join(calls, "companyid", "left")
 
 
 def companies_after(company: DataFrame, companyid: int) -> DataFrame:
@@ -170,25 +237,33 @@ def failed_list_round_trip(build: Build, path: str) -> DataFrame:
     return parse_failed_ids(read_failed_lines(build.src.spark, path))
 
 
+LASTING_RUNS = ["first", "second", "retry"]
+
+
 def lasting_graph_load(src: Sources, run_dir: str) -> DataFrame:
     """Load the transcript graph in three runs into one stored graph: companies
     up to the middle one, those after it, then the failed list. Returns, per run
-    and set, the rows ``added``, those ``changed`` and the size after the run."""
-    company = Build(src).company
-    middle = middle_company(company) or 0
-    runs = [company.filter(F.col("companyid") <= middle), companies_after(company, middle),
-            retry_companies(src, src.failed_company_log)]
+    and set, the rows ``added``, those ``changed`` and the size after the run.
+
+    Started again on the same ``run_dir``, it skips the runs that finished and
+    repeats the one that was stopped, which changes nothing that is already in.
+    """
+    build = Build(src)
+    middle = middle_company(build.company) or 0
+    parts = [build.company.filter(F.col("companyid") <= middle), companies_after(build.company, middle),
+             retry_companies(src, src.failed_company_log)]
     store = GraphStore(src.spark, f"{run_dir}/graph")
-    store.write("participant_nodes", src.stored_participant)
-    names, report = G.TRANSCRIPT_NODE_SETS + G.TRANSCRIPT_EDGE_SETS, []
-    for number, companies in enumerate(runs, 1):
-        before = {name: store.read(name) for name in names}
-        build = Build(src, company_ids=companies.select("companyid"))
-        load_transcript_graph(stage_statements(build, f"{run_dir}/stage-{number}"), build.ecc,
-                              src.stored_participant, store)
-        report += [changes_of_set(before[name], store.read(name), G.NODE_KEYS.get(name, ["src", "dst"]))
+    for run, companies in zip(LASTING_RUNS, parts):
+        if not exists(src.spark, f"{run_dir}/{run}.done"):
+            own = Build(src, company_ids=companies.select("companyid"), company=build.company, ecc=build.ecc)
+            load_companies(own, store, f"{run_dir}/{run}", run)
+            write_text(src.spark, f"{run_dir}/{run}.done", "")
+    report = []
+    for number in range(1, len(LASTING_RUNS) + 1):
+        runs = [STORED, *LASTING_RUNS[:number]]
+        report += [changes_of_set(store.read(name, runs[:-1]), store.read(name, runs), G.set_keys(name))
                    .select(F.lit(number).alias("run"), F.lit(name).alias("set"), "added", "changed", "rows")
-                   for name in names]
+                   for name in G.TRANSCRIPT_NODE_SETS + G.TRANSCRIPT_EDGE_SETS]
     return functools.reduce(DataFrame.unionByName, report)
 
 
@@ -212,15 +287,11 @@ def retry_companies(src: Sources, failed_lines: DataFrame) -> DataFrame:
 
 
 def retry_failed(src: Sources, failed_lines: DataFrame, run_dir: str, graph_dir: str) -> DataFrame:
-    """Reload statements for the listed companies and merge them into the graph
-    in ``graph_dir``. Companies that fail again go to a new failed list under
+    """Reload statements for the listed companies and add them to the graph in
+    ``graph_dir``. Companies that fail again go to a new failed list under
     ``run_dir``."""
     build = Build(src, company_ids=retry_companies(src, failed_lines))
-    staged = stage_statements(build, f"{run_dir}/stage")
-    load_transcript_graph(staged, build.ecc, src.stored_participant,
-                          GraphStore(src.spark, graph_dir))
-    company_load_status(build, f"{run_dir}/failed")
-    return staged.statements
+    return load_companies(build, GraphStore(src.spark, graph_dir), run_dir)
 
 
 def resume_load(src: Sources, checkpoint_path: str, run_dir: str, graph_dir: str) -> DataFrame:
@@ -231,14 +302,12 @@ def resume_load(src: Sources, checkpoint_path: str, run_dir: str, graph_dir: str
     after = int(text.strip()) if text and text.strip() else None
     build = Build(src)
     ids = build.company if after is None else companies_after(build.company, after)
-    build = Build(src, company_ids=ids.select("companyid"))
-    staged = stage_statements(build, f"{run_dir}/stage")
-    load_transcript_graph(staged, build.ecc, src.stored_participant,
-                          GraphStore(src.spark, graph_dir))
+    build = Build(src, company_ids=ids.select("companyid"), company=build.company)
+    statements = load_companies(build, GraphStore(src.spark, graph_dir), run_dir)
     last = build.load_companies.agg(F.max("companyid")).first()[0]
     if last is not None:
         write_text(src.spark, checkpoint_path, str(last))
-    return staged.statements
+    return statements
 
 
 FULL_BUILD_STAGES = ["company_master", "ecc_master", "base_graph", "extract_statements",

@@ -16,7 +16,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgraph.functions.scalars import (iso_datetime_text, null_safe_differs, utc_instant,
@@ -283,8 +283,8 @@ def constraint_violations(src: Sources, masters: Masters | None = None) -> DataF
     """Rows breaking the master tables' rules, one row per (rule, row).
 
     Rules on calls: null call id, null title, unknown company, and a call id
-    under several master companies (every company but the lowest, which keeps
-    the call). Rules on companies: a repeated companyid, a null name.
+    under several master companies (every company but the one that keeps the
+    call: the lowest whose row has a title). Rules on companies: a repeated companyid, a null name.
     """
     m = masters or build_masters(src)
     calls, company = m.calls, m.company
@@ -294,9 +294,11 @@ def constraint_violations(src: Sources, masters: Masters | None = None) -> DataF
         return df.select(F.lit(name).alias("rule"), F.col("companyid"), keydevid.alias("keydevid"))
 
     known = calls.join(company.select("companyid").distinct(), "companyid", "left_semi")
-    shared = (known.filter(F.col("keydevid").isNotNull())
-              .withColumn("__lowest", F.min("companyid").over(Window.partitionBy("keydevid")))
-              .filter(F.col("companyid") > F.col("__lowest")))
+    holders = (known.filter(F.col("keydevid").isNotNull()).groupBy("keydevid")
+               .agg(F.min(F.when(F.col("title").isNotNull(), F.col("companyid"))).alias("keeper"),
+                    F.min("companyid").alias("lowest"), F.max("companyid").alias("highest"))
+               .filter(F.col("lowest") < F.col("highest")))
+    shared = known.join(holders, "keydevid").filter(~F.col("companyid").eqNullSafe(F.col("keeper")))
     repeated = company.groupBy("companyid").count().filter(F.col("count") > 1)
     parts = [
         rule(calls.filter(F.col("keydevid").isNull()), "keydevid_null"),
@@ -317,8 +319,9 @@ WITH company_master AS ({COMPANY_MASTER_SQL}), calls AS ({DISTINCT_CALLS_SQL}),
 known AS (SELECT * FROM calls WHERE companyid IN (SELECT companyid FROM company_master)
           AND keydevid IS NOT NULL),
 shared AS (SELECT companyid, keydevid FROM (
-             SELECT companyid, keydevid, min(companyid) OVER (PARTITION BY keydevid) AS lowest
-             FROM known) WHERE companyid > lowest)
+             SELECT companyid, keydevid, count(DISTINCT companyid) OVER (PARTITION BY keydevid) AS companies,
+                    min(companyid) FILTER (WHERE title IS NOT NULL) OVER (PARTITION BY keydevid) AS keeper
+             FROM known) WHERE companies > 1 AND companyid IS DISTINCT FROM keeper)
 SELECT DISTINCT * FROM (
   SELECT 'keydevid_null' AS rule, companyid, keydevid FROM calls WHERE keydevid IS NULL
   UNION ALL SELECT 'title_null', companyid, keydevid FROM calls WHERE title IS NULL

@@ -45,9 +45,10 @@ def transcript_scope(src: Sources, company: DataFrame) -> DataFrame:
             .select("companyid", "keydevid", "transcriptid"))
 
 
-def latest_component_keys(src: Sources, company: DataFrame) -> DataFrame:
-    """``latest_components`` without the text column."""
-    scope = transcript_scope(src, company)
+def latest_component_keys(src: Sources, company: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+    """``latest_components`` without the text column. Another ``scope`` makes it
+    the latest among those transcripts alone."""
+    scope = transcript_scope(src, company) if scope is None else scope
     comps = src.transcript_component.select(
         "transcriptid", F.col("componentorder").alias("c_componentorder"),
         F.col("transcriptcomponentid").alias("c_transcriptcomponentid"),
@@ -166,39 +167,15 @@ def ordered_statements(statement_keys: DataFrame) -> DataFrame:
                     (F.col("offset") + F.row_number().over(within)).cast("bigint").alias("position")))
 
 
-# Equivalent SQL over the source tables, for the tests.
-
-LATEST_COMPONENTS_SQL = f"""
-WITH company_master AS ({COMPANY_MASTER_SQL}),
-scope AS (
-  SELECT companyid, keydevid, transcriptid FROM transcript_detail
-  WHERE mostimportantdateutc >= DATE '2014-01-01'
-    AND companyid IN (SELECT companyid FROM company_master)
-    AND transcriptid IN (SELECT transcriptid FROM transcript)),
-candidates AS (
-  SELECT s.companyid, s.keydevid, s.transcriptid, c.componentorder AS c_componentorder,
-         c.transcriptcomponentid AS c_transcriptcomponentid,
-         c.transcriptpersonid AS c_transcriptpersonid, p.transcriptpersonname, p.speakertypename,
-         c.componenttext,
-         row_number() OVER (PARTITION BY s.companyid, s.keydevid, c.componentorder
-           ORDER BY s.transcriptid DESC NULLS LAST, c.transcriptcomponentid ASC NULLS LAST,
-                    p.transcriptpersonname ASC NULLS LAST, p.speakertypename ASC NULLS LAST) AS rn
-  FROM scope s
-  JOIN transcript_component c ON c.transcriptid = s.transcriptid
-  JOIN transcript_person p ON p.transcriptcomponentid = c.transcriptcomponentid)
-SELECT companyid, keydevid, transcriptid, c_componentorder, c_transcriptcomponentid,
-       c_transcriptpersonid, transcriptpersonname, speakertypename, componenttext
-FROM candidates WHERE rn = 1
-"""
-
-EXTRACT_STATEMENTS_SQL = f"""
+# Equivalent SQL over the source tables and the table ``latest_components``, for the tests.
+EXTRACT_STATEMENTS_SQL = """
 SELECT companyid, keydevid, transcriptid, c_componentorder, c_transcriptcomponentid,
        c_transcriptpersonid, transcriptpersonname, speakertypename, componenttext
 FROM (
   SELECT *, row_number() OVER (PARTITION BY companyid, c_transcriptcomponentid
     ORDER BY transcriptid ASC NULLS LAST, c_transcriptcomponentid ASC NULLS LAST,
              c_componentorder ASC NULLS LAST, keydevid ASC NULLS LAST) AS rn
-  FROM ({LATEST_COMPONENTS_SQL})
+  FROM latest_components
 ) WHERE rn = 1
 """
 
@@ -224,21 +201,21 @@ SELECT companyid, c_transcriptpersonid, transcriptpersonname, speakertypename, k
 ) WHERE rn = 1
 """
 
-DUPLICATE_COMPONENT_COUNT_SQL = f"""
+DUPLICATE_COMPONENT_COUNT_SQL = """
 SELECT companyid, count(*) - count(DISTINCT c_transcriptcomponentid) AS duplicates
-FROM ({LATEST_COMPONENTS_SQL}) GROUP BY companyid
+FROM latest_components GROUP BY companyid
 """
 
 COMPANIES_WITHOUT_DATA_SQL = f"""
 WITH company_master AS ({COMPANY_MASTER_SQL})
 SELECT companyid, companyname FROM company_master
-WHERE companyid NOT IN (SELECT companyid FROM ({LATEST_COMPONENTS_SQL}))
+WHERE companyid NOT IN (SELECT companyid FROM latest_components)
 """
 
 COMPANY_LOAD_STATUS_SQL = f"""
 WITH company_master AS ({COMPANY_MASTER_SQL}),
 per AS (SELECT companyid, count(*) AS statements, count(*) FILTER (WHERE keydevid IS NULL) AS invalid
-        FROM ({LATEST_COMPONENTS_SQL}) GROUP BY companyid)
+        FROM latest_components GROUP BY companyid)
 SELECT m.companyid,
        CASE WHEN coalesce(p.invalid, 0) > 0 THEN 'failed'
             WHEN coalesce(p.statements, 0) = 0 THEN 'no_data' ELSE 'loaded' END AS status,

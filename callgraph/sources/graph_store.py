@@ -1,56 +1,98 @@
-"""A folder of graph node and edge sets, one Parquet dataset per set.
+"""A folder of graph node and edge sets that only grows.
 
-Each write of a set goes to a new attempt folder, because a merge reads the
-current version and overwriting the path a plan reads from would delete its own
-input. A finished attempt is published as the next version (``v00001``, ...), a
-small file that names it. A write stopped half-way is never read, and the run
-can start again in the same store.
+A load adds its own rows to a set as a new version and rewrites nothing. A reader
+takes, for each key, the row of the latest version that has the key, so later
+loads win, and a version can also say that keys are gone. ``compact`` sums up what a
+reader would see, which later reads start from; the versions before it stay.
+
+Each version belongs to a named run. So the graph can also be read as certain
+runs alone would have left it, for a report of what a run changed or to undo one.
+
+Rows are written to a new attempt folder, and a finished attempt is published as
+the next version (``v00001``, ...), a small file that names it. A write that
+stopped half-way is never read, and its run can start again in the same store.
 """
 
 from __future__ import annotations
 
+import functools
+import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callgraph.sources.workspace import child_names, publish, read_text
 
+GONE, VERSION = "_gone", "_version"
+
 
 class GraphStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self, name: str) -> list[int]:
-        return sorted(int(child[1:]) for child in child_names(self.spark, f"{self.root}/{name}")
-                      if child.startswith("v") and child[1:].isdigit())
-
-    def read(self, name: str) -> DataFrame | None:
-        versions = self._versions(name)
+    def versions(self, name: str) -> list[dict]:
+        """What is known of each version of a set, oldest first."""
+        numbers = sorted(int(child[1:]) for child in child_names(self.spark, f"{self.root}/{name}")
+                         if child.startswith("v") and child[1:].isdigit())
+        return [{"number": n} | json.loads(read_text(self.spark, f"{self.root}/{name}/v{n:05d}")) for n in numbers]
+
+    def append(self, name: str, rows: DataFrame, keys: Sequence[str], run: str = "",
+               gone: DataFrame | None = None, new_keys: bool = False) -> None:
+        """Add ``rows`` (one for each key) to a set: they take the place of stored
+        rows with the same ``keys``. Keys in ``gone`` leave the set. ``new_keys``
+        states that no key is stored yet; readers then need not look for
+        earlier rows. A run that was stopped may append its rows again."""
+        version = rows.withColumn(GONE, F.lit(False))
+        if gone is not None:
+            version = version.unionByName(gone.select(*keys, F.lit(True).alias(GONE)), allowMissingColumns=True)
+        kind = "new" if new_keys and gone is None else "change"
+        written = self._written(name, version) | {"kind": kind, "keys": list(keys), "run": run}
+        number = len(self.versions(name)) + 1
+        while not publish(self.spark, f"{self.root}/{name}/v{number:05d}", json.dumps(written)):
+            number += 1
+
+    def _written(self, name: str, rows: DataFrame) -> dict:
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        rows.write.mode("error").parquet(f"{self.root}/{name}/{attempt}")
+        return {"attempt": attempt, "schema": rows.schema.json()}
+
+    def read(self, name: str, runs: Collection[str] | None = None) -> DataFrame | None:
+        """The set as it stands, or as ``runs`` alone would have left it; None if
+        nothing was ever written."""
+        versions = self.versions(name)
+        if runs is None:
+            sums = [v["number"] for v in versions if v["kind"] == "sum"]
+            versions = [v for v in versions if v["number"] >= max(sums, default=0)]
+        else:
+            versions = [v for v in versions if v["kind"] != "sum" and v["run"] in runs]
         if not versions:
             return None
-        attempt = read_text(self.spark, f"{self.root}/{name}/v{versions[-1]:05d}")
-        return self.spark.read.parquet(f"{self.root}/{name}/{attempt}")
-
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it as read back."""
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        attempt = f"attempt-{uuid.uuid4().hex}"
-        df.write.mode("error").parquet(f"{self.root}/{name}/{attempt}")
-        if not publish(self.spark, f"{self.root}/{name}/v{nxt:05d}", attempt):
+        rows = functools.reduce(DataFrame.unionByName, [self._rows(name, v) for v in versions])
+        changes = [v for v in versions if v["kind"] == "change"]
+        if changes and len(versions) > 1:
+            keys = versions[-1]["keys"]
+            latest = (functools.reduce(DataFrame.unionByName, [self._rows(name, v).select(*keys, VERSION) for v in changes])
+                      .groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(VERSION).alias("_latest")))
+            same = functools.reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+            rows = rows.join(latest, same & (F.col(VERSION) < F.col("_latest")), "left_anti")
+        return rows.where(~F.col(GONE)).drop(GONE, VERSION)
+
+    def _rows(self, name: str, version: dict) -> DataFrame:
+        schema = StructType.fromJson(json.loads(version["schema"]))
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{version['attempt']}")
+        return rows.withColumn(VERSION, F.lit(version["number"]))
+
+    def compact(self, name: str) -> None:
+        """Sum up the set in one version that reads start from."""
+        versions = self.versions(name)
+        written = self._written(name, self.read(name).withColumn(GONE, F.lit(False)))
+        written |= {"kind": "sum", "keys": versions[-1]["keys"], "run": ""}
+        if not publish(self.spark, f"{self.root}/{name}/v{versions[-1]['number'] + 1:05d}", json.dumps(written)):
             raise RuntimeError(f"another run has written {name} to {self.root} at the same time")
-        return self.spark.read.parquet(f"{self.root}/{name}/{attempt}")
-
-    def merge(self, name: str, incoming: DataFrame,
-              policy: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Merge ``incoming`` into the current version under ``policy``
-        (stored, incoming) -> merged; the first write stores ``incoming``."""
-        stored = self.read(name)
-        merged = incoming if stored is None else policy(stored, incoming)
-        return self.write(name, merged)
 
     def count(self, name: str) -> int:
         df = self.read(name)

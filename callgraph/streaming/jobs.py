@@ -249,6 +249,6 @@ FROM transcript_detail
 WHERE mostimportantdateutc >= DATE '2014-01-01' AND keydevid IS NOT NULL
 GROUP BY 1, 2
 """
-STREAM_LATEST_COMPONENTS_SQL = X.LATEST_COMPONENTS_SQL
+STREAM_LATEST_COMPONENTS_SQL = "SELECT * FROM latest_components"
 STREAM_PARTICIPANT_UPSERT_SQL = G.PARTICIPANT_UPSERT_SQL
 STREAM_ECC_APPEND_SQL = M.ECC_MASTER_SQL

@@ -51,13 +51,23 @@ def _release_cached_tables(request):
         request.getfixturevalue("spark").catalog.clearCache()
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+_latest: dict[str, str] = {}
+
+
+def duck(folder: str, spark=None) -> duckdb.DuckDBPyConnection:
+    """The tables of ``folder`` as views; with a session also latest_components."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    if spark is not None:
+        if folder not in _latest:
+            from callgraph import jobs
+            _latest[folder] = tempfile.mkdtemp(prefix="callgraph-latest-")
+            jobs.latest_components(spark, folder).write.mode("append").parquet(_latest[folder])
+        con.execute(f"CREATE VIEW latest_components AS SELECT * FROM read_parquet('{_latest[folder]}/*.parquet')")
     return con
 
 

@@ -234,17 +234,30 @@ def test_nan_to_null_and_default_columns(spark):
     from callgraph.functions.scalars import nan_to_null, with_default_columns
     df = spark.createDataFrame([(1.5,), (float("nan"),), (None,)], "x DOUBLE")
     assert [r[0] for r in df.select(nan_to_null("x")).collect()] == [1.5, None, None]
-    # Made-up column names and labels.
+    # Made-up labels.
     out = with_default_columns(spark.createDataFrame([(1, None)], "a INT, country STRING"),
-                               {"country": "Unknown country", "industry": "Unknown industry"})
-    assert [tuple(r) for r in out.collect()] == [(1, None, "Unknown industry")]
+                               {"country": "nowhere", "industry": "none stated"})
+    assert [tuple(r) for r in out.collect()] == [(1, None, "none stated")]
 
 
-def test_company_lookup_and_companies_after(spark):
+def test_company_lookup_lists_each_transcript_once(spark, tmp_path):
     from callgraph.plans.loads import companies_after, company_lookup
-    company = spark.createDataFrame([(1, 3, "C", "S", "X", "I"), (2, 1, "A", "S", "X", "I"),
-                                     (3, 2, "B", "S", "X", "I")],
+    src = make_sources(spark, tmp_path, transcript_detail=[
+        detail(10, 7, 2), detail(10, 7, 2), detail(11, None, 2), detail(12, 8, 2, date=D(2013, 12, 31)),
+        detail(13, 9, 2, date=None), detail(14, 9, 3)])
+    company = spark.createDataFrame([(i, i, f"N{i}", "S", "X", "I") for i in (1, 2, 3)],
                                     "id BIGINT, companyid BIGINT, companyname STRING, symbol STRING, "
                                     "country STRING, industry STRING")
-    assert [r.companyname for r in company_lookup(company, 2).collect()] == ["B"]
+    def found(i):
+        return sorted((tuple(r) for r in company_lookup(src, company, i).collect()), key=str)
+    assert found(2) == [(2, "N2", "X", "I", 7, 10), (2, "N2", "X", "I", None, 11)]
+    assert found(1) == [(1, "N1", "X", "I", None, None)] and found(9) == []
     assert [r.companyid for r in companies_after(company, 1).collect()] == [2, 3]
+
+
+def test_a_shared_call_stays_with_the_lowest_company_that_has_a_title(spark):
+    calls = spark.createDataFrame([(1, 7, None), (2, 7, "t"), (3, 7, "t"), (1, 8, None), (2, 8, None), (9, 7, "t"), (2, 6, "t")],
+                                  "companyid BIGINT, keydevid BIGINT, title STRING")
+    company = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "companyid BIGINT, companyname STRING")
+    found = M.constraint_violations(None, M.Masters(company=company, ecc=None, calls=calls)).collect()
+    assert sorted((r.companyid, r.keydevid) for r in found if r.rule == "keydevid_shared") == [(1, 7), (1, 8), (2, 8), (3, 7)]

@@ -136,7 +136,7 @@ def test_export_covers_every_set_exactly(spark, tmp_path):
     from conftest import duck
     src = Sources(spark, source_dir("sf0.001"))
     report = {r.set: r for r in LD.graph_export_batches(src, str(tmp_path / "run")).collect()}
-    sizes = dict(duck(source_dir("sf0.001")).execute(LD.FULL_GRAPH_BUILD_SQL).fetchall())
+    sizes = dict(duck(source_dir("sf0.001"), spark).execute(LD.FULL_GRAPH_BUILD_SQL).fetchall())
     assert list(report) == G.NODE_SETS + G.EDGE_SETS
     for name, r in report.items():
         assert r.rows == sizes[name]
@@ -163,10 +163,10 @@ def test_export_sends_batches_to_a_callback(spark, tmp_path):
 def test_a_stopped_write_leaves_the_store_usable(spark, tmp_path):
     store = GraphStore(spark, str(tmp_path / "graph"))
     first = spark.range(3)
-    store.write("nodes", first)
+    store.append("nodes", first, ["id"])
     # What a write that stopped half-way leaves behind.
     first.write.parquet(f"{store.root}/nodes/attempt-stopped")
-    store.merge("nodes", spark.range(2, 5), lambda old, new: old.union(new).distinct())
+    store.append("nodes", spark.range(2, 5), ["id"])
     assert sorted(r.id for r in store.read("nodes").collect()) == [0, 1, 2, 3, 4]
 
 

@@ -1,5 +1,6 @@
 """Every query with a SQL statement of its result is compared, row for row,
-with that SQL run in DuckDB over the same Parquet tables."""
+with that SQL run in DuckDB over the same Parquet tables. Statements start from
+the table of latest components, which has hand-worked tests of its own."""
 
 from __future__ import annotations
 
@@ -26,7 +27,6 @@ CASES = {
     "constraint_violations": M.CONSTRAINT_VIOLATIONS_SQL,
     "cascade_delete": M.CASCADE_DELETE_SQL,
     "stale_master_rows": M.STALE_MASTER_ROWS_SQL,
-    "latest_components": X.LATEST_COMPONENTS_SQL,
     "extract_statements": X.EXTRACT_STATEMENTS_SQL,
     "participation_pairs": X.PARTICIPATION_PAIRS_SQL,
     "unique_participants": X.UNIQUE_PARTICIPANTS_SQL,
@@ -82,18 +82,17 @@ CASES = {
 # The odd tables hold nulls, repeated rows and repeated keys; the core
 # de-duplication and ranking queries are also checked there.
 ODD_CASES = ["best_symbol", "best_industry", "eligible_companies", "company_master",
-             "distinct_calls", "ecc_master", "constraint_violations", "latest_components",
-             "extract_statements", "unique_participants", "participant_nodes", "statement_nodes",
+             "distinct_calls", "ecc_master", "constraint_violations", "extract_statements", "unique_participants", "participant_nodes", "statement_nodes",
              "speaker_word_share", "company_name_changes", "source_validation", "source_orphans"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_equivalent_sql(spark, name):
     folder = source_dir("sf0.001")
-    assert_same(getattr(jobs, name)(spark, folder), duck(folder), CASES[name])
+    assert_same(getattr(jobs, name)(spark, folder), duck(folder, spark), CASES[name])
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
 def test_matches_equivalent_sql_on_odd_rows(spark, name):
     folder = source_dir("odd")
-    assert_same(getattr(jobs, name)(spark, folder), duck(folder), CASES[name])
+    assert_same(getattr(jobs, name)(spark, folder), duck(folder, spark), CASES[name])
