@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from callgraph.sources.workspace import saved
 
+#: A key that holds more than one in this many of all rows is a large one.
+LARGE = 1000
+
+
+def join_unevenly(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join on ``key``, unique in ``table``, when a few keys may hold many of the
+    ``rows``. There are at most ``LARGE`` such keys; their rows stay where they are
+    and receive a copy of the table's, all others meet by key."""
+    least = rows.count() / LARGE
+    large = saved(rows.groupBy(key).count().where(F.col("count") > least).select(key), "large-keys")
+    return (rows.join(F.broadcast(table.join(F.broadcast(large), key, "left_semi")), key)
+            .unionByName(rows.join(F.broadcast(large), key, "left_anti").join(table, key)))
+
 
 def components(links: DataFrame) -> DataFrame:
     """Label every id in ``links`` (``a``, ``b``) with the smallest id it can
@@ -21,13 +34,13 @@ def components(links: DataFrame) -> DataFrame:
     labels = saved(both.groupBy(F.col("a").alias("node"))
                    .agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
     while True:
-        near = (both.join(labels, F.col("b") == F.col("node")).groupBy("a")
+        near = (join_unevenly(both, labels.withColumnRenamed("node", "b"), "b").groupBy("a")
                 .agg(F.min("component").alias("near")))
-        step = (labels.join(near, F.col("node") == F.col("a"))
-                .select("node", F.col("component").alias("old"),
-                        F.least("component", "near").alias("component")))
-        ahead = labels.select(F.col("node").alias("label"), F.col("component").alias("ahead"))
-        step = saved(step.join(ahead, F.col("component") == F.col("label"), "left")
+        step = saved(labels.join(near, F.col("node") == F.col("a"))
+                     .select("node", F.col("component").alias("old"),
+                             F.least("component", "near").alias("component")), "steps")
+        ahead = labels.select(F.col("node").alias("component"), F.col("component").alias("ahead"))
+        step = saved(join_unevenly(step, ahead, "component")
                      .select("node", "old", F.least("component", "ahead").alias("component")), "labels")
         labels = step.select("node", "component")
         if step.where("component <> old").isEmpty():

@@ -184,9 +184,9 @@ def _rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
     that a link needs: ``node``, ``n_shingles``, ``key``.
 
     The order is by frequency, then by hash. Frequencies come from counts inside
-    each batch of texts, which find whatever many texts share; the ``COMMON``
-    most frequent shingles are enough. They decide only the order, which must be
-    the same for all sets but may be any: no link depends on them.
+    each batch of texts, which find whatever many texts share; about ``COMMON`` of
+    the most frequent shingles are enough. They decide only the order, which must
+    be the same for all sets but may be any: no link depends on them.
     """
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,8 +196,8 @@ def _rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(shingles[n > 1].view(np.int64)), pa.array(n[n > 1])],
                                              ["shingle", "n"])
 
-    counted = (texts.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle")
-               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON).collect())
+    counted = _most_frequent(saved(texts.select("text").mapInArrow(repeated, "shingle long, n long")
+                                   .groupBy("shingle").agg(F.sum("n").alias("n")), "shingle-counts"))
     common = np.array([r["shingle"] for r in counted], np.int64).view(np.uint64)
     often = np.array([r["n"] for r in counted], np.int64)[np.argsort(common)]
     common = np.sort(common)
@@ -220,6 +220,20 @@ def _rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
             .select("node", "n_shingles", F.explode("keys").alias("key")))
 
 
+def _most_frequent(counts: DataFrame) -> list:
+    """About ``COMMON`` of the most frequent shingles. A histogram of the counts
+    shows from which count on they fit; of those at that edge a part is drawn by
+    hash. So tasks send the driver what it keeps and nothing else."""
+    level = F.floor(4 * F.log2("n"))
+    room, edge, part = COMMON, 0, 0
+    for edge, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        part = 1000 * room // size
+        room -= size
+        if room <= 0:
+            break
+    return counts.where((level > edge) | (level == edge) & (F.pmod(F.xxhash64("shingle"), F.lit(1000)) < part)).collect()
+
+
 def _links_of_repeated_ids(members: DataFrame) -> DataFrame:
     """An id with several texts belongs to several classes: link their nodes."""
     several = (members.groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("high"))

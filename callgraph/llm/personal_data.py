@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import random
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections import deque
 from collections.abc import Iterator
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -82,15 +84,16 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
             if kind != "phone":
                 yield kind, m.start(), m.end()
                 continue
-            groups = [g.span() for g in _DIGITS.finditer(text, m.start(), m.end())]
-            for i, (start, end) in enumerate(groups):
-                digits = end - start
-                for a, b in groups[i + 1:i + 15]:
-                    digits += b - a
+            last = deque(maxlen=15)
+            for group in _DIGITS.finditer(text, m.start(), m.end()):
+                last.append((m.start() if not last else group.start(), group.end() - group.start()))
+                digits, end = last[-1][1], group.end()
+                for start, own in [*last][-2::-1]:
+                    digits += own
                     if digits > 15:
                         break
                     if digits >= 6:
-                        yield kind, start if i else m.start(), b
+                        yield kind, start, end
 
 
 def features(kind: str, text: str, start: int, end: int) -> list[float]:
@@ -200,15 +203,22 @@ class CandidateModel:
         rows, labels, kinds = zip(*found)
         return np.array(rows), np.array(labels), np.array(kinds)
 
+    def _accepted(self, text: str, certain: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, float]]:
+        """(end, start, kind, chance) of the likely candidates outside the certain
+        spans, judged some thousand at a time."""
+        starts, ends = [a for a, _, _ in certain], [*accumulate((b for _, _, b in certain), max)]
+        free = (c for c in candidates(text)
+                if not (i := bisect_left(starts, c[2])) or ends[i - 1] <= c[1])
+        while some := [*islice(free, 10_000)]:
+            chance = self.trees.chance(np.array([features(kind, text, a, b) for kind, a, b in some]))
+            for c, (kind, a, b) in zip(chance.tolist(), some):
+                if c >= self.least[kind]:
+                    yield b, a, KINDS.index(kind), c
+
     def spans(self, text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Accepted candidates that overlap neither a certain span nor one another:
         those that cover most of the text, and of equal covers the likeliest."""
-        found = [*candidates(text)]
-        if not found:
-            return []
-        chance = self.trees.chance(np.array([features(kind, text, a, b) for kind, a, b in found]))
-        accepted = sorted((b, a, KINDS.index(kind), c) for c, (kind, a, b) in zip(chance.tolist(), found)
-                          if c >= self.least[kind] and not any(x < b and a < y for x, _, y in certain))
+        accepted = sorted(self._accepted(text, certain))
         ends, best = [b for b, *_ in accepted], [(0, 0.0, None)]
         for b, a, kind, c in accepted:
             covered, likely, before = best[bisect_right(ends, a)]
@@ -254,7 +264,8 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = with_personal_data(docs, CandidateModel())
     count = lambda kind: F.regexp_count("certain_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, KINDS[:4]), F.sha2("certain_spans", 256).alias("base_sha256"), "spans")
+    secrets = F.regexp_count("spans", F.lit("secret:")).cast("long").alias("n_secret")
+    return found.select("doc_id", *map(count, KINDS[:4]), F.sha2("certain_spans", 256).alias("base_sha256"), "spans", secrets)
 
 
 def redacted(text: str, spans: str) -> str:

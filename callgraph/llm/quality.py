@@ -60,13 +60,15 @@ class ByteNetwork:
 
 def fit(texts: list[bytes], labels: list[int], rounds: int = 12, rate: float = 0.01, seed: int = 5) -> ByteNetwork:
     """Fit by Adam on single texts. Only the chunk that gave a filter's maximum
-    passes a gradient back, so a step costs little more than a score."""
+    passes a gradient back, so a step costs little more than a score. Labels of
+    one kind, or none, tell no texts apart: every text then scores 1."""
     rng = np.random.default_rng(seed)
     shapes = {"bytes_in": (256, CHANNELS), "filters": (WIDTH * CHANNELS, FILTERS), "shift": (FILTERS,),
               "combine": (FILTERS,), "bias": (1,)}
     scale = {"bytes_in": 0.5, "filters": 1 / np.sqrt(WIDTH * CHANNELS), "shift": 0.0, "combine": 0.3, "bias": 0.0}
     net = ByteNetwork(**{k: rng.normal(0, 1, s).astype(np.float32) * np.float32(scale[k]) for k, s in shapes.items()})
-    if not texts:
+    if len(set(labels)) < 2:
+        net.combine[:], net.bias[:] = 0, 30
         return net
     data = [np.frombuffer(t, np.uint8) for t in texts]
     rare = 0.5 / np.maximum(np.bincount(labels, minlength=2) / len(labels), 1e-9)
@@ -104,7 +106,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                   label_column: str = "quality", sample: int = 2000, longest: int = 20_000) -> ByteNetwork:
     """Fit on a seeded sample of at most ``sample`` labelled rows, leaving out
     texts of more than ``longest`` characters. Rows without a label or a text
-    aren't used; with no rows left, the network keeps its random start."""
+    aren't used."""
     chosen = (labels.where(F.col(label_column).isin(0, 1)).select(
         F.col(id_column).alias("labelled_id"), F.col(label_column).cast("int").alias("label"))
         .orderBy(F.xxhash64("labelled_id"), "label").limit(sample))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +26,9 @@ from callgraph.sources.workspace import child_names, exists, publish, read_text
 
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A longer run of white space or of other characters is counted in pieces of this length.
+LONGEST_RUN = 100_000
+_RUN = re.compile(r"\s+|\S+")
 KEYS = ["source", "lang", "tokenizer"]
 SUMS = ["documents", "tokens"]
 SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -37,6 +41,16 @@ def vocabulary(name: str = "byte_bpe_50k", folder: str | None = None) -> tuple[s
         return name, file.read()
 
 
+def pieces(text: str) -> Iterator[str]:
+    """A text, cut only inside runs that are too long for the tokenizer."""
+    at = 0
+    for run in _RUN.finditer(text) if len(text) > LONGEST_RUN else ():
+        for cut in range(run.start() + LONGEST_RUN, run.end(), LONGEST_RUN):
+            yield text[at:cut]
+            at = cut
+    yield text[at:]
+
+
 def signed_counts(changes: DataFrame, tokenizers: list[tuple[str, bytes]]) -> DataFrame:
     """Sums of ``changes`` (``source``, ``lang``, ``text``, ``sign`` 1 or -1) for
     each tokenizer. A null text has no tokens but is a document; null sources and
@@ -50,7 +64,8 @@ def signed_counts(changes: DataFrame, tokenizers: list[tuple[str, bytes]]) -> Da
         for batch in batches:
             for name, encoding in encodings.items():
                 signs = batch.column(3).to_pylist()
-                tokens = [s * len(encoding.encode_ordinary(t.as_py() or "")) for s, t in zip(signs, batch.column(2))]
+                tokens = [s * sum(len(encoding.encode_ordinary(part)) for part in pieces(t.as_py() or ""))
+                          for s, t in zip(signs, batch.column(2))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), pa.array([name] * len(signs), pa.string()),
                      pa.array(signs, pa.int64()), pa.array(tokens, pa.int64())], [*KEYS, *SUMS])

@@ -85,6 +85,17 @@ def test_token_counts_follow_changes(spark):
     assert totals == {("a", "en"): (1, 3), ("b", None): (1, 0)}
 
 
+def test_long_runs_are_counted_in_pieces(spark):
+    texts = [" " * 5_000_000 + "end", "x" * 250_000, "word " * 60_000, None]
+    for text in texts[:3]:
+        parts = [*token_counts.pieces(text)]
+        assert "".join(parts) == text and max(len(run) for part in parts for run in re.findall(r"\s+|\S+", part)) <= 100_000
+    changes = spark.createDataFrame([("a", "en", t, 1) for t in texts], "source string, lang string, text string, sign int")
+    row = token_counts.signed_counts(changes, [token_counts.vocabulary()]).first()
+    assert row.documents == 4 and row.tokens > 60_000
+    assert token_counts.signed_counts(changes.limit(0), [token_counts.vocabulary()]).collect() == []
+
+
 def test_licences_by_sentences_in_order(spark):
     known = licenses.SENTENCES
     full = f"MIT\n\n{known['mit-grant'].replace(' to deal', chr(10) + 'to deal')}:\n\n{known['mit-notice']}."
@@ -139,6 +150,9 @@ def test_quality_of_odd_texts(spark):
     scores = {r.doc_id: r.score for r in quality.with_quality(docs.withColumn("score", F.lit("clash")), network).collect()}
     assert scores[1] == scores[2] and all(0 <= s <= 1 for s in scores.values())
     assert quality.with_quality(docs.limit(0), network).collect() == []
+    for labels in ([], [0, 0]):  # nothing to learn from
+        network = quality.fit([b"some text", b"other"][:len(labels)], labels)
+        assert all(r.score > 0.99 for r in quality.with_quality(docs, network).collect())
 
 
 def plain_spans(text):
@@ -176,6 +190,15 @@ def test_boosted_candidates_add_to_certain_spans(spark):
     assert personal_data.redacted(text, rows[1].spans) == 'Mail [email], token = "[secret]" from [ip]'
 
 
+def test_many_numbers_and_certain_spans_in_one_text():
+    # Made-up numbers; the address lies inside what looks like a phone number.
+    model = personal_data.CandidateModel()
+    text = "phone 030 123456, 10.0.0.1 and " + "12 345 6789 " * 20_000
+    certain = personal_data.certain_spans(text)
+    spans = model.spans(text, certain)
+    assert (6, 3, 16) in spans and not any(a < 26 and 18 < b for a, _, b in spans)
+
+
 def test_long_keys_and_phone_numbers_of_any_grouping():
     # Made-up phone numbers and keys.
     model, rng = personal_data.CandidateModel(), random.Random(4)
