@@ -18,7 +18,7 @@ from callgraph.sources.workspace import saved
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality network rejects."""
+    """Drop the documents that the quality network rejects; none without labels of both kinds."""
     network = quality.fit_on_labels(docs, read_table(spark, folder, "labels").where(~quality.held_out()))
     return quality.with_quality(docs, network, score_column="quality_score").where(
         "quality_score >= 0.3").drop("quality_score")
@@ -45,7 +45,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights."""
-    return mixture.mixed_documents(docs, mixture.alternating_weight())
+    mixed = mixture.mixed_documents(docs, mixture.alternating_weight())
+    return mixed.withColumn("n_chars", F.least("n_chars", F.length("text").cast("long")))
 
 
 STAGES = [
