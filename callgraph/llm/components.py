@@ -7,18 +7,27 @@ from pyspark.sql import functions as F
 
 from callgraph.sources.workspace import saved
 
-#: A key that holds more than one in this many of all rows is a large one.
-LARGE = 1000
-
-
-def join_unevenly(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Join on ``key``, unique in ``table``, when a few keys may hold many of the
-    ``rows``. There are at most ``LARGE`` such keys; their rows stay where they are
-    and receive a copy of the table's, all others meet by key."""
-    least = rows.count() / LARGE
-    large = saved(rows.groupBy(key).count().where(F.col("count") > least).select(key), "large-keys")
-    return (rows.join(F.broadcast(table.join(F.broadcast(large), key, "left_semi")), key)
-            .unionByName(rows.join(F.broadcast(large), key, "left_anti").join(table, key)))
+#: A key's rows are split into shards of about one in this many of all rows.
+SHARDS = 1000
+LEAST = 100
+
+
+def shards_of_large_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that hold many of the ``rows``, at most ``SHARDS`` of them, and into
+    how many shards each is split: ``key``, ``shards``."""
+    most = max(rows.count() / SHARDS, LEAST)
+    return saved(rows.groupBy(key).count().where(F.col("count") > most)
+                 .select(key, F.ceil(F.col("count") / most).cast("int").alias("shards")), "large-keys")
+
+
+def join_unevenly(rows: DataFrame, table: DataFrame, key: str, large: DataFrame | None = None) -> DataFrame:
+    """Join on ``key`` when a few keys may hold many of the
+    ``rows``: these are dealt to shards, each of which gets a copy of the table's row."""
+    large = F.broadcast(shards_of_large_keys(rows, key) if large is None else large)
+    number = F.coalesce("shards", F.lit(1))
+    dealt = rows.join(large, key, "left").withColumn("shard", F.pmod(F.xxhash64(*rows.columns), number).cast("int"))
+    copied = table.join(large, key, "left").withColumn("shard", F.explode(F.sequence(F.lit(0), number - 1)))
+    return dealt.drop("shards").join(copied.drop("shards"), [key, "shard"]).drop("shard")
 
 
 def components(links: DataFrame) -> DataFrame:

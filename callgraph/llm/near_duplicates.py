@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgraph.llm.components import components
+from callgraph.llm.components import components, join_unevenly, shards_of_large_keys
 from callgraph.llm.tables import read_table
 from callgraph.llm.words import mix, shingle_sets, text_blocks
 from callgraph.sources.workspace import saved
@@ -100,26 +100,25 @@ def _overlap_filter(words: int, percent: int):
     return linked
 
 
-def _within_bounds(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sizes and bitmaps allow a link."""
-    def side(name: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                            F.col("bitmap").alias(f"bits_{name}"))
-
+def _linked_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``, saved) whose sets reach the threshold. Texts are
+    fetched only where sizes and bitmaps allow that. A node that many others are
+    compared with is copied to several tasks."""
+    large = {side: shards_of_large_keys(pairs, side) for side in ("a", "b")}
+    compared = pairs
+    for side in ("a", "b"):
+        node = nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                            F.col("bitmap").alias(f"bits_{side}"))
+        compared = join_unevenly(compared, node, side, large[side])
     differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, n: total + n)
     sizes = F.col("n_a") + F.col("n_b")
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            .where((100 + percent) * (sizes - differing) >= 2 * percent * sizes)
-            .select("a", "b").distinct())
-
-
-def _linked_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets reach the threshold."""
-    return (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b")
+    possible = (compared.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                .where((100 + percent) * (sizes - differing) >= 2 * percent * sizes).select("a", "b"))
+    for side in ("b", "a"):
+        text = texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
+        possible = join_unevenly(possible, text, side, large[side])
+    return (possible.select("a", "b", "text_a", "text_b")
             .mapInArrow(_overlap_filter(words, percent), "a long, b long"))
 
 
@@ -157,7 +156,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     for turn in itertools.count():
         placed = _with_component(tiles, labels)
         pairs = saved(_star_pairs(placed, tested, turn), "pairs")
-        found = saved(_linked_pairs(_within_bounds(pairs, nodes, percent), texts, words, percent), "found")
+        found = saved(_linked_pairs(pairs, nodes, texts, words, percent), "found")
         n_pairs, n_found = pairs.count(), found.count()
         tested = tested.union(pairs) if tested else pairs
         if n_found:
@@ -170,7 +169,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     rare = saved(_rarest_shingles(texts.join(unsettled, "node"), words, percent), "rare-shingles")
     rest = saved(_possible_pairs(_with_component(rare, labels), nodes, percent)
                  .join(tested, ["a", "b"], "left_anti"), "pairs")
-    found = _linked_pairs(rest, texts, words, percent)
+    found = _linked_pairs(rest, nodes, texts, words, percent)
     labels = components(saved(links.union(found), "links"))
     groups = (members.join(labels, "node", "left").groupBy("id")
               .agg(F.min(F.coalesce("component", "node")).alias("component")))

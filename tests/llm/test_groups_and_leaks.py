@@ -7,6 +7,8 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from callgraph.llm import near_duplicates
+from callgraph.llm.components import join_unevenly, shards_of_large_keys
 from callgraph.llm.decontamination import alignment_scores, benchmark_matches
 from callgraph.llm.fingerprints import changed_paragraphs, compare_with_edits, fingerprints, likeness
 from callgraph.llm.near_duplicates import near_duplicate_groups
@@ -162,3 +164,21 @@ def test_branches_locate_the_edit():
     one, other = fingerprints(["a\nb\n\nc\nd", "a\nb\n\nc\nD"])
     assert changed_paragraphs(one, other) == [(1, 1)] and changed_paragraphs(one, one) == []
     assert len({f.split(":")[0] for f in fingerprints(["a b", "a  b", "A b", "a\nb", "a\n\nb", "a\n \nb"])}) == 6
+
+
+def test_uneven_join_equals_a_plain_join(spark):
+    rows = spark.range(5000).selectExpr("id", "if(id % 3 = 0, 7, id % 900) as key")
+    table = spark.range(0, 900, 2).selectExpr("id as key", "id * 2 as value")
+    large = shards_of_large_keys(rows, "key").collect()
+    assert [r.key for r in large] == [7] and large[0].shards >= 16
+    table = table.union(spark.sql("select 7L, 14L"))
+    found = join_unevenly(rows, table, "key").select("id", "key", "value").collect()
+    assert sorted(found) == sorted(rows.join(table, "key").select("id", "key", "value").collect())
+
+
+def test_only_the_most_frequent_shingles_reach_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COMMON", 100)
+    counts = spark.range(3000).selectExpr("id as shingle", "if(id < 60, 5000, if(id < 1000, 40, 2)) as n")
+    found = near_duplicates._most_frequent(counts)
+    assert {r.shingle for r in found} >= set(range(60)) and 70 < len(found) < 140
+    assert near_duplicates._most_frequent(counts.limit(0)) == []
