@@ -62,9 +62,16 @@ def read_staged(spark: SparkSession, stage_dir: str) -> Staged:
 
 
 def jsonl_round_trip(statements: DataFrame, path: str) -> DataFrame:
-    """Stage rows as JSON Lines and read them back with the declared schema."""
-    write_jsonl(statements, path)
-    return read_jsonl(statements.sparkSession, path, X.STATEMENT_SCHEMA)
+    """Stage rows as JSON Lines and read them back with the declared schema.
+
+    What was staged at ``path`` before is overwritten for every reader: the rows go
+    to a new attempt folder, and ``path``/current then names it. Nothing is deleted.
+    """
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    write_jsonl(statements, f"{path}/{attempt}")
+    write_text(statements.sparkSession, f"{path}/current", attempt)
+    return read_jsonl(statements.sparkSession, f"{path}/{read_text(statements.sparkSession, f'{path}/current')}",
+                      X.STATEMENT_SCHEMA)
 
 
 #: The run that an empty graph's first speaker nodes belong to.

@@ -35,6 +35,12 @@ def test_jsonl_round_trip_keeps_text_and_nulls(spark, tmp_path):
     assert rows(read_jsonl(spark, path, X.STATEMENT_SCHEMA)) == rows(df)
 
 
+def test_staging_again_overwrites(spark, tmp_path):
+    old, new = (spark.createDataFrame([(i, 7, 10, 1, 100, 5, "Name", None, "text")], X.STATEMENT_SCHEMA) for i in (1, 2))
+    LD.jsonl_round_trip(old, str(tmp_path / "stage"))
+    assert rows(LD.jsonl_round_trip(new, str(tmp_path / "stage"))) == rows(new)
+
+
 def test_jsonl_read_fails_fast_on_a_bad_line(spark, tmp_path):
     path = tmp_path / "bad"
     path.mkdir()
