@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgraph.llm.tables import read_table
 
+#: White space around a line that plays no part in comparing it.
+AROUND = " \t\r\x0b\f"
+
+
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(AROUND))
+
 
 def drop_boilerplate_lines(pages: DataFrame, host_column: str = "source", id_column: str = "doc_id",
                            text_column: str = "text", ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
@@ -25,7 +32,7 @@ def drop_boilerplate_lines(pages: DataFrame, host_column: str = "source", id_col
     """
     host, page = F.xxhash64(host_column), F.xxhash64(text_column)
     line_hashes = F.transform(F.split(text_column, "\n"),
-                              lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+                              lambda line: F.when(_bare(line) != "", F.xxhash64(_bare(line))))
     lines = pages.where(F.col(text_column).isNotNull()).select(
         F.col(host_column).isNull().alias("no_host"), host.alias("host"), F.col(id_column).alias("id"),
         page.alias("page"), F.array_compact(F.array_distinct(line_hashes)).alias("lines"))
@@ -43,8 +50,8 @@ def drop_boilerplate_lines(pages: DataFrame, host_column: str = "source", id_col
     joined = pages.join(marked, F.col(id_column).eqNullSafe(F.col("__id")) & (host == F.col("__host"))
                         & (F.col(host_column).isNull() == F.col("__no_host")), "left")
     split = F.split(text_column, "\n")
-    kept = F.filter(split, lambda line: ~F.array_contains("__boilerplate", F.xxhash64(F.trim(line)))
-                    | (F.trim(line) == ""))
+    kept = F.filter(split, lambda line: ~F.array_contains("__boilerplate", F.xxhash64(_bare(line)))
+                    | (_bare(line) == ""))
     has = F.col("__boilerplate").isNotNull()
     return joined.select(
         *[F.when(has, F.array_join(kept, "\n")).otherwise(F.col(text_column)).alias(c)

@@ -60,6 +60,14 @@ def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     assert line_dedup.drop_boilerplate_lines(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_lines_compare_without_white_space_around_them(spark):
+    ends = ["", "\r", "\t", "  ", "\x0b"]
+    rows = [(i, f"Menu{ends[i % 5]}\n\t\nown line {i}", "en", "site", 0) for i in range(30)] + [(99, "long line " * 50_000, "en", "site", 0)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("dropped_lines", F.lit("clash"))
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in line_dedup.drop_boilerplate_lines(docs.union(docs.limit(1))).collect()}
+    assert found == {i: (f"\t\nown line {i}", 1) for i in range(30)} | {99: (rows[-1][1], 0)}
+
+
 def test_boilerplate_of_a_section_goes_too(spark):
     every = {"site menu": 1, "half": 2, "section menu": 11, "small section": 20, "notice": 50, "quotation": 200}
     rows = [(i, "\n".join([f"own line {i}", *(line for line, n in every.items() if i % n == 0)]), "en", "large", 0)
