@@ -16,6 +16,7 @@ from callgraph.plans import dialogue as D
 from callgraph.plans import loads as LD
 from callgraph.plans import masters as M
 from callgraph.plans import network as N
+from callgraph.plans import people as P
 from callgraph.plans import textmining as T
 from callgraph.plans import quality as Q
 from callgraph.plans import transcripts as X
@@ -421,6 +422,11 @@ def participant_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.participant_pagerank(_build(spark, source_dir).participated_in_edges)
 
 
+def speaker_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return P.speaker_resolution(src.transcript_component, src.transcript_person)
+
+
 # Text mining.
 def near_duplicate_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)

@@ -172,14 +172,11 @@ def boilerplate_statements(src: Sources, digests: DataFrame, given_at: DataFrame
 def revision_changes(latest_keys: DataFrame) -> DataFrame:
     """Per call: positions, the latest transcript among them, and how many
     positions still come from an older revision."""
-    w = Window.partitionBy("companyid", "keydevid")
-    flagged = latest_keys.withColumn("latest", F.max("transcriptid").over(w))
-    agg = flagged.groupBy("companyid", "keydevid").agg(
-        F.count(F.lit(1)).alias("positions"),
-        F.max("transcriptid").alias("latest_transcriptid"),
-        F.count(F.when(F.col("transcriptid") < F.col("latest"), 1)).alias("stale_positions"))
-    return agg.select("companyid", "keydevid", "positions", "latest_transcriptid",
-                      F.col("stale_positions").cast("bigint"))
+    per_transcript = latest_keys.groupBy("companyid", "keydevid", "transcriptid").agg(F.count(F.lit(1)).alias("n"))
+    latest = F.max(F.struct("transcriptid", "n"))
+    return per_transcript.groupBy("companyid", "keydevid").agg(
+        F.sum("n").alias("positions"), latest["transcriptid"].alias("latest_transcriptid"),
+        (F.sum("n") - latest["n"]).alias("stale_positions"))
 
 
 def analyst_to_executive_moves(statement_keys: DataFrame, call_rows: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def _position_winner():
         F.bitwise_not("transcriptid").alias("newest"),
         *nulls_last("c_transcriptcomponentid"), *nulls_last("transcriptpersonname"),
         *nulls_last("speakertypename"),
-        F.col("transcriptid"), F.col("c_transcriptpersonid"), F.col("componenttext"))
+        F.col("transcriptid"), F.col("c_transcriptpersonid"))
 
 
 def stream_latest_components(spark: SparkSession, source_dir: str, component_path: str,
@@ -116,7 +116,8 @@ def stream_latest_components(spark: SparkSession, source_dir: str, component_pat
 
     Spark's state store holds one winner per position; each micro-batch
     emits the positions whose winner changed, and the result is the last
-    emitted winner per position.
+    emitted winner per position. State and changes hold ids and names only; the
+    texts are read from the arrived files at the end, which must still be there.
     """
     src = Sources(spark, source_dir)
     build = Build(src)
@@ -127,7 +128,7 @@ def stream_latest_components(spark: SparkSession, source_dir: str, component_pat
     comps = read_stream(spark, component_path, "transcript_component", max_files_per_trigger).select(
         "transcriptid", F.col("componentorder").alias("c_componentorder"),
         F.col("transcriptcomponentid").alias("c_transcriptcomponentid"),
-        F.col("transcriptpersonid").alias("c_transcriptpersonid"), "componenttext")
+        F.col("transcriptpersonid").alias("c_transcriptpersonid"))
     candidates = comps.join(scope, "transcriptid").join(persons, "c_transcriptcomponentid")
     winners = candidates.groupBy("companyid", "keydevid", "c_componentorder").agg(
         F.min(_position_winner()).alias("w"))
@@ -139,13 +140,16 @@ def stream_latest_components(spark: SparkSession, source_dir: str, component_pat
     if changes is None:
         return spark.createDataFrame([], X.STATEMENT_SCHEMA)
     last = keep_first(changes, ["companyid", "keydevid", "c_componentorder"], [desc("batch_id")])
+    texts = (spark.read.schema(SOURCE_SCHEMAS["transcript_component"]).parquet(component_path)
+             .select(F.col("transcriptcomponentid").alias("id"), "componenttext").dropDuplicates(["id"]))
+    last = last.join(texts, F.col("w.c_transcriptcomponentid") == F.col("id"))
     return last.select("companyid", "keydevid", F.col("w.transcriptid").alias("transcriptid"),
                        "c_componentorder",
                        F.col("w.c_transcriptcomponentid").alias("c_transcriptcomponentid"),
                        F.col("w.c_transcriptpersonid").alias("c_transcriptpersonid"),
                        F.col("w.transcriptpersonname").alias("transcriptpersonname"),
                        F.col("w.speakertypename").alias("speakertypename"),
-                       F.col("w.componenttext").alias("componenttext"))
+                       "componenttext")
 
 
 # Speaker nodes upserted per micro-batch.
