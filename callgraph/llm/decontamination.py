@@ -5,7 +5,8 @@ three-word run of a test item is a seed: those that survive in an edited copy
 can be common ones. A document that holds a seed is aligned with the item around
 that place by Smith-Waterman (match 1, mismatch -1, gap -1); the score is the
 share of the item that the best alignment reaches. Places with too few of the
-item's words to reach the threshold are not aligned.
+item's words to reach the threshold are not aligned. An item of one or two words
+is found where it is a whole line.
 
 Documents are only scanned, never shuffled. The test items travel to them in
 blocks of a bounded size, so a larger benchmark takes more scans, not more
@@ -44,6 +45,7 @@ class Items:
     firsts: np.ndarray  # of each n-gram in the two arrays below
     gram_item: np.ndarray
     gram_place: np.ndarray
+    short: dict[bytes, list[int]]  # items without n-grams by their words
 
     @classmethod
     def of(cls, ids: pa.Array, texts: list[str]) -> Items:
@@ -57,8 +59,19 @@ class Items:
         grams, (place, item) = ngram_hashes(words, SEED_WORDS)[place], (place, item)
         order = np.argsort(grams, kind="stable")
         distinct, firsts = np.unique(grams[order], return_index=True)
+        short: dict[bytes, list[int]] = {}
+        for i in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < SEED_WORDS)).tolist():
+            short.setdefault(words[bounds[i]:bounds[i + 1]].tobytes(), []).append(i)
         return cls(ids, words, bounds, distinct, np.append(firsts, len(grams)), item[order],
-                   (place - bounds[item])[order])
+                   (place - bounds[item])[order], short)
+
+    def whole_lines(self, words: np.ndarray, bounds: np.ndarray, lines: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, first word) of each line that is one of the short items."""
+        sizes = np.diff(lines)
+        for i in np.flatnonzero((sizes > 0) & (sizes < SEED_WORDS)).tolist():
+            for item in self.short.get(words[lines[i]:lines[i + 1]].tobytes(), []):
+                text = int(np.searchsorted(bounds, lines[i], "right")) - 1
+                yield text, item, int(lines[i] - bounds[text])
 
 
 def _inside(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,8 +173,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     document and item with its ``score`` (from ``threshold`` to 1) and
     ``near_word``, the word of the document from which the item was searched.
 
-    Items of fewer than three words match nothing, as ordinary text holds them
-    by chance; so do null texts on either side. Repeated test items count once;
+    Items of one or two words match whole lines only, as ordinary text holds them by
+    chance. Null texts and texts without words match nothing on either side. Repeated test items count once;
     repeated document rows each give their rows. Empty tables give no rows.
     """
     spark = docs.sparkSession
@@ -178,7 +191,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
         some = tests.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).orderBy("item", "text").collect()
         items = Items.of(pa.array([r["item"] for r in some], to_arrow_type(tests.schema["item"].dataType)),
                          [r["text"] for r in some])
-        if len(items.grams):
+        if len(items.words):
             found = found.union(rows.mapInArrow(_matcher(items, threshold), schema))
     return found.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "score", "near_word")
 
@@ -189,9 +202,14 @@ def _matcher(items: Items, threshold: float):
         for batch in batches:
             hits = []
             for row, data, offsets in text_blocks(batch.column(1)):
-                words, bounds = word_hashes(data, offsets, BY_PUNCTUATION)
+                # Lines matter only to short items.
+                cuts = np.union1d(offsets, np.flatnonzero(data == 10)) if items.short else offsets
+                words, lines = word_hashes(data, cuts, BY_PUNCTUATION)
+                bounds = lines[np.searchsorted(cuts, offsets)] if items.short else lines
                 places, grams = finder.find(words, bounds)
                 best: dict[tuple[int, int], tuple[float, int]] = {}
+                for doc, item, start in items.whole_lines(words, bounds, lines) if items.short else ():
+                    best.setdefault((doc, item), (1.0, start))
                 for tries in _tries(items, bounds, places, grams):
                     for pair, score, start in _align(items, words, bounds, tries, threshold):
                         if score > best.get(pair, (0.0, 0))[0]:

@@ -21,6 +21,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -100,15 +101,32 @@ def _pieces(hashes: str) -> list[str]:
     return [hashes[i:i + 8] for i in range(0, len(hashes), 8)]
 
 
-def changed_paragraphs(one: str, other: str) -> list[tuple[int, int]]:
-    """(section, paragraph) of the first text, both from 0, whose branches
-    differ from the other text's. Sections pair up by place."""
-    if one.partition(":")[0] == other.partition(":")[0]:
-        return []
-    mine, theirs = (f.split(":")[1].split("/") for f in (one, other))
-    theirs += [""] * (len(mine) - len(theirs))
-    return [(s, i // 8) for s, (x, y) in enumerate(zip(mine, theirs)) if x != y
-            for i in range(0, len(x), 8) if x[i:i + 8] != y[i:i + 8]]
+def changed_paragraphs(one: str, other: str) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """What differs between two texts: the paragraphs that only the first has in
+    their place, and those that only the second has, as (section, paragraph) from 0.
+
+    Equal sections are matched first, then equal paragraphs between them, so what
+    was inserted or removed doesn't mark what follows it. Two empty lists for
+    unequal texts mean that they differ in blank lines only.
+    """
+    only_one, only_other = [], []
+    if one.partition(":")[0] != other.partition(":")[0]:
+        mine, theirs = (f.split(":")[1].split("/") for f in (one, other))
+        for a, b, c, d in _unmatched(mine, theirs):
+            left, right = _places(mine, a, b), _places(theirs, c, d)
+            for e, f, g, h in _unmatched([p for *_, p in left], [p for *_, p in right]):
+                only_one += [(s, i) for s, i, _ in left[e:f]]
+                only_other += [(s, i) for s, i, _ in right[g:h]]
+    return only_one, only_other
+
+
+def _unmatched(one: list[str], other: list[str]) -> list[tuple[int, int, int, int]]:
+    """Stretches of two lists between their common parts."""
+    return [at for tag, *at in SequenceMatcher(None, one, other, autojunk=False).get_opcodes() if tag != "equal"]
+
+
+def _places(sections: list[str], first: int, end: int) -> list[tuple[int, int, str]]:
+    return [(s, i, p) for s in range(first, end) for i, p in enumerate(_pieces(sections[s]))]
 
 
 def _compared(ids: list, texts: list[str], following: list[str]) -> pa.RecordBatch:

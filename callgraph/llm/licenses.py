@@ -38,6 +38,34 @@ SENTENCES = {
                "provided that the following conditions are met",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
                    "or promote products derived from this software without specific prior written permission",
+    "apache-2-title": "Apache License Version 2.0, January 2004",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                 "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                 "copies",
+    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "mpl-2-title": "Mozilla Public License Version 2.0",
+    "epl-2": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+             "License 2.0",
+    "gpl-2-title": "GNU General Public License Version 2, June 1991",
+    "gpl-3-title": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl-2.1-title": "GNU Lesser General Public License Version 2.1, February 1999",
+    "lgpl-3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "agpl-3-title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "gpl-2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                  "General Public License as published by the Free Software Foundation; either version 2 of the "
+                  "License, or (at your option) any later version",
+    "lgpl-2.1-free": "This library is free software; you can redistribute it and/or modify it under the terms of the "
+                     "GNU Lesser General Public License as published by the Free Software Foundation; either version "
+                     "2.1 of the License, or (at your option) any later version",
+    "agpl-3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   "Affero General Public License as published by the Free Software Foundation, either version 3 of "
+                   "the License, or (at your option) any later version",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "cc0-title": "CC0 1.0 Universal",
+    "cc-by-short": "CC BY 4.0",
+    "cc-by-licensed": "Licensed under CC BY 4.0",
+    "cc-by-sa-work": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-nc-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
@@ -49,11 +77,25 @@ RULES = [
     ("Apache-2.0", ["apache-2-header", "apache-2-comply", "apache-2-copy"]), ("Apache-2.0", ["apache-2-header"]),
     ("Apache-2.0", ["apache-2", "apache-2-comply", "apache-2-copy"]), ("MIT", ["mit-grant", "mit-notice"]),
     ("BSD-3-Clause", ["bsd-use", "bsd-endorse"]), ("BSD-2-Clause", ["bsd-use"]),
+    ("GPL-3.0-only", ["gpl-3-title", "gpl-free"]),
     ("GPL-3.0-or-later", ["gpl-free"]), ("GPL-3.0-only", ["gpl-3"]), ("Apache-2.0", ["apache-2"]), ("MIT", ["mit"]),
     ("MIT", ["mit-licensed"]), ("MIT", ["mit-grant"]), ("CC-BY-4.0", ["cc-by"]), ("CC-BY-NC-4.0", ["cc-by-nc"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa"]), ("LicenseRef-all-rights-reserved", ["reserved"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa"]), ("Apache-2.0", ["apache-2-title"]), ("ISC", ["isc-grant"]), ("MPL-2.0", ["mpl-2"]),
+    # A full text ends with a notice to copy, which says nothing about the text that carries it.
+    ("GPL-2.0-only", ["gpl-2-title", "gpl-2-free"]), ("LGPL-2.1-only", ["lgpl-2.1-title", "lgpl-2.1-free"]),
+    ("AGPL-3.0-only", ["agpl-3-title", "agpl-3-free"]), ("MPL-2.0", ["mpl-2-title"]), ("EPL-2.0", ["epl-2"]),
+    ("GPL-2.0-or-later", ["gpl-2-free"]), ("LGPL-2.1-or-later", ["lgpl-2.1-free"]),
+    ("AGPL-3.0-or-later", ["agpl-3-free"]), ("GPL-2.0-only", ["gpl-2-title"]), ("GPL-3.0-only", ["gpl-3-title"]),
+    ("LGPL-2.1-only", ["lgpl-2.1-title"]), ("LGPL-3.0-only", ["lgpl-3-title"]), ("AGPL-3.0-only", ["agpl-3-title"]),
+    ("Unlicense", ["unlicense"]), ("CC0-1.0", ["cc0-title"]), ("CC-BY-4.0", ["cc-by-short"]),
+    ("CC-BY-4.0", ["cc-by-licensed"]), ("CC-BY-SA-4.0", ["cc-by-sa-work"]), ("CC-BY-NC-4.0", ["cc-by-nc-work"]),
+    ("LicenseRef-all-rights-reserved", ["reserved"]),
 ]
 
+# A machine-readable line states each of these licences by its identifier.
+_LISTED = [name for name in dict.fromkeys(name for name, _ in RULES) if not name.startswith("LicenseRef-")]
+SENTENCES |= {f"spdx-{name}": f"SPDX-License-Identifier: {name}" for name in _LISTED}
+RULES += [(name, [f"spdx-{name}"]) for name in _LISTED]
 
 #: Stands for a full stop, colon or semicolon that ends a sentence.
 _END = "\x01"

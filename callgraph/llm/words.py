@@ -3,8 +3,8 @@
 Words are maximal runs of bytes other than space and tab to carriage return,
 with A-Z lower-cased. UTF-8 never uses those bytes inside a longer character,
 so working on bytes gives the same words as working on characters. Texts are
-hashed in blocks of about half a megabyte (a longer text is a block of its
-own), which keeps the memory of a task small whatever the batch holds.
+hashed in blocks of about half a megabyte. A longer text is a block of its own and
+hashed piece by piece, so that a task needs memory for its words' hashes only.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ BY_SPACE = _SPACE, np.where(_SPACE, np.uint64(0), _LOWER)
 _OTHER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: The same with ASCII punctuation between words too.
 BY_PUNCTUATION = _OTHER, np.where(_OTHER, np.uint64(0), _LOWER)
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_powers: list[np.ndarray] = []
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -38,18 +38,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _power_tables() -> list[np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
-    def table(base: int, n: int) -> np.ndarray:
-        out = np.full(n, np.uint64(base))
-        out[0] = 1
-        return np.multiply.accumulate(out)
-
-    if size > BLOCK_BYTES:
-        return table(_BASE, size), table(_BASE_INVERSE, size)
-    if BLOCK_BYTES not in _powers:
-        _powers[BLOCK_BYTES] = table(_BASE, BLOCK_BYTES), table(_BASE_INVERSE, BLOCK_BYTES)
-    return _powers[BLOCK_BYTES]
+    if not _powers:
+        for base in (_BASE, _BASE_INVERSE):
+            table = np.full(BLOCK_BYTES, np.uint64(base))
+            table[0] = 1
+            _powers.append(np.multiply.accumulate(table))
+    return _powers
 
 
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -70,21 +66,31 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     """Hash every word of a block; the second array says where each text's
     words begin (one entry more than there are texts)."""
     between, letters = alphabet
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    is_word = ~between[data]
-    begins = is_word.copy()
-    begins[1:] &= ~is_word[:-1]
-    heads = offsets[:-1][offsets[:-1] < len(data)]
-    begins[heads] = is_word[heads]
-    starts = np.flatnonzero(begins)
-    bounds = np.searchsorted(starts, offsets)
-    if not len(starts):
-        return np.zeros(0, np.uint64), bounds
-    power, inverse = _power_tables(len(data))
-    values = letters[data]
-    values *= power[:len(data)]
-    return mix(np.add.reduceat(values, starts) * inverse[starts]), bounds
+    power, inverse = _power_tables()
+    heads, all_starts, sums = offsets[:-1], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for at in range(0, len(data), BLOCK_BYTES):
+        piece = data[at:at + BLOCK_BYTES]
+        is_word = ~between[piece]
+        begins = is_word.copy()
+        begins[1:] &= ~is_word[:-1]
+        own = heads[np.searchsorted(heads, at):np.searchsorted(heads, at + len(piece))] - at
+        begins[own] = is_word[own]
+        starts = np.flatnonzero(begins)
+        if not len(starts):
+            continue
+        values = letters[piece]
+        values *= power[:len(piece)]
+        found = np.add.reduceat(values, starts) * inverse[starts]
+        starts += at
+        if at and starts[0] == at and not between[data[at - 1]] and not (len(own) and own[0] == 0):
+            # The piece begins inside the last word so far.
+            shift = pow(_BASE, at - int(all_starts[-1][-1]), 1 << 64)
+            sums[-1][-1:] += found[:1] * np.uint64(shift)
+            starts, found = starts[1:], found[1:]
+        if len(starts):
+            all_starts.append(starts)
+            sums.append(found)
+    return mix(np.concatenate(sums)), np.searchsorted(np.concatenate(all_starts), offsets)
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:

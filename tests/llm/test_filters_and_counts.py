@@ -130,6 +130,9 @@ def test_every_licence_rule_on_its_notice_wrapped_or_not(spark):
             wrapped = "\n\n".join(["\n".join("# " + line for line in textwrap.wrap(first, width)), *rest])
             rows += [(wrapped, [name]), (f"Copyright of a sample\n{wrapped}\nmore text", [name])]
     rows += [("This work is licensed under the GNU General\nPublic License, version 3", ["GPL-3.0-only"]),
+             ("SPDX-License-Identifier: MPL-2.0", ["MPL-2.0"]), ("// SPDX-License-Identifier: MIT\ncode", ["MIT"]),
+             ("   GNU GENERAL PUBLIC LICENSE\n     Version 2, June 1991\n\n Copyright", ["GPL-2.0-only"]),
+             ("      Apache License\n   Version 2.0, January 2004\n", ["Apache-2.0"]), ("x\nCC BY 4.0\ny", ["CC-BY-4.0"]),
              ("All rights\n\nreserved", []), ("All. Rights. Reserved.", [])]
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id int, text string")
     found = [r.licenses for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
@@ -236,3 +239,18 @@ def test_urls(spark, url_model, url, host, path, rule, verdict):
 @pytest.fixture(scope="module")
 def url_model(spark):
     return url_filter.fit_url_model(url_filter.example_urls(spark))
+
+
+def test_urls_that_the_model_has_not_seen(spark):
+    urls = url_filter.example_urls(spark).withColumn("part", F.pmod(F.crc32("host"), F.lit(4))).cache()
+    right = 0
+    for part in range(4):
+        model = url_filter.fit_url_model(urls.where(F.col("part") != part))
+        pages = urls.where(F.col("part") == part).withColumn("url", F.concat(F.lit("http://"), "host", "path"))
+        # Columns with the names that the model itself uses stay as they are.
+        pages = pages.withColumn("features", F.lit("mine")).withColumn("letters", F.lit(7))
+        found = url_filter.judge_urls(pages, model, rules=[]).collect()
+        assert all(r.features == "mine" and r.letters == 7 for r in found)
+        right += sum((r.verdict == "block") == bool(r.label) for r in found)
+    assert right / urls.count() > 0.85
+    assert url_filter.judge_urls(pages.limit(0), model).collect() == []

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from callgraph.llm import near_duplicates
+from callgraph.llm import near_duplicates, words
 from callgraph.llm.components import join_unevenly, shards_of_large_keys
 from callgraph.llm.decontamination import alignment_scores, benchmark_matches
 from callgraph.llm.fingerprints import changed_paragraphs, compare_with_edits, fingerprints, likeness
@@ -112,7 +112,7 @@ def test_edited_benchmark_items_are_found(spark):
     tests = [*enumerate(items), (0, items[0]), (8, None), (9, "two words"), (10, "")]
     found = benchmark_matches(spark.createDataFrame(docs, "doc_id int, text string"),
                               spark.createDataFrame(tests, "item_id int, text string")).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 0), (2, 1), (7, 2), (7, 2)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 0), (2, 1), (6, 9), (7, 2), (7, 2)]
     assert {r.doc_id: r.score for r in found}[1] == 1.0
     empty = spark.createDataFrame([], "item_id int, text string")
     assert benchmark_matches(spark.createDataFrame(docs, "doc_id int, text string"), empty).collect() == []
@@ -162,7 +162,11 @@ def test_one_document_and_none(spark):
 
 def test_branches_locate_the_edit():
     one, other = fingerprints(["a\nb\n\nc\nd", "a\nb\n\nc\nD"])
-    assert changed_paragraphs(one, other) == [(1, 1)] and changed_paragraphs(one, one) == []
+    assert changed_paragraphs(one, other) == ([(1, 1)], [(1, 1)]) and changed_paragraphs(one, one) == ([], [])
+    longer, above, apart, none = fingerprints(["a\nb\n\nc\nd\ne", "new\n\na\nb\n\nc\nd", "a\n\nb\n\nc\nd", ""])
+    assert changed_paragraphs(one, longer) == ([], [(1, 2)]) and changed_paragraphs(longer, one) == ([(1, 2)], [])
+    assert changed_paragraphs(one, above) == ([], [(0, 0)]) and changed_paragraphs(one, apart) == ([], [])
+    assert changed_paragraphs(one, none) == ([(0, 0), (0, 1), (1, 0), (1, 1)], [(0, 0)])
     assert len({f.split(":")[0] for f in fingerprints(["a b", "a  b", "A b", "a\nb", "a\n\nb", "a\n \nb"])}) == 6
 
 
@@ -182,3 +186,25 @@ def test_only_the_most_frequent_shingles_reach_the_driver(spark, monkeypatch):
     found = near_duplicates._most_frequent(counts)
     assert {r.shingle for r in found} >= set(range(60)) and 70 < len(found) < 140
     assert near_duplicates._most_frequent(counts.limit(0)) == []
+
+
+def test_short_items_match_whole_lines(spark):
+    docs = [(1, "some text\n Blue  whale!\nmore"), (2, "a blue whale swims"), (3, "yes"), (4, "no\n\nyes"), (5, "blue\nwhale")]
+    tests = [(0, "blue whale"), (1, "Yes."), (2, "?"), (3, "yes")]
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id int, text string"),
+                              spark.createDataFrame(tests, "item_id int, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 1.0, 2), (3, 1, 1.0, 0), (3, 3, 1.0, 0), (4, 1, 1.0, 1), (4, 3, 1.0, 1)]
+
+
+def test_words_of_long_texts_hash_as_in_short_ones(monkeypatch):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abé \n", weights=[9, 9, 2, 1, 1], k=rng.randrange(300))) for _ in range(50)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    hashes, bounds = words.word_hashes(data, offsets)
+    assert np.diff(bounds).tolist() == [len(t.split()) for t in texts]
+    assert len(set(hashes.tolist())) == len({w for t in texts for w in t.split()})
+    monkeypatch.setattr(words, "_powers", [])
+    monkeypatch.setattr(words, "BLOCK_BYTES", 7)
+    again, same = words.word_hashes(data, offsets)
+    assert again.tolist() == hashes.tolist() and same.tolist() == bounds.tolist()
