@@ -423,8 +423,9 @@ def participant_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def speaker_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = Sources(spark, source_dir)
-    return P.speaker_resolution(src.transcript_component, src.transcript_person)
+    # The employer isn't among the columns that the loads read.
+    return P.speaker_resolution(Sources(spark, source_dir).transcript_component,
+                                read_raw(spark, source_dir, "transcript_person"))
 
 
 # Text mining.

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+from callgraph import jobs
 from callgraph.plans.people import speaker_resolution
+from callgraph.sources.tables import Sources
+from conftest import source_dir
 
 COMPONENT = "transcriptcomponentid long, transcriptid long, transcriptpersonid long"
 PERSON = "transcriptcomponentid long, transcriptpersonname string, companyofperson string"
@@ -48,3 +51,12 @@ def test_people_equal_repeated_merging(spark):
 
 def test_no_rows(spark):
     assert people(spark, [], []) == {}
+
+
+def test_every_speaker_of_the_sample_has_one_person(spark):
+    folder = source_dir("odd")
+    found = {r.speaker_id: r.person_id for r in jobs.speaker_resolution(spark, folder).collect()}
+    spoken = Sources(spark, folder).transcript_component.where("transcriptpersonid is not null")
+    assert len(found) == spoken.select("transcriptid", "transcriptpersonid").distinct().count()
+    assert all(person <= speaker and found[person] == person for speaker, person in found.items())
+    assert len(set(found.values())) < len(found)
