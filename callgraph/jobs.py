@@ -434,6 +434,10 @@ def near_duplicate_statements(spark: SparkSession, source_dir: str) -> DataFrame
     return T.near_duplicate_statements(b.statement_nodes, b.was_given_at_edges)
 
 
+def statement_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.statement_copy_groups(_build(spark, source_dir).statement_nodes)
+
+
 def speaker_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return T.speaker_type_classifier(_build(spark, source_dir).statements)
 

@@ -20,6 +20,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -100,13 +101,16 @@ class GraphStore:
 
 
 def export_sets(sets: list[tuple[str, DataFrame]], sink_dir: str, batch_rows: int = 2000,
-                send: Callable[[str, list], None] | None = None) -> DataFrame:
+                send: Callable[[str, str, pa.RecordBatch], None] | None = None) -> DataFrame:
     """Export node and edge sets, in the order given, in batches of at most
     ``batch_rows`` rows, and report rows, batches and the largest batch per set.
 
-    With ``send`` the rows of each partition go to ``send(set_name, batch)``
-    on the executors, one call per batch (for a live graph store). Without
-    it, each batch becomes one file under ``sink_dir/<set>`` (a new folder).
+    With ``send`` the rows go to ``send(set_name, attempt, batch)`` on the
+    executors, one call per Arrow batch (for a live graph store). A task that Spark
+    runs again sends its rows again under another attempt; the table
+    ``sink_dir/<set>_batches`` names the attempts that count, so that the
+    receiver can drop the others. Without ``send``, each batch becomes one file
+    under ``sink_dir/<set>`` (a new folder).
     The report is computed from what was written, so a lost or repeated row
     shows.
     """
@@ -128,18 +132,14 @@ def export_sets(sets: list[tuple[str, DataFrame]], sink_dir: str, batch_rows: in
 
 
 def _send_batches(df: DataFrame, name: str, batch_rows: int, send, path: str) -> DataFrame:
-    """Send each partition's rows in batches and record the size of each batch."""
-    def run(rows):
-        batch = []
-        for r in rows:
-            batch.append(r.asDict())
-            if len(batch) == batch_rows:
-                send(name, batch)
-                yield (len(batch),)
-                batch = []
-        if batch:
-            send(name, batch)
-            yield (len(batch),)
-    sizes = df.rdd.mapPartitions(run).toDF("count LONG")
-    sizes.write.mode("error").parquet(path + "_batches")
+    """Send each task's rows in Arrow batches and record the size of each batch.
+    Spark keeps the records of one attempt for each task only."""
+    def run(batches):
+        attempt = uuid.uuid4().hex
+        for rows in batches:
+            for start in range(0, rows.num_rows, batch_rows):
+                part = rows.slice(start, batch_rows)
+                send(name, attempt, part)
+                yield pa.RecordBatch.from_pydict({"attempt": [attempt], "count": [part.num_rows]})
+    df.mapInArrow(run, "attempt STRING, count BIGINT").write.mode("error").parquet(path + "_batches")
     return df.sparkSession.read.parquet(path + "_batches")

@@ -200,48 +200,51 @@ def stream_participant_upsert(spark: SparkSession, source_dir: str, person_path:
 
 
 # Call master maintained per micro-batch.
+def _latest_record():
+    """Struct whose minimum is the record a company's call takes its values from:
+    latest transcript first, then headline, date and time (nulls last)."""
+    order = [F.struct(F.col(c).isNull(), F.col(c)).alias(f"{c}_order")
+             for c in ("headline", "mostimportantdateutc", "mostimportanttimeutc")]
+    newest = F.struct(F.col("transcriptid").isNull(), F.bitwise_not("transcriptid")).alias("newest")
+    return F.struct(newest, *order, "transcriptid", "headline", "mostimportantdateutc", "mostimportanttimeutc")
+
+
 def stream_ecc_append(spark: SparkSession, source_dir: str, detail_path: str, out_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the call master as transcript records arrive; the company
     master and other tables are static.
 
-    Each batch recomputes only the calls it touches from all records seen so
-    far: new calls get ids after the largest one ever given, a call keeps its id
-    when its winning record changes, and a call with no valid record left leaves.
-    If it comes back, it gets its old id again.
+    Spark's state store holds the latest record of each company's call. A batch
+    writes the records that it changed and ids for calls that are new, and no
+    table is written again. New calls get ids after the largest one ever given,
+    and a call keeps its id for good, also if it leaves and comes back.
     """
-    static = Sources(spark, source_dir)
-    company = Build(static).company
+    src = Sources(spark, source_dir)
+    company = Build(src).company
+    records = (read_stream(spark, detail_path, "transcript_detail", max_files_per_trigger)
+               .filter((F.col("mostimportantdateutc") >= F.lit(CUTOFF)) & F.col("keydevid").isNotNull())
+               .join(company.select("companyid"), "companyid", "left_semi"))
+    latest = records.groupBy("companyid", "keydevid").agg(F.min(_latest_record()).alias("r"))
 
     def handle(batch: DataFrame, bid: int) -> None:
-        _write_batch(batch, f"{out_dir}/detail", bid)
-        seen = _read_batches(spark, f"{out_dir}/detail", bid).drop("batch_id")
-        touched = batch.filter(F.col("keydevid").isNotNull()).select("keydevid").distinct()
-        src = Sources(spark, source_dir)
-        src.replace("transcript_detail", seen.join(touched, "keydevid", "left_semi"))
-        calls = M.distinct_calls(src)
-        known = calls.join(company.select("companyid"), "companyid", "left_semi")
-        valid = known.filter(F.col("keydevid").isNotNull() & F.col("title").isNotNull())
-        winners = keep_first(valid, ["keydevid"], [F.col("companyid").asc()])
-        previous = _latest_version(spark, f"{out_dir}/ecc", bid - 1)
-        if previous is None:
-            previous = spark.createDataFrame([], M.ECC_SCHEMA)
-        given = _read_batches(spark, f"{out_dir}/ids", bid - 1)
-        given = (previous if given is None else given).select("keydevid", "id")
-        with_ids = winners.join(given, "keydevid", "left")
-        top = given.agg(F.max("id")).first()[0] or 0
-        new = assign_surrogate_ids(with_ids.filter(F.col("id").isNull()).drop("id"), "keydevid",
-                                   after=int(top))
-        _write_batch(new.select("keydevid", "id"), f"{out_dir}/ids", bid)
-        replaced = with_ids.filter(F.col("id").isNotNull()).unionByName(new.select(*with_ids.columns))
-        current = (previous.join(touched, "keydevid", "left_anti").select(*ECC_COLUMNS)
-                   .unionByName(replaced.select(*ECC_COLUMNS)))
-        _write_batch(current, f"{out_dir}/ecc", bid)
-
-    _run(read_stream(spark, detail_path, "transcript_detail", max_files_per_trigger),
-         out_dir, "append", handle)
-    final = _latest_version(spark, f"{out_dir}/ecc")
-    return spark.createDataFrame([], M.ECC_SCHEMA) if final is None else final.select(*ECC_COLUMNS)
+        _write_batch(batch.select("companyid", "keydevid", "r.transcriptid", "r.headline",
+                                  "r.mostimportantdateutc", "r.mostimportanttimeutc"), f"{out_dir}/changes", bid)
+        calls = (spark.read.parquet(f"{out_dir}/changes/batch_id={bid}")
+                 .filter("headline IS NOT NULL").select("keydevid").distinct())
+        given, top = _read_batches(spark, f"{out_dir}/ids", bid - 1), 0
+        if given is not None:
+            calls = calls.join(given, "keydevid", "left_anti")
+            top = given.agg(F.max("id")).first()[0] or 0
+        _write_batch(assign_surrogate_ids(calls, "keydevid", after=int(top)), f"{out_dir}/ids", bid)
+
+    _run(latest, out_dir, "update", handle)
+    changes = _read_batches(spark, f"{out_dir}/changes")
+    if changes is None:
+        return spark.createDataFrame([], M.ECC_SCHEMA)
+    src.replace("transcript_detail", keep_first(changes, ["companyid", "keydevid"], [desc("batch_id")]))
+    valid = M.distinct_calls(src).filter(F.col("title").isNotNull())
+    ids = _read_batches(spark, f"{out_dir}/ids").select("keydevid", "id")
+    return keep_first(valid, ["keydevid"], [F.col("companyid").asc()]).join(ids, "keydevid").select(*ECC_COLUMNS)
 
 
 # Equivalent SQL over the source tables, for the tests: the stream's final state.

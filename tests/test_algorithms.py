@@ -98,6 +98,18 @@ def test_near_duplicates_match_exact_jaccard(spark):
         assert abs(got[k] - want[k]) < 1e-9
 
 
+def test_copy_groups_follow_chains_of_alike_statements(spark):
+    # Made-up texts: each differs from the one before in its next two words, so
+    # that neighbours are alike and the ends of the chain aren't.
+    chain = [[f"w{i}" if i >= 2 * step else f"new{i}" for i in range(60)] for step in range(5)]
+    texts = {10 + i: " ".join(w) for i, w in enumerate(chain)}
+    texts |= {7: texts[12].upper(), 20: " ".join(f"noise{i}" for i in range(30)), 21: "too short", 22: None, 23: ""}
+    nodes = spark.createDataFrame([(k, t) for k, t in texts.items()], "c_transcriptcomponentid BIGINT, text STRING")
+    got = {r.c_transcriptcomponentid: (r.group_id, r.statements) for r in T.statement_copy_groups(nodes).collect()}
+    assert got == {k: (7, 6) for k in (7, 10, 11, 12, 13, 14)} | {20: (20, 1)}
+    assert T.statement_copy_groups(nodes.limit(0)).count() == 0
+
+
 def test_classifier_beats_the_majority_label(spark):
     b = Build(Sources(spark, source_dir("sf0.01")))
     pred = T.speaker_type_classifier(b.statements)

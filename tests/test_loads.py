@@ -154,14 +154,21 @@ def test_export_sends_batches_to_a_callback(spark, tmp_path):
     sink = str(tmp_path / "sent")
     os.makedirs(sink)
 
-    def send(name, batch, sink=sink):
+    def send(name, attempt, batch, sink=sink):
         import uuid
-        with open(os.path.join(sink, f"{name}-{uuid.uuid4().hex}"), "w") as f:
-            f.write(str(len(batch)))
+        with open(os.path.join(sink, f"{attempt}-{uuid.uuid4().hex}"), "w") as f:
+            f.write(f"{name} {batch.num_rows} {sum(batch.column('id').to_pylist())}")
 
     df = spark.range(0, 2500).repartition(3)
     report = export_sets([("n", df)], str(tmp_path / "report"), batch_rows=400, send=send).collect()[0]
-    sizes = [int(open(os.path.join(sink, f)).read()) for f in os.listdir(sink)]
+    # What a task sends that is lost half-way and runs again.
+    with open(os.path.join(sink, "lost-1"), "w") as f:
+        f.write("n 400 79800")
+    counted = {r.attempt for r in spark.read.parquet(str(tmp_path / "report" / "n_batches")).collect()}
+    sent = [open(os.path.join(sink, f)).read().split() for f in os.listdir(sink) if f.split("-")[0] in counted]
+    sizes = [int(rows) for _, rows, _ in sent]
+    assert {name for name, _, _ in sent} == {"n"}
+    assert sum(int(ids) for _, _, ids in sent) == sum(range(2500))
     assert sum(sizes) == 2500 and max(sizes) <= 400
     assert (report.rows, report.batches, report.max_rows) == (2500, len(sizes), max(sizes))
 
