@@ -160,8 +160,8 @@ def stream_participant_upsert(spark: SparkSession, source_dir: str, person_path:
     Each batch appends its rows to the person records seen so far, finds the
     companies whose statements those rows touch, recomputes those companies'
     speakers (winners are fixed by company and staging order, not by
-    arrival) and writes a new version of the per-company speaker table and of
-    the node set merged into the stored nodes.
+    arrival) and writes only theirs. The node set takes each company's latest
+    speakers, merged into the stored nodes.
     """
     static = Sources(spark, source_dir)
     company = Build(static).company
@@ -179,24 +179,20 @@ def stream_participant_upsert(spark: SparkSession, source_dir: str, person_path:
         src = Sources(spark, source_dir)
         src.replace("transcript_person", seen)
         fresh = Build(src, company_ids=touched, company=company)
-        recomputed = fresh.unique_participants
-        previous = _latest_version(spark, f"{out_dir}/speakers", bid - 1)
-        if previous is None:
-            current = recomputed
-        else:
-            current = previous.join(touched, "companyid", "left_anti").unionByName(recomputed)
-        _write_batch(current, f"{out_dir}/speakers", bid)
-        speakers = _latest_version(spark, f"{out_dir}/speakers", bid)
-        _write_batch(G.participant_upsert(stored, G.participant_nodes(speakers)),
-                     f"{out_dir}/nodes", bid)
+        # A company that has no speaker left gets one row without a speaker.
+        _write_batch(touched.join(fresh.unique_participants, "companyid", "left"), f"{out_dir}/speakers", bid)
         fresh.release()
         batch.unpersist()
 
     _run(read_stream(spark, person_path, "transcript_person", max_files_per_trigger),
          out_dir, "append", handle)
     scope.unpersist()
-    final = _latest_version(spark, f"{out_dir}/nodes")
-    return stored if final is None else final
+    speakers = _read_batches(spark, f"{out_dir}/speakers")
+    if speakers is None:
+        return stored
+    latest = speakers.groupBy("companyid").agg(F.max("batch_id").alias("batch_id"))
+    current = speakers.join(latest, ["companyid", "batch_id"], "left_semi").drop("batch_id")
+    return G.participant_upsert(stored, G.participant_nodes(current.filter("c_transcriptpersonid IS NOT NULL")))
 
 
 # Call master maintained per micro-batch.
