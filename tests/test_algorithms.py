@@ -110,6 +110,34 @@ def test_copy_groups_follow_chains_of_alike_statements(spark):
     assert T.statement_copy_groups(nodes.limit(0)).count() == 0
 
 
+def test_only_rare_shingles_search_for_alike_sets(spark):
+    # Made-up texts: a phrase that all share, then words of their own; every third repeats the one before but a word.
+    draw, texts = np.random.default_rng(3), []
+    for i in range(240):
+        own = texts[-1].split()[12:-1] + ["end"] if i % 3 == 2 else [f"w{k}" for k in draw.integers(0, 300, 30)]
+        texts.append(" ".join([f"all{k}" for k in range(12)] + own))
+    docs = T.distinct_shingle_sets(spark.createDataFrame([*enumerate(texts)], "id long, text string"), 20)
+    ids = {r.g: r.id for r in docs.collect()}
+    every = docs.select(F.sum(F.size("sh"))).first()[0]
+    assert T.rarest_shingles(docs, 0.8).count() < 0.3 * every
+    sets = [{tuple(t.split()[i:i + 3]) for i in range(len(t.split()) - 2)} for t in texts]
+    want = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in range(240) for b in range(a + 1, 240)}
+    got = {tuple(sorted((ids[r.ga], ids[r.gb]))): r.similarity for r in T.alike_sets(docs, 0.8).collect()}
+    assert len(got) >= 80 and got == {k: s for k, s in want.items() if s >= 0.8}
+
+
+def test_near_duplicates_read_each_text_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def text(i):
+        seen.add(1)
+        return " ".join(f"word{k + i // 2}" for k in range(25))
+    nodes = spark.range(20).select(F.col("id").alias("c_transcriptcomponentid"), F.udf(text)("id").alias("text"))
+    given = spark.range(20).select(F.col("id").alias("src"), F.col("id").alias("dst"))
+    assert T.near_duplicate_statements(nodes, given).filter("similarity = 1").count() == 10
+    assert seen.value == 20
+
+
 def test_classifier_beats_the_majority_label(spark):
     b = Build(Sources(spark, source_dir("sf0.01")))
     pred = T.speaker_type_classifier(b.statements)
