@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,11 +52,20 @@ SEARCHES = ("supply chain", "currency headwinds", "share buyback", "inventory",
 
 def word_index(statement_nodes: DataFrame) -> DataFrame:
     """Write an index of all statements: a row per word and statement with the
-    word's occurrences ``f`` and the statement's length. It is sorted by word, so a
-    search reads only the parts that may hold its words."""
+    word's occurrences ``f`` and the statement's ``length``; ``opens`` marks one row of
+    each statement. It is sorted by word, so a search reads only the parts that may
+    hold its words. Words are counted statement by statement, in little memory."""
+    def count(batches):
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+            length = pc.list_value_length(batch["words"]).to_numpy()
+            found = pa.table({"row": np.repeat(np.arange(len(length)), length), "word": batch["words"].flatten()})
+            found = found.group_by(["row", "word"]).aggregate([([], "count_all")]).sort_by("row")
+            row = found["row"].to_numpy()
+            yield from pa.table({
+                "word": found["word"], "c_transcriptcomponentid": batch["c_transcriptcomponentid"].take(pa.array(row)),
+                "length": length[row], "f": found["count_all"], "opens": np.diff(row, prepend=-1) > 0}).to_batches()
     held = (statement_nodes.select("c_transcriptcomponentid", spoken_words("text").alias("words"))
-            .select("c_transcriptcomponentid", F.size("words").alias("length"), F.explode("words").alias("word"))
-            .groupBy("word", "c_transcriptcomponentid", "length").agg(F.count(F.lit(1)).alias("f")))
+            .mapInArrow(count, "word string, c_transcriptcomponentid long, length int, f long, opens boolean"))
     return saved(saved(held, "words").repartitionByRange("word", "c_transcriptcomponentid").sortWithinPartitions("word"),
                  "word-index")
 
@@ -62,9 +74,8 @@ def statement_search(index: DataFrame, searches: Sequence[str] = SEARCHES, best:
     """The ``best`` matching statements of each search by the BM25 score (k1 = 1.2,
     b = 0.75), ties to the lower id."""
     spark = index.sparkSession
-    # Every statement with words is counted once: at its first word.
-    lengths = index.groupBy("c_transcriptcomponentid").agg(F.first("length").alias("length"))
-    documents, mean = lengths.agg(F.count(F.lit(1)), F.avg("length")).first()
+    # Every statement with words is counted once: at the row that opens it.
+    documents, mean = index.filter("opens").agg(F.count(F.lit(1)), F.avg("length")).first()
     asked = (spark.createDataFrame([(s,) for s in searches], "search string")
              .select("search", F.explode(F.array_distinct(spoken_words("search"))).alias("word")))
     wanted = sorted({r["word"] for r in asked.select("word").collect()})

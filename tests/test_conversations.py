@@ -132,3 +132,13 @@ def test_search_ranks_like_a_plain_scan(spark):
         best = sorted(scores, key=lambda i: (-round(scores[i], 6), i))[:7]
         want += [(search, rank, i, round(scores[i], 6)) for rank, i in enumerate(best, 1)]
     assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_word_index_opens_each_statement_once(spark):
+    # Made-up statements; two of them have no words.
+    texts = ["Supply chain, supply.", "chain chain", None, " ?! ", "Inventory"]
+    nodes = spark.createDataFrame([*enumerate(texts)], "c_transcriptcomponentid long, text string")
+    rows = W.word_index(nodes).collect()
+    assert sorted(r.c_transcriptcomponentid for r in rows if r.opens) == [0, 1, 4]
+    assert {(r.word, r.c_transcriptcomponentid): (r.f, r.length) for r in rows} == {
+        ("supply", 0): (2, 3), ("chain", 0): (1, 3), ("chain", 1): (2, 2), ("inventory", 4): (1, 1)}
