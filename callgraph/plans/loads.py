@@ -268,7 +268,8 @@ def lasting_graph_load(src: Sources, run_dir: str) -> DataFrame:
     report = []
     for number in range(1, len(LASTING_RUNS) + 1):
         runs = [STORED, *LASTING_RUNS[:number]]
-        report += [changes_of_set(store.read(name, runs[:-1]), store.read(name, runs), G.set_keys(name))
+        report += [changes_of_set(store.read(name, runs[:-1], digests=True), store.read(name, runs, digests=True),
+                                  G.set_keys(name))
                    .select(F.lit(number).alias("run"), F.lit(name).alias("set"), "added", "changed", "rows")
                    for name in G.TRANSCRIPT_NODE_SETS + G.TRANSCRIPT_EDGE_SETS]
     return functools.reduce(DataFrame.unionByName, report)

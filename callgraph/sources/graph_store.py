@@ -61,9 +61,12 @@ class GraphStore:
         rows.write.mode("error").parquet(f"{self.root}/{name}/{attempt}")
         return {"attempt": attempt, "schema": rows.schema.json()}
 
-    def read(self, name: str, runs: Collection[str] | None = None) -> DataFrame | None:
+    def read(self, name: str, runs: Collection[str] | None = None, digests: bool = False,
+             only: DataFrame | None = None) -> DataFrame | None:
         """The set as it stands, or as ``runs`` alone would have left it; None if
-        nothing was ever written."""
+        nothing was ever written. With ``digests``, a strong hash ``digest`` takes the
+        place of the properties, so that comparing states moves no texts. ``only``
+        names the keys to read."""
         versions = self.versions(name)
         if runs is None:
             sums = [v["number"] for v in versions if v["kind"] == "sum"]
@@ -72,7 +75,9 @@ class GraphStore:
             versions = [v for v in versions if v["kind"] != "sum" and v["run"] in runs]
         if not versions:
             return None
-        rows = functools.reduce(DataFrame.unionByName, [self._rows(name, v) for v in versions])
+        rows = functools.reduce(DataFrame.unionByName, [self._rows(name, v, digests) for v in versions])
+        if only is not None:
+            rows = rows.join(only, versions[-1]["keys"], "left_semi")
         changes = [v for v in versions if v["kind"] == "change"]
         if changes and len(versions) > 1:
             keys = versions[-1]["keys"]
@@ -82,9 +87,12 @@ class GraphStore:
             rows = rows.join(latest, same & (F.col(VERSION) < F.col("_latest")), "left_anti")
         return rows.where(~F.col(GONE)).drop(GONE, VERSION)
 
-    def _rows(self, name: str, version: dict) -> DataFrame:
+    def _rows(self, name: str, version: dict, digests: bool = False) -> DataFrame:
         schema = StructType.fromJson(json.loads(version["schema"]))
         rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{version['attempt']}")
+        if digests:
+            properties = F.to_json(F.struct(F.lit(0).alias(VERSION), *sorted(set(rows.columns) - {GONE, *version["keys"]})))
+            rows = rows.select(*version["keys"], F.unhex(F.sha2(properties, 256)).alias("digest"), GONE)
         return rows.withColumn(VERSION, F.lit(version["number"]))
 
     def compact(self, name: str) -> None:

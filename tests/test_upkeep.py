@@ -137,3 +137,15 @@ def test_a_stopped_load_starts_again_and_a_run_can_be_undone(spark, tmp_path, mo
     assert U.load_rollback(store, "second").count() == 0
     assert {name: rows(store.read(name)) for name in names} == {
         name: rows(store.read(name, [LD.STORED, "first"])) for name in names}
+
+
+def test_states_are_compared_by_digests_of_their_properties(spark, tmp_path):
+    store = GraphStore(spark, str(tmp_path))
+    # Made-up nodes: the second run changes a text, clears another and repeats the third.
+    for run, texts in (("first", ["a", "b", "c"]), ("second", ["x", None, "c"])):
+        store.append("nodes", spark.createDataFrame([*enumerate(texts)], "id long, text string"), ["id"], run)
+    before, after = ({r.id: r.digest for r in store.read("nodes", runs, digests=True).collect()}
+                     for runs in (["first"], ["first", "second"]))
+    assert [before[i] == after[i] for i in range(3)] == [False, False, True]
+    only = spark.createDataFrame([(1,)], "id long")
+    assert [tuple(r) for r in store.read("nodes", ["first"], only=only).collect()] == [(1, "b")]
