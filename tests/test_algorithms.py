@@ -163,6 +163,27 @@ def test_classifier_beats_the_majority_label(spark):
     assert sum(p.predicted == "Operator" for p in ops) / len(ops) >= 0.9
 
 
+def test_classifier_hashes_the_examples_once(spark, monkeypatch):
+    stored, save = {}, T.saved
+    monkeypatch.setattr(T, "saved", lambda df, name: stored.setdefault(name, save(df, name)))
+    # Made-up statements of the three speaker types.
+    said = {"Operator": "next question please", "Analysts": "could you explain margins", "Executives": "we grew revenue"}
+    rows = [(i, text, label) for i, (label, text) in enumerate([*said.items()] * 11)]
+    found = T.speaker_type_classifier(spark.createDataFrame(
+        rows, "c_transcriptcomponentid long, componenttext string, speakertypename string")).collect()
+    assert {r.c_transcriptcomponentid: r.predicted for r in found} == {i: label for i, _, label in rows if i % 10 == 0}
+    assert stored["examples"].columns == ["c_transcriptcomponentid", "label", "tf"]
+
+
+def test_words_end_at_every_white_space_character(spark):
+    from callgraph.functions.scalars import WHITE_SPACE_CLASS, words
+    chars = spark.range(1, 0x10000).filter("id NOT BETWEEN 55296 AND 57343").select(
+        F.udf(lambda i: f"a{chr(i)}b")("id").alias("t"))
+    split = chars.select("t", F.size(words("t")).alias("n"), F.col("t").rlike(WHITE_SPACE_CLASS).alias("white"))
+    assert split.filter("n = 2").count() == 25
+    assert split.filter((F.col("n") == 2) != F.col("white")).count() == 0
+
+
 def test_approximate_queries_stay_within_bounds(spark):
     from callgraph.plans import analytics as A
     b = Build(Sources(spark, source_dir("sf0.01")))
